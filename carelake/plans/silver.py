@@ -70,7 +70,11 @@ def age_at(dob: F.Column, as_of: str) -> F.Column:
 
 def clean_patients(latest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per patient id (first by file and line), names, gender, birth date and age."""
-    df = keep_first(normalise_columns(latest), ["patient_id"], ["source_file", "line_no"])
+    return clean_patient_rows(keep_first(normalise_columns(latest), ["patient_id"], ["source_file", "line_no"]), as_of)
+
+
+def clean_patient_rows(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Row-wise patient cleaning: title-cased names, gender code, birth date, age."""
     dob = birth_date(F.col("dob"))
     df = df.select(
         "patient_id",
