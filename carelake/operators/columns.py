@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 
 def normalise_columns(df: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def conform(df: DataFrame, target: StructType, defaults: dict | None = None) ->
     for f in target.fields:
         if f.name in have:
             c = F.col(f.name)
-            if types[f.name] in ("double", "float") or isinstance(f.dataType, (DoubleType, FloatType)):
-                c = F.when(~F.isnan(c), c) if types[f.name] in ("double", "float") else c
-            cols.append(c.cast(f.dataType).alias(f.name))
+            if types[f.name] in ("double", "float"):
+                c = F.when(~F.isnan(c), c)
+            cols.append(c.try_cast(f.dataType).alias(f.name))
         else:
-            cols.append(defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
+            cols.append(defaults.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name))
     return df.select(*cols), extra, missing
