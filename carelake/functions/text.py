@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Inserted after each non-letter so that initcap starts a word there; NUL never occurs in text.
+_MARK = "\u0000 "
+
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines, Unicode spaces)."""
@@ -20,14 +23,12 @@ def strip(c: Column) -> Column:
 def title_case(c: Column) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter; lower-case the rest.
 
-    The text is cut into runs of letters and runs of non-letters; each run gets its
-    first character upper-cased and the remainder lower-cased (a no-op on non-letters).
+    ``initcap`` starts a word only after a space, so a marker space is put after
+    every non-letter, ``initcap`` applied, and the markers removed again. All three
+    steps are plain string expressions inside generated code.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-    )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    marked = F.regexp_replace(c, r"(\P{L})", "$1" + _MARK)
+    return F.regexp_replace(F.initcap(marked), _MARK, "")
 
 
 def collapse_ws(c: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?(Z|[+-]\d{2}:\d{2})?$"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_DAY = 86_400_000_000.0
 _EPOCH = "1970-01-01 00:00:00"
@@ -33,18 +34,15 @@ def as_of_date(as_of: str | _dt.datetime) -> Column:
 
 
 def iso_timestamp(c: Column) -> Column:
-    """Parse ISO text to a ``timestamp_ntz`` in UTC; anything outside the grammar is null."""
-    date_part = F.regexp_extract(c, ISO_TIMESTAMP, 1)
-    time_part = F.regexp_extract(c, ISO_TIMESTAMP, 2)
-    zone = F.regexp_extract(c, ISO_TIMESTAMP, 3)
-    local = F.concat(date_part, F.when(time_part != "", F.concat(F.lit(" "), time_part)).otherwise(F.lit(""))).try_cast(
-        "timestamp_ntz"
-    )
-    zone_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    )
-    return F.when(c.rlike(ISO_TIMESTAMP), F.timestamp_add("MINUTE", -zone_minutes, local))
+    """Parse ISO text to a ``timestamp_ntz`` in UTC; anything outside the grammar is null.
+
+    One pattern check gates the grammar; text without a zone is cast straight to
+    ``timestamp_ntz``, zoned text is cast to an instant and turned into UTC wall
+    time through its epoch microseconds (independent of the session time zone).
+    """
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(c.try_cast("timestamp")), epoch)
+    return F.when(c.rlike(ISO_TIMESTAMP), F.when(c.rlike(ZONE_SUFFIX), zoned).otherwise(c.try_cast("timestamp_ntz")))
 
 
 def iso_date(c: Column) -> Column:

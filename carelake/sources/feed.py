@@ -33,15 +33,19 @@ def _field(item: Column, name: str) -> Column:
     return text
 
 
-def classify_fetches(feed: DataFrame) -> DataFrame:
-    """Distinct fetches with the parsed body and a rejection reason (null when accepted)."""
-    fetches = keep_first(feed, ["fetch_id"], [])
+def parse_fetches(fetches: DataFrame) -> DataFrame:
+    """Fetches with the body parsed as a VARIANT and a rejection reason (null when accepted)."""
     parsed = fetches.withColumn("_v", F.try_parse_json(F.col("body")))
     ok_status = F.col("http_status").between(200, 299)
     reason = F.when(~ok_status, F.lit("status")).when(F.col("_v").isNull(), F.lit("malformed"))
     return parsed.withColumn("reject_reason", reason)
 
 
+def classify_fetches(feed: DataFrame) -> DataFrame:
+    """Distinct fetches (a fetch recorded twice counts once), parsed and classified."""
+    return parse_fetches(keep_first(feed, ["fetch_id"], []))
+
+
 def items_of(body: Column) -> Column:
     """The array of items a parsed body yields (empty for scalars and null)."""
     drugs = F.try_variant_get(body, "$.drugs", "array<variant>")
@@ -50,10 +54,9 @@ def items_of(body: Column) -> Column:
     return F.coalesce(drugs, bare, F.when(is_object, F.array(body)), F.array().cast("array<variant>"))
 
 
-def unwrap_feed(feed: DataFrame) -> DataFrame:
+def items_from(parsed: DataFrame) -> DataFrame:
     """One row per item of every accepted fetch (repeats inside a body kept)."""
-    fetches = classify_fetches(feed).where(F.col("reject_reason").isNull())
-    exploded = fetches.select(
+    exploded = parsed.where(F.col("reject_reason").isNull()).select(
         "fetch_id",
         "fetched_at",
         utc_date_of(F.col("fetched_at")).alias("snapshot_date"),
@@ -68,9 +71,19 @@ def unwrap_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_fetches(feed: DataFrame) -> DataFrame:
-    """Fetches set aside: status outside 2xx or a malformed body."""
-    return classify_fetches(feed).where(F.col("reject_reason").isNotNull()).select(
+def rejects_from(parsed: DataFrame) -> DataFrame:
+    """Fetches set aside: status outside 2xx or a malformed body, with the reason."""
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
         "fetch_id", "endpoint", "fetched_at", "http_status", "reject_reason", "body",
         utc_date_of(F.col("fetched_at")).alias("fetch_date"),
     )
+
+
+def unwrap_feed(feed: DataFrame) -> DataFrame:
+    """Items of the distinct, accepted fetches of a feed table."""
+    return items_from(classify_fetches(feed))
+
+
+def rejected_fetches(feed: DataFrame) -> DataFrame:
+    """Rejected fetches of a feed table, each once."""
+    return rejects_from(classify_fetches(feed))

@@ -59,3 +59,20 @@ def latest_snapshot(df: DataFrame, as_of: str, column: str = "snapshot_date") ->
     if d is None:
         return df.where(F.lit(False))
     return df.where(F.col(column) == F.lit(d))
+
+
+# Raw table layouts as landed (used where a schema must be given up front, e.g. streams).
+RAW_SCHEMAS = {
+    "patients": "patient_id long, first_name string, last_name string, gender string, dob string, "
+    "contact_number string, snapshot_date date, source_file string, line_no int",
+    "wards": "ward_id long, ward_name string, capacity string, snapshot_date date, source_file string, line_no int",
+    "admissions": "admission_id long, patient_id long, ward_id long, admission_time string, discharge_time string, "
+    "triage_level string, snapshot_date date, source_file string, line_no int",
+    "lab_results_a": "test_id long, patient_id long, test_name string, result string, sample_time string, "
+    "completed_time string, lab_technician string, source_file string, line_no int",
+    "lab_results_b": "lab_result_id long, patient_id long, admission_id long, test_type string, result_value string, "
+    "unit string, collected_time string, completed_time string, source_file string",
+    "pharmacy_stock": "drug_id long, drug_name string, category string, current_stock long, threshold long, "
+    "expiry_date string, last_updated string, snapshot_date date, source_file string, line_no int",
+    "pharmacy_feed": "fetch_id long, endpoint string, fetched_at timestamp, http_status int, body string",
+}
