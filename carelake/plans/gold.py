@@ -19,6 +19,8 @@ from carelake.functions.numeric import half_even, safe_ratio
 from carelake.functions.text import strip, title_case
 from carelake.functions.times import as_of_ts, date_key
 from carelake.operators.dedup import keep_first
+from carelake.oracle import AS_OF as _T
+from carelake.oracle import date_key_sql, half_even_sql, strip_sql, title_sql
 from carelake.plans import silver as S
 
 DIM_DATE_COLUMNS = [
@@ -236,3 +238,99 @@ def gold_fact_lab_turnaround(spark: SparkSession, root: str, as_of: str = DEFAUL
 
 def gold_fact_pharmacy_stock(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return fact_pharmacy_stock_from(S.silver_pharmacy(spark, root, as_of), as_of)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_FACT_ADMISSIONS_BODY = f"""
+SELECT admission_id, patient_id, ward_id, admission_time, discharge_time, triage_level, length_of_stay_hours, is_active,
+       CAST(admission_time AS DATE) AS admission_date, {date_key_sql('admission_time')} AS admission_date_id,
+       CAST(discharge_time AS DATE) AS discharge_date, {date_key_sql('discharge_time')} AS discharge_date_id,
+       {half_even_sql('length_of_stay_hours / 24', 2)} AS length_of_stay_days,
+       CASE WHEN {half_even_sql('length_of_stay_hours / 24', 2)} < 1 THEN 'LESS_THAN_1_DAY'
+            WHEN {half_even_sql('length_of_stay_hours / 24', 2)} <= 3 THEN '1-3_DAYS'
+            WHEN {half_even_sql('length_of_stay_hours / 24', 2)} <= 7 THEN '4-7_DAYS'
+            WHEN {half_even_sql('length_of_stay_hours / 24', 2)} <= 14 THEN '8-14_DAYS'
+            ELSE 'OVER_14_DAYS' END AS stay_category,
+       {_T} AS fact_loaded_at
+FROM ({S.SILVER_ADMISSIONS_SQL}) s
+"""
+
+GOLD_FACT_ADMISSIONS_SQL = _FACT_ADMISSIONS_BODY
+
+GOLD_DIM_DATE_SQL = f"""
+SELECT CAST(d AS DATE) AS full_date, {date_key_sql('d')} AS date_id, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(day(d) AS INTEGER) AS day, dayname(d) AS day_of_week, CAST(isodow(d) - 1 AS INTEGER) AS day_of_week_num,
+       isodow(d) >= 6 AS is_weekend, false AS is_holiday,
+       CAST(CASE WHEN month(d) >= 4 THEN year(d) ELSE year(d) - 1 END AS INTEGER) AS financial_year,
+       CAST(((month(d) - 1) // 3 + 2) % 4 + 1 AS INTEGER) AS financial_quarter
+FROM generate_series(CAST({_T} AS DATE) - INTERVAL 2 YEAR, CAST({_T} AS DATE) + INTERVAL 1 YEAR, INTERVAL 1 DAY) g(d)
+"""
+
+GOLD_DIM_PATIENT_SQL = f"""
+SELECT patient_id, first_name, last_name, date_of_birth, gender, age,
+       CASE WHEN age >= 0 AND age < 18 THEN '0-18' WHEN age >= 18 AND age < 30 THEN '19-30'
+            WHEN age >= 30 AND age < 45 THEN '31-45' WHEN age >= 45 AND age < 60 THEN '46-60'
+            WHEN age >= 60 AND age < 75 THEN '61-75' WHEN age >= 75 AND age < 100 THEN '75+' END AS age_group,
+       {_T} AS dim_loaded_at, true AS is_active
+FROM ({S.SILVER_PATIENTS_SQL}) s
+"""
+
+GOLD_DIM_WARD_SQL = f"""
+SELECT ward_id, ward_name, ward_type, capacity,
+       CASE WHEN capacity <= 10 THEN 'SMALL' WHEN capacity <= 30 THEN 'MEDIUM' ELSE 'LARGE' END AS capacity_category,
+       {_T} AS dim_loaded_at, true AS is_active
+FROM (SELECT *, row_number() OVER (PARTITION BY ward_id ORDER BY source_file, line_no, ward_name, capacity) AS rn
+      FROM ({S.SILVER_WARDS_SQL}) s) w
+WHERE rn = 1
+"""
+
+GOLD_DIM_DRUG_SQL = f"""
+SELECT drug_id, {title_sql(strip_sql('drug_name'))} AS drug_name,
+       CASE lower(category) WHEN 'analgesic' THEN 'PAIN_RELIEF' WHEN 'antibiotic' THEN 'ANTIBIOTIC'
+            WHEN 'antidiabetic' THEN 'DIABETES' WHEN 'antihypertensive' THEN 'BLOOD_PRESSURE'
+            WHEN 'antidepressant' THEN 'MENTAL_HEALTH' WHEN 'vitamin' THEN 'SUPPLEMENT' ELSE 'OTHER' END AS drug_category,
+       threshold AS reorder_level, {_T} AS dim_loaded_at, true AS is_active
+FROM (SELECT *, row_number() OVER (PARTITION BY drug_id ORDER BY source_file, line_no, drug_name, category, threshold) AS rn
+      FROM ({S.SILVER_PHARMACY_SQL}) s) d
+WHERE rn = 1
+"""
+
+GOLD_FACT_LAB_TURNAROUND_SQL = f"""
+SELECT test_id, patient_id, test_name, result, result_category, sample_time, completed_time, turnaround_hours, is_pending,
+       CAST(sample_time AS DATE) AS sample_date, {date_key_sql('sample_time')} AS sample_date_id,
+       CAST(completed_time AS DATE) AS completed_date, {date_key_sql('completed_time')} AS completed_date_id,
+       CASE WHEN turnaround_hours < 0 THEN 'PENDING' WHEN turnaround_hours <= 1 THEN 'UNDER_1_HOUR'
+            WHEN turnaround_hours <= 4 THEN '1-4_HOURS' WHEN turnaround_hours <= 12 THEN '4-12_HOURS'
+            WHEN turnaround_hours <= 24 THEN '12-24_HOURS' ELSE 'OVER_24_HOURS' END AS turnaround_category,
+       CASE WHEN lower(test_name) SIMILAR TO '.*(blood|cbc|hemoglobin).*' THEN 'BLOOD_TEST'
+            WHEN lower(test_name) SIMILAR TO '.*(urine|urinalysis).*' THEN 'URINE_TEST'
+            WHEN lower(test_name) SIMILAR TO '.*(x-ray|xray|radiography).*' THEN 'IMAGING'
+            WHEN lower(test_name) SIMILAR TO '.*(mri|ct|scan).*' THEN 'ADVANCED_IMAGING'
+            WHEN lower(test_name) SIMILAR TO '.*(culture|microbiology).*' THEN 'MICROBIOLOGY'
+            ELSE 'OTHER' END AS test_type,
+       {_T} AS fact_loaded_at
+FROM ({S.SILVER_LAB_RESULTS_SQL}) s
+"""
+
+GOLD_FACT_PHARMACY_STOCK_SQL = f"""
+SELECT drug_id, current_stock, threshold, expiry_date, last_updated, stockout_risk, stock_percentage, days_until_expiry,
+       expiry_risk, {date_key_sql('expiry_date')} AS expiry_date_id, CAST(last_updated AS DATE) AS last_updated_date,
+       {date_key_sql('last_updated')} AS last_updated_date_id,
+       CASE WHEN threshold <> 0 THEN {half_even_sql('CAST(current_stock AS DOUBLE) / threshold * 30', 1)} END AS days_of_supply,
+       CASE WHEN stock_percentage < 50 THEN 'CRITICAL' WHEN stock_percentage < 80 THEN 'LOW'
+            WHEN stock_percentage < 120 THEN 'NORMAL' ELSE 'HIGH' END AS stock_level_category,
+       {_T} AS fact_loaded_at
+FROM ({S.SILVER_PHARMACY_SQL}) s
+"""
+
+REFERENCE_SQL = {
+    "gold_dim_date": GOLD_DIM_DATE_SQL,
+    "gold_dim_patient": GOLD_DIM_PATIENT_SQL,
+    "gold_dim_ward": GOLD_DIM_WARD_SQL,
+    "gold_dim_drug": GOLD_DIM_DRUG_SQL,
+    "gold_fact_admissions": GOLD_FACT_ADMISSIONS_SQL,
+    "gold_fact_lab_turnaround": GOLD_FACT_LAB_TURNAROUND_SQL,
+    "gold_fact_pharmacy_stock": GOLD_FACT_PHARMACY_STOCK_SQL,
+}

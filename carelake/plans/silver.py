@@ -26,6 +26,8 @@ from carelake.functions.times import (
 )
 from carelake.operators.columns import normalise_columns
 from carelake.operators.dedup import keep_first
+from carelake.oracle import AS_OF as _T
+from carelake.oracle import half_even_sql, hours_sql, iso_ts_sql, strip_sql, title_sql
 from carelake.sources.raw import latest_snapshot, read_raw
 
 DOB_TEXT = r"^\d{4}-\d{2}-\d{2}(T00:00:00)?$"
@@ -268,3 +270,116 @@ def silver_pharmacy(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 def silver_lab_results(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     labs = union_lab_layouts(read_raw(spark, root, "lab_results_a"), read_raw(spark, root, "lab_results_b"))
     return clean_lab_results(labs, as_of)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _latest_sql(table: str) -> str:
+    return (
+        f"SELECT * FROM {table} WHERE snapshot_date = "
+        f"(SELECT max(snapshot_date) FROM {table} WHERE snapshot_date <= CAST({_T} AS DATE))"
+    )
+
+
+SILVER_ADMISSIONS_SQL = f"""
+WITH p AS (
+  SELECT admission_id, patient_id, ward_id, {iso_ts_sql('admission_time')} AS adm,
+         {iso_ts_sql('discharge_time')} AS dis, triage_level, snapshot_date, source_file, line_no
+  FROM ({_latest_sql('admissions')}) l
+)
+SELECT admission_id, patient_id, ward_id, adm AS admission_time, dis AS discharge_time,
+       CASE upper(triage_level) WHEN '1' THEN 'RED' WHEN '2' THEN 'ORANGE' WHEN '3' THEN 'YELLOW'
+            WHEN '4' THEN 'GREEN' WHEN '5' THEN 'BLUE' ELSE 'UNKNOWN' END AS triage_level,
+       coalesce({hours_sql('adm', 'dis')}, 0.0) AS length_of_stay_hours,
+       dis IS NULL AS is_active, snapshot_date, source_file, line_no,
+       {_T} AS silver_loaded_at, 'postgres' AS data_source
+FROM p
+"""
+
+SILVER_PATIENTS_SQL = f"""
+WITH l AS ({_latest_sql('patients')}),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY source_file, line_no, first_name, last_name,
+                                gender, dob, contact_number) AS rn
+  FROM l
+),
+c AS (
+  SELECT patient_id, first_name, last_name, gender, contact_number, snapshot_date, source_file, line_no,
+         CASE WHEN regexp_full_match(dob, '\\d{{4}}-\\d{{2}}-\\d{{2}}(T00:00:00)?') THEN try_cast(dob[1:10] AS DATE) END AS dob_d
+  FROM f WHERE rn = 1
+)
+SELECT patient_id, {title_sql(strip_sql('first_name'))} AS first_name, {title_sql(strip_sql('last_name'))} AS last_name,
+       CASE WHEN upper({strip_sql('gender')}) IN ('M', 'F', 'OTHER') THEN upper({strip_sql('gender')}) ELSE 'OTHER' END AS gender,
+       dob_d AS date_of_birth, contact_number,
+       CAST(CASE WHEN dob_d IS NOT NULL THEN least(greatest(floor(date_diff('day', dob_d, CAST({_T} AS DATE)) / 365.25), 0), 120) END AS INTEGER) AS age,
+       snapshot_date, source_file, line_no, {_T} AS silver_loaded_at, 'postgres' AS data_source
+FROM c
+"""
+
+_WARD_NAME = title_sql(strip_sql("ward_name"))
+_CAP = f"try_cast({strip_sql('capacity')} AS DOUBLE)"
+
+SILVER_WARDS_SQL = f"""
+WITH n AS (
+  SELECT ward_id, {_WARD_NAME} AS ward_name,
+         CASE WHEN {_CAP} IS NULL OR isnan({_CAP}) OR isinf({_CAP}) THEN 0
+              ELSE CAST(trunc(least(greatest({_CAP}, 0), 1000)) AS INTEGER) END AS capacity,
+         snapshot_date, source_file, line_no
+  FROM ({_latest_sql('wards')}) l
+)
+SELECT ward_id, ward_name, capacity,
+       CASE WHEN lower(ward_name) SIMILAR TO '.*(icu|intensive|critical).*' THEN 'ICU'
+            WHEN lower(ward_name) SIMILAR TO '.*(surgical|surgery).*' THEN 'SURGICAL'
+            WHEN lower(ward_name) SIMILAR TO '.*(medical|medicine).*' THEN 'MEDICAL'
+            WHEN lower(ward_name) SIMILAR TO '.*(pediatric|children|child).*' THEN 'PEDIATRIC'
+            WHEN lower(ward_name) SIMILAR TO '.*(maternity|obgyn|labor).*' THEN 'MATERNITY'
+            WHEN lower(ward_name) SIMILAR TO '.*(emergency|er|a&e).*' THEN 'EMERGENCY'
+            ELSE 'GENERAL' END AS ward_type,
+       snapshot_date, source_file, line_no, {_T} AS silver_loaded_at, 'postgres' AS data_source
+FROM n
+"""
+
+_EXP = "CASE WHEN regexp_full_match(expiry_date, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(expiry_date AS DATE) END"
+
+SILVER_PHARMACY_SQL = f"""
+WITH p AS (
+  SELECT *, {_EXP} AS exp_d, {iso_ts_sql('last_updated')} AS lu FROM ({_latest_sql('pharmacy_stock')}) l
+)
+SELECT drug_id, upper({strip_sql('drug_name')}) AS drug_name, {title_sql(strip_sql('category'))} AS category,
+       current_stock, threshold, exp_d AS expiry_date, lu AS last_updated,
+       coalesce(current_stock < threshold, false) AS stockout_risk,
+       CASE WHEN threshold <> 0 THEN {half_even_sql('CAST(current_stock AS DOUBLE) / threshold * 100', 1)} END AS stock_percentage,
+       CAST(floor((epoch_us(CAST(exp_d AS TIMESTAMP)) - epoch_us({_T})) / 86400000000.0) AS INTEGER) AS days_until_expiry,
+       coalesce(floor((epoch_us(CAST(exp_d AS TIMESTAMP)) - epoch_us({_T})) / 86400000000.0) < 30, false) AS expiry_risk,
+       snapshot_date, source_file, line_no, {_T} AS silver_loaded_at, 'pharmacy_api' AS data_source
+FROM p
+"""
+
+SILVER_LAB_RESULTS_SQL = f"""
+WITH u AS (
+  SELECT test_id, CAST(NULL AS BIGINT) AS lab_result_id, patient_id, CAST(NULL AS BIGINT) AS admission_id,
+         test_name, result, CAST(NULL AS VARCHAR) AS unit, lab_technician, sample_time, completed_time, source_file, line_no
+  FROM lab_results_a
+  UNION ALL
+  SELECT NULL, lab_result_id, patient_id, admission_id, test_type, result_value, unit, NULL,
+         collected_time, completed_time, source_file, NULL
+  FROM lab_results_b
+),
+p AS (SELECT *, {iso_ts_sql('sample_time')} AS s, {iso_ts_sql('completed_time')} AS c,
+             lower({strip_sql('result')}) AS r FROM u)
+SELECT test_id, lab_result_id, patient_id, admission_id, {title_sql(strip_sql('test_name'))} AS test_name, r AS result,
+       unit, lab_technician, s AS sample_time, c AS completed_time,
+       coalesce({hours_sql('s', 'c')}, -1.0) AS turnaround_hours, c IS NULL AS is_pending,
+       CASE WHEN r IN ('normal', 'abnormal', 'critical', 'pending', 'positive', 'negative') THEN upper(r) ELSE 'OTHER' END
+         AS result_category,
+       source_file, line_no, {_T} AS silver_loaded_at, 'lab_csv' AS data_source
+FROM p
+"""
+
+REFERENCE_SQL = {
+    "silver_admissions": SILVER_ADMISSIONS_SQL,
+    "silver_patients": SILVER_PATIENTS_SQL,
+    "silver_wards": SILVER_WARDS_SQL,
+    "silver_pharmacy": SILVER_PHARMACY_SQL,
+    "silver_lab_results": SILVER_LAB_RESULTS_SQL,
+}
