@@ -16,6 +16,7 @@ from carelake.operators.dedup import keep_first
 from carelake.operators.intervals import daily_peak, midnight_counts, monthly_overlap_hours
 from carelake.operators.merge import merge_by_key
 from carelake.operators.scans import next_within, running_prior_max, running_sum, time_bucket
+from carelake.oracle import AS_OF as _T
 from carelake.plans import gold as G
 from carelake.sources.raw import latest_date, previous_date, read_raw
 
@@ -284,3 +285,152 @@ def parsed_admission_times(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"admission_ts": iso_timestamp(F.col("admission_time")), "discharge_ts": iso_timestamp(F.col("discharge_time"))}
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_STAYS = f"(SELECT DISTINCT * FROM ({G.GOLD_FACT_ADMISSIONS_SQL}) f)"
+_OCC = f"""(SELECT admission_id, patient_id, ward_id, admission_time AS s, coalesce(discharge_time, {_T}) AS e
+   FROM {_STAYS} st WHERE admission_time IS NOT NULL AND coalesce(discharge_time, {_T}) > admission_time)"""
+
+WARD_MIDNIGHT_CENSUS_SQL = f"""
+WITH occ AS {_OCC},
+mids AS (SELECT g.d AS m FROM generate_series((SELECT date_trunc('day', min(s)) FROM occ),
+                                              date_trunc('day', {_T}), INTERVAL 1 DAY) g(d)),
+c AS (SELECT CAST(m AS DATE) AS census_date, ward_id, count(*) AS patients_present
+      FROM occ JOIN mids ON occ.s <= mids.m AND mids.m < occ.e WHERE ward_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.census_date, c.ward_id, c.patients_present, w.capacity,
+       CASE WHEN w.capacity > 0 THEN c.patients_present / w.capacity END AS occupancy_rate
+FROM c LEFT JOIN ({G.GOLD_DIM_WARD_SQL}) w USING (ward_id)
+"""
+
+WARD_OCCUPANCY_MONTHLY_SQL = f"""
+WITH occ AS (SELECT * FROM {_OCC} o WHERE ward_id IS NOT NULL),
+months AS (SELECT g.m AS m0, g.m + INTERVAL 1 MONTH AS m1 FROM generate_series(
+             (SELECT date_trunc('month', min(s)) FROM occ), (SELECT date_trunc('month', max(e)) FROM occ), INTERVAL 1 MONTH) g(m)),
+h AS (SELECT CAST(m0 AS DATE) AS month_start, ward_id,
+             sum((epoch_us(least(e, m1)) - epoch_us(greatest(s, m0))) / 3600000000.0) AS hours
+      FROM occ JOIN months ON occ.s < months.m1 AND occ.e > months.m0 GROUP BY 1, 2)
+SELECT h.month_start, h.ward_id, h.hours / 24 AS bed_days, w.capacity,
+       CAST(w.capacity * day(last_day(h.month_start)) AS BIGINT) AS available_bed_days,
+       CASE WHEN w.capacity > 0 THEN (h.hours / 24) / (w.capacity * day(last_day(h.month_start))) END AS utilization
+FROM h LEFT JOIN ({G.GOLD_DIM_WARD_SQL}) w USING (ward_id)
+WHERE h.hours > 0
+"""
+
+PEAK_CONCURRENT_STAYS_SQL = f"""
+WITH occ AS (SELECT * FROM {_OCC} o WHERE ward_id IS NOT NULL),
+days AS (SELECT DISTINCT ward_id, CAST(g.d AS DATE) AS day FROM occ,
+         LATERAL generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY) g(d)),
+inst AS (SELECT ward_id, day, CAST(day AS TIMESTAMP) AS t FROM days
+         UNION SELECT ward_id, CAST(s AS DATE), s FROM occ),
+cnt AS (SELECT i.ward_id, i.day, i.t, count(o.s) AS n FROM inst i
+        LEFT JOIN occ o ON o.ward_id = i.ward_id AND o.s <= i.t AND i.t < o.e GROUP BY 1, 2, 3)
+SELECT c.day, c.ward_id, max(c.n) AS peak_stays FROM cnt c JOIN days d USING (ward_id, day) GROUP BY 1, 2
+"""
+
+READMISSIONS_30D_SQL = f"""
+WITH st AS {_STAYS},
+idx AS (SELECT admission_id, patient_id, discharge_time FROM st
+        WHERE patient_id IS NOT NULL AND admission_time IS NOT NULL AND discharge_time IS NOT NULL
+          AND discharge_time >= admission_time),
+nx AS (SELECT i.*, (SELECT s.admission_id FROM st s
+                    WHERE s.patient_id = i.patient_id AND s.admission_time > i.discharge_time
+                      AND s.admission_time <= i.discharge_time + INTERVAL 720 HOUR
+                    ORDER BY s.admission_time, s.admission_id LIMIT 1) AS next_admission_id FROM idx i)
+SELECT nx.admission_id, nx.patient_id, nx.discharge_time, nx.next_admission_id, nx.next_admission_id IS NOT NULL AS is_readmitted,
+       (epoch_us(s.admission_time) - epoch_us(nx.discharge_time)) / 3600000000.0 / 24 AS days_to_readmission
+FROM nx LEFT JOIN st s ON s.admission_id = nx.next_admission_id
+"""
+
+CARE_EPISODES_SQL = f"""
+WITH st AS (SELECT admission_id, patient_id, admission_time, coalesce(discharge_time, {_T}) AS e FROM {_STAYS} x
+            WHERE patient_id IS NOT NULL AND admission_time IS NOT NULL),
+p AS (SELECT *, max(e) OVER (PARTITION BY patient_id ORDER BY admission_time, admission_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_end FROM st),
+o AS (SELECT *, CASE WHEN prior_end IS NULL OR admission_time > prior_end + INTERVAL 24 HOUR THEN 1 ELSE 0 END AS opens FROM p),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY patient_id ORDER BY admission_time, admission_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no FROM o)
+SELECT admission_id, patient_id, CAST(episode_no AS INTEGER) AS episode_no,
+       min(admission_time) OVER (PARTITION BY patient_id, episode_no) AS episode_start,
+       CAST(count(*) OVER (PARTITION BY patient_id, episode_no) AS INTEGER) AS stays_in_episode
+FROM n
+"""
+
+LENGTH_OF_STAY_ROLLUP_SQL = f"""
+WITH j AS (SELECT coalesce(w.ward_type, 'UNASSIGNED') AS ward_type, st.triage_level, st.length_of_stay_days
+           FROM {_STAYS} st LEFT JOIN ({G.GOLD_DIM_WARD_SQL}) w USING (ward_id) WHERE NOT st.is_active)
+SELECT CASE grouping(ward_type, triage_level) WHEN 0 THEN 'ward_triage' WHEN 1 THEN 'ward' ELSE 'all' END AS level,
+       ward_type, triage_level, count(*) AS stays, avg(length_of_stay_days) AS avg_stay_days,
+       max(length_of_stay_days) AS max_stay_days
+FROM j GROUP BY ROLLUP (ward_type, triage_level)
+"""
+
+ADMISSIONS_BY_DEMOGRAPHICS_SQL = f"""
+SELECT CAST(date_trunc('month', st.admission_date) AS DATE) AS month_start,
+       coalesce(p.age_group, 'UNKNOWN') AS age_group, coalesce(p.gender, 'UNKNOWN') AS gender,
+       count(*) AS stays, count(*) FILTER (WHERE NOT st.is_active) AS completed_stays,
+       avg(st.length_of_stay_days) FILTER (WHERE NOT st.is_active) AS avg_stay_days
+FROM {_STAYS} st LEFT JOIN ({G.GOLD_DIM_PATIENT_SQL}) p ON p.patient_id = st.patient_id
+WHERE st.admission_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+ADMISSIONS_ROLLING_7DAY_SQL = f"""
+WITH d AS (SELECT admission_date, count(*) AS n FROM {_STAYS} st WHERE admission_date IS NOT NULL GROUP BY 1),
+days AS (SELECT CAST(g.x AS DATE) AS admission_date FROM generate_series(
+           (SELECT CAST(min(admission_date) AS TIMESTAMP) FROM d), (SELECT CAST(max(admission_date) AS TIMESTAMP) FROM d),
+           INTERVAL 1 DAY) g(x)),
+f AS (SELECT days.admission_date, coalesce(d.n, 0) AS admissions FROM days LEFT JOIN d USING (admission_date))
+SELECT admission_date, CAST(admissions AS BIGINT) AS admissions,
+       sum(admissions) OVER (ORDER BY admission_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7day
+FROM f
+"""
+
+TRIAGE_HOUR_WEEKDAY_MIX_SQL = f"""
+SELECT CAST(isodow(admission_time) - 1 AS INTEGER) AS weekday, CAST(hour(admission_time) AS INTEGER) AS hour,
+       triage_level, count(*) AS stays
+FROM {_STAYS} st WHERE admission_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+FREQUENT_PATIENTS_TOP100_SQL = f"""
+WITH p AS (SELECT patient_id, count(*) AS stays, sum(length_of_stay_days) AS bed_days
+           FROM {_STAYS} st WHERE patient_id IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY stays DESC, patient_id) AS INTEGER) AS rank, * FROM p)
+SELECT rank, patient_id, stays, bed_days FROM r WHERE rank <= 100
+"""
+
+_EXTRACT = """(SELECT DISTINCT admission_id, CAST(patient_id AS VARCHAR) AS patient_id, CAST(ward_id AS VARCHAR) AS ward_id,
+                admission_time, discharge_time, triage_level FROM admissions WHERE snapshot_date = {d})"""
+_NEWER = f"(SELECT max(snapshot_date) FROM admissions WHERE snapshot_date <= CAST({_T} AS DATE))"
+_OLDER = f"(SELECT max(snapshot_date) FROM admissions WHERE snapshot_date < {_NEWER})"
+
+ADMISSIONS_CHANGE_CAPTURE_SQL = f"""
+WITH n AS {_EXTRACT.format(d=_NEWER)}, o AS {_EXTRACT.format(d=_OLDER)},
+j AS (SELECT coalesce(n.admission_id, o.admission_id) AS admission_id, n.admission_id IS NOT NULL AS in_n,
+             o.admission_id IS NOT NULL AS in_o,
+             list_filter([CASE WHEN n.admission_time IS DISTINCT FROM o.admission_time THEN 'admission_time' END,
+                          CASE WHEN n.discharge_time IS DISTINCT FROM o.discharge_time THEN 'discharge_time' END,
+                          CASE WHEN n.patient_id IS DISTINCT FROM o.patient_id THEN 'patient_id' END,
+                          CASE WHEN n.triage_level IS DISTINCT FROM o.triage_level THEN 'triage_level' END,
+                          CASE WHEN n.ward_id IS DISTINCT FROM o.ward_id THEN 'ward_id' END], lambda x: x IS NOT NULL) AS d
+      FROM n FULL OUTER JOIN o ON n.admission_id = o.admission_id)
+SELECT admission_id,
+       CASE WHEN NOT in_o THEN 'inserted' WHEN NOT in_n THEN 'deleted' WHEN len(d) > 0 THEN 'updated' ELSE 'unchanged' END AS change,
+       CASE WHEN in_o AND in_n AND len(d) > 0 THEN d ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM j
+"""
+
+REFERENCE_SQL = {
+    "ward_midnight_census": WARD_MIDNIGHT_CENSUS_SQL,
+    "ward_occupancy_monthly": WARD_OCCUPANCY_MONTHLY_SQL,
+    "peak_concurrent_stays": PEAK_CONCURRENT_STAYS_SQL,
+    "readmissions_30d": READMISSIONS_30D_SQL,
+    "care_episodes": CARE_EPISODES_SQL,
+    "length_of_stay_rollup": LENGTH_OF_STAY_ROLLUP_SQL,
+    "admissions_by_demographics": ADMISSIONS_BY_DEMOGRAPHICS_SQL,
+    "admissions_rolling_7day": ADMISSIONS_ROLLING_7DAY_SQL,
+    "triage_hour_weekday_mix": TRIAGE_HOUR_WEEKDAY_MIX_SQL,
+    "frequent_patients_top100": FREQUENT_PATIENTS_TOP100_SQL,
+    "admissions_change_capture": ADMISSIONS_CHANGE_CAPTURE_SQL,
+}

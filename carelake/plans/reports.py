@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake import DEFAULT_AS_OF
 from carelake.functions import classify as C
+from carelake.oracle import AS_OF as _T
 from carelake.plans import gold as G
 from carelake.plans import silver as S
 from carelake.sources.raw import latest_snapshot, read_raw
@@ -146,3 +147,63 @@ def expiry_band(days: F.Column) -> F.Column:
         ],
         "90+",
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+DAILY_ADMISSIONS_SQL = f"""
+SELECT d.full_date AS admission_date, count(f.admission_id) AS admission_count,
+       avg(f.length_of_stay_days) AS avg_length_of_stay, count(*) FILTER (WHERE f.is_active) AS active_admissions
+FROM ({G.GOLD_FACT_ADMISSIONS_SQL}) f
+JOIN ({G.GOLD_DIM_DATE_SQL}) d ON f.admission_date_id = d.date_id
+GROUP BY d.full_date
+ORDER BY d.full_date DESC
+"""
+
+ADMISSIONS_SUMMARY_SQL = f"""
+SELECT count(*) AS total_admissions, count(*) FILTER (WHERE is_active) AS active_admissions,
+       avg(length_of_stay_hours) AS avg_length_of_stay_hours, avg(length_of_stay_days) AS avg_length_of_stay_days
+FROM ({G.GOLD_FACT_ADMISSIONS_SQL}) f
+"""
+
+LAB_SUMMARY_SQL = f"""
+SELECT count(*) AS total_tests, count(*) FILTER (WHERE is_pending) AS pending_tests,
+       avg(turnaround_hours) FILTER (WHERE turnaround_hours >= 0) AS avg_turnaround_hours
+FROM ({S.SILVER_LAB_RESULTS_SQL}) s
+"""
+
+PHARMACY_RISK_SUMMARY_SQL = f"""
+SELECT count(*) AS stock_rows, count(*) FILTER (WHERE stockout_risk) AS stockout_risk_count,
+       count(*) FILTER (WHERE expiry_risk) AS expiry_risk_count
+FROM ({S.SILVER_PHARMACY_SQL}) s
+"""
+
+INVENTORY_SUMMARY_SQL = f"""
+SELECT count(*) AS drug_count, list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories,
+       CAST(sum(current_stock) AS BIGINT) AS total_stock
+FROM pharmacy_stock
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM pharmacy_stock WHERE snapshot_date <= CAST({_T} AS DATE))
+"""
+
+BED_CAPACITY_SUMMARY_SQL = f"""
+SELECT count(*) AS ward_count, CAST(coalesce(sum(capacity), 0) AS BIGINT) AS total_capacity FROM ({G.GOLD_DIM_WARD_SQL}) w
+"""
+
+CATEGORY_VALUE_COUNTS_SQL = f"""
+SELECT 'result_category' AS column_name, result_category AS value, count(*) AS value_count
+FROM ({S.SILVER_LAB_RESULTS_SQL}) l WHERE result_category IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'ward_type', ward_type, count(*) FROM ({S.SILVER_WARDS_SQL}) w WHERE ward_type IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'drug_category', drug_category, count(*) FROM ({G.GOLD_DIM_DRUG_SQL}) d WHERE drug_category IS NOT NULL GROUP BY 2
+"""
+
+REFERENCE_SQL = {
+    "daily_admissions": DAILY_ADMISSIONS_SQL,
+    "admissions_summary": ADMISSIONS_SUMMARY_SQL,
+    "lab_summary": LAB_SUMMARY_SQL,
+    "pharmacy_risk_summary": PHARMACY_RISK_SUMMARY_SQL,
+    "inventory_summary": INVENTORY_SUMMARY_SQL,
+    "bed_capacity_summary": BED_CAPACITY_SUMMARY_SQL,
+    "category_value_counts": CATEGORY_VALUE_COUNTS_SQL,
+}

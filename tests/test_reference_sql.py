@@ -29,11 +29,9 @@ QUERIES = {
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -41,8 +39,20 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(f"{v:.3g}" if isinstance(v, float) else v for v in row))
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -60,4 +70,5 @@ def test_matches_reference_sql(spark, sf01, duck, name):
     want = _rows(duck.execute(sql).fetchall())
     got = _rows(tuple(r) for r in QUERIES[name](spark, sf01).collect())
     assert len(got) == len(want)
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    assert not bad, bad[:3]
