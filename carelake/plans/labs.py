@@ -18,6 +18,7 @@ from carelake.functions.times import file_date, hours_between, iso_timestamp
 from carelake.operators.dedup import keep_first
 from carelake.operators.merge import latest_per_key
 from carelake.operators.topk import top_k
+from carelake.oracle import WS, file_date_sql, hours_sql, iso_ts_sql, strip_sql
 from carelake.plans import admissions as A
 from carelake.plans import gold as G
 from carelake.plans import silver as S
@@ -414,3 +415,124 @@ def late_lab_arrivals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
         F.count_if(lag > 1).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_CURRENT_TESTS = f"""(
+  SELECT test_id, patient_id, test_name, result, sample_time, completed_time, lab_technician,
+         source_file AS version_file, CAST(versions AS INTEGER) AS versions
+  FROM (SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY {file_date_sql('source_file')} DESC NULLS LAST,
+                                     source_file DESC, line_no DESC) AS rn,
+               count(DISTINCT source_file) OVER (PARTITION BY test_id) AS versions
+        FROM lab_results_a) x
+  WHERE rn = 1)"""
+
+LAB_RESULTS_UPSERT_SQL = f"SELECT * FROM {_CURRENT_TESTS} c"
+
+_PARSED_TESTS = f"""(SELECT *, {iso_ts_sql('sample_time')} AS s, {iso_ts_sql('completed_time')} AS c FROM {_CURRENT_TESTS} ct)"""
+
+LAB_TURNAROUND_DAILY_SQL = f"""
+SELECT sample_date, test_type, count(*) AS tests, count(*) FILTER (WHERE turnaround_hours >= 0) AS completed,
+       avg(turnaround_hours) FILTER (WHERE turnaround_hours >= 0) AS avg_turnaround_hours,
+       count(*) FILTER (WHERE turnaround_hours > 24) AS over_24h, count(*) FILTER (WHERE is_pending) AS pending
+FROM ({G.GOLD_FACT_LAB_TURNAROUND_SQL}) f WHERE sample_date IS NOT NULL GROUP BY 1, 2
+"""
+
+LAB_WORKLOAD_BY_TECHNICIAN_SQL = f"""
+WITH t AS (SELECT CASE WHEN {strip_sql('lab_technician')} IS NULL OR {strip_sql('lab_technician')} = '' THEN 'UNASSIGNED'
+                       ELSE {strip_sql('lab_technician')} END AS technician,
+                  CAST(s AS DATE) AS sample_date, c IS NOT NULL AND c >= s AS done, {hours_sql('s', 'c')} AS h
+           FROM {_PARSED_TESTS} p WHERE s IS NOT NULL)
+SELECT technician, sample_date, count(*) AS tests, count(*) FILTER (WHERE done) AS completed,
+       avg(h) FILTER (WHERE done) AS avg_turnaround_hours
+FROM t GROUP BY 1, 2
+"""
+
+PENDING_LAB_BACKLOG_SQL = f"""
+WITH t AS (SELECT s, c FROM {_PARSED_TESTS} p WHERE s IS NOT NULL),
+days AS (SELECT CAST(g.d AS DATE) AS day FROM generate_series((SELECT date_trunc('day', min(s)) FROM t),
+                                                              (SELECT date_trunc('day', max(s)) FROM t), INTERVAL 1 DAY) g(d))
+SELECT day,
+       (SELECT count(*) FROM t WHERE t.s <= CAST(day + 1 AS TIMESTAMP) AND (t.c IS NULL OR t.c > CAST(day + 1 AS TIMESTAMP))) AS backlog,
+       (SELECT count(*) FROM t WHERE CAST(t.s AS DATE) = day) AS new_samples
+FROM days
+"""
+
+PATIENT_LAB_HISTORY_LATEST_SQL = f"""
+WITH f AS (SELECT * FROM ({G.GOLD_FACT_LAB_TURNAROUND_SQL}) x WHERE patient_id IS NOT NULL AND sample_time IS NOT NULL),
+m AS (SELECT patient_id, test_type, count(*) AS tests, max(sample_time) AS last_sample_time FROM f GROUP BY 1, 2)
+SELECT m.patient_id, m.test_type, m.tests, m.last_sample_time,
+       (SELECT min(result_category) FROM f WHERE f.patient_id = m.patient_id AND f.test_type = m.test_type
+          AND f.sample_time = m.last_sample_time) AS last_result_category
+FROM m
+"""
+
+
+
+def _norm_sql(c: str) -> str:
+    return f"lower(regexp_replace({strip_sql(c)}, '{WS}+', ' ', 'g'))"
+
+
+_VALUES = f"""(SELECT source_file, lab_result_id, patient_id, {_norm_sql('test_type')} AS test_type, {_norm_sql('unit')} AS unit,
+       result_value, CASE WHEN regexp_full_match({strip_sql('result_value')}, '-?\\d+(\\.\\d+)?')
+                          THEN CAST({strip_sql('result_value')} AS DOUBLE) END AS value
+  FROM (SELECT DISTINCT * FROM lab_results_b) b)"""
+
+LAB_VALUE_STATS_SQL = f"""
+SELECT test_type, unit, count(value) AS numeric_values,
+       count(*) FILTER (WHERE result_value IS NOT NULL AND value IS NULL) AS non_numeric,
+       avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value
+FROM {_VALUES} v GROUP BY 1, 2
+"""
+
+LAB_VALUE_OUTLIERS_SQL = f"""
+WITH v AS (SELECT * FROM {_VALUES} x WHERE value IS NOT NULL),
+g AS (SELECT test_type, unit, avg(value) AS mean, stddev_samp(value) AS sd FROM v GROUP BY 1, 2)
+SELECT v.source_file, v.lab_result_id, v.patient_id, v.test_type, v.unit, v.value, (v.value - g.mean) / g.sd AS z_score
+FROM v JOIN g ON v.test_type IS NOT DISTINCT FROM g.test_type AND v.unit IS NOT DISTINCT FROM g.unit
+WHERE g.sd > 0 AND abs((v.value - g.mean) / g.sd) > 3
+"""
+
+LAB_RESULTS_DURING_STAY_SQL = f"""
+WITH t AS (SELECT test_id, patient_id, s AS sample_time FROM {_PARSED_TESTS} p WHERE patient_id IS NOT NULL AND s IS NOT NULL),
+occ AS {A._OCC},
+m AS (SELECT t.*, (SELECT o.admission_id FROM occ o WHERE o.patient_id = t.patient_id AND o.s <= t.sample_time
+                   AND t.sample_time < o.e ORDER BY o.s DESC, o.admission_id LIMIT 1) AS admission_id FROM t)
+SELECT m.test_id, m.patient_id, m.sample_time, m.admission_id, o.ward_id,
+       CASE WHEN o.s IS NOT NULL THEN {hours_sql('o.s', 'm.sample_time')} END AS hours_since_admission
+FROM m LEFT JOIN occ o ON o.admission_id = m.admission_id
+"""
+
+LAB_TURNAROUND_BY_WARD_SQL = f"""
+WITH l AS (SELECT DISTINCT source_file, lab_result_id, admission_id, test_name, turnaround_hours
+           FROM ({S.SILVER_LAB_RESULTS_SQL}) s WHERE lab_result_id IS NOT NULL AND turnaround_hours >= 0),
+st AS (SELECT DISTINCT admission_id, ward_id FROM ({G.GOLD_FACT_ADMISSIONS_SQL}) f)
+SELECT CASE WHEN l.admission_id IS NULL THEN 'OUTPATIENT' ELSE coalesce(w.ward_type, 'UNASSIGNED') END AS ward_type,
+       l.test_name, count(*) AS tests, avg(l.turnaround_hours) AS avg_turnaround_hours,
+       max(l.turnaround_hours) AS max_turnaround_hours
+FROM l LEFT JOIN st USING (admission_id) LEFT JOIN ({G.GOLD_DIM_WARD_SQL}) w ON w.ward_id = st.ward_id
+GROUP BY 1, 2
+"""
+
+LATE_LAB_ARRIVALS_SQL = f"""
+WITH r AS (SELECT 'A' AS layout, source_file, sample_time AS st FROM lab_results_a
+           UNION ALL SELECT 'B', source_file, collected_time FROM lab_results_b),
+p AS (SELECT layout, source_file, {file_date_sql('source_file')} AS file_date, CAST({iso_ts_sql('st')} AS DATE) AS sd FROM r)
+SELECT layout, source_file, file_date, count(*) AS rows, count(*) FILTER (WHERE date_diff('day', sd, file_date) > 1) AS late_rows,
+       CAST(max(date_diff('day', sd, file_date)) AS INTEGER) AS max_lag_days
+FROM p GROUP BY 1, 2, 3
+"""
+
+REFERENCE_SQL = {
+    "lab_results_upsert": LAB_RESULTS_UPSERT_SQL,
+    "lab_turnaround_daily": LAB_TURNAROUND_DAILY_SQL,
+    "lab_workload_by_technician": LAB_WORKLOAD_BY_TECHNICIAN_SQL,
+    "pending_lab_backlog": PENDING_LAB_BACKLOG_SQL,
+    "patient_lab_history_latest": PATIENT_LAB_HISTORY_LATEST_SQL,
+    "lab_value_stats": LAB_VALUE_STATS_SQL,
+    "lab_value_outliers": LAB_VALUE_OUTLIERS_SQL,
+    "lab_results_during_stay": LAB_RESULTS_DURING_STAY_SQL,
+    "lab_turnaround_by_ward": LAB_TURNAROUND_BY_WARD_SQL,
+    "late_lab_arrivals": LATE_LAB_ARRIVALS_SQL,
+}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carelake import DEFAULT_AS_OF
 from carelake.operators.dedup import keep_first
+from carelake.oracle import AS_OF as _T
+from carelake.oracle import WS, strip_sql, title_sql
 from carelake.plans import silver as S
 from carelake.sources.raw import latest_snapshot, read_raw
 
@@ -107,3 +109,50 @@ def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_
         F.coalesce(F.col("cluster_id"), F.col("patient_id")).alias("cluster_id"),
         F.coalesce(F.col("cluster_size"), F.lit(1)).cast("long").alias("cluster_size"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+PATIENT_DUPLICATE_REPORT_SQL = f"""
+WITH l AS (SELECT * FROM patients WHERE snapshot_date =
+             (SELECT max(snapshot_date) FROM patients WHERE snapshot_date <= CAST({_T} AS DATE)))
+SELECT patient_id, count(*) AS line_count,
+       count(DISTINCT (first_name, last_name, gender, dob, contact_number)) AS versions,
+       arg_min(source_file, (source_file, line_no)) AS kept_file, arg_min(line_no, (source_file, line_no)) AS kept_line
+FROM l GROUP BY patient_id HAVING count(*) > 1
+"""
+
+PATIENT_RECORD_LINKAGE_SQL = f"""
+WITH p AS (SELECT patient_id, lower(regexp_replace(first_name, '{WS}+', '', 'g')) AS f,
+                  lower(regexp_replace(last_name, '{WS}+', '', 'g')) AS l, date_of_birth AS d
+           FROM ({S.SILVER_PATIENTS_SQL}) s WHERE patient_id IS NOT NULL),
+k AS (SELECT *, f IS NOT NULL AND f <> '' AND l IS NOT NULL AND l <> '' AND d IS NOT NULL AS linkable FROM p)
+SELECT patient_id,
+       CASE WHEN linkable THEN min(patient_id) OVER (PARTITION BY f, l, d, linkable) ELSE patient_id END AS cluster_id,
+       CASE WHEN linkable THEN count(*) OVER (PARTITION BY f, l, d, linkable) ELSE 1 END AS cluster_size
+FROM k
+"""
+
+_ALL_EXTRACTS = f"""(
+  SELECT patient_id, {title_sql(strip_sql('first_name'))} AS first_name, {title_sql(strip_sql('last_name'))} AS last_name,
+         CASE WHEN upper({strip_sql('gender')}) IN ('M', 'F', 'OTHER') THEN upper({strip_sql('gender')}) ELSE 'OTHER' END AS gender,
+         CASE WHEN regexp_full_match(dob, '\\d{{4}}-\\d{{2}}-\\d{{2}}(T00:00:00)?') THEN try_cast(dob[1:10] AS DATE) END AS date_of_birth,
+         contact_number, snapshot_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, patient_id ORDER BY source_file, line_no) AS rn
+        FROM patients WHERE patient_id IS NOT NULL) x WHERE rn = 1)"""
+
+PATIENT_HISTORY_SCD2_SQL = f"""
+WITH e AS (SELECT *, lag((first_name, last_name, gender, date_of_birth, contact_number))
+                       OVER (PARTITION BY patient_id ORDER BY snapshot_date) AS prev FROM {_ALL_EXTRACTS} a),
+v AS (SELECT * FROM e WHERE prev IS NULL OR prev IS DISTINCT FROM (first_name, last_name, gender, date_of_birth, contact_number))
+SELECT patient_id, first_name, last_name, gender, date_of_birth, contact_number, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER (PARTITION BY patient_id ORDER BY snapshot_date) AS valid_to,
+       lead(snapshot_date) OVER (PARTITION BY patient_id ORDER BY snapshot_date) IS NULL AS is_current
+FROM v
+"""
+
+REFERENCE_SQL = {
+    "patient_duplicate_report": PATIENT_DUPLICATE_REPORT_SQL,
+    "patient_record_linkage": PATIENT_RECORD_LINKAGE_SQL,
+    "patient_history_scd2": PATIENT_HISTORY_SCD2_SQL,
+}

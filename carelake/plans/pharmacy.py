@@ -165,3 +165,80 @@ def stockout_events_from(snaps: DataFrame) -> DataFrame:
 
 def stockout_events(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return stockout_events_from(snapshot_rows(spark, root))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_SNAPS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY drug_id, snapshot_date ORDER BY source_file, line_no) AS rn
+             FROM pharmacy_stock) x WHERE rn = 1)"""
+
+STOCK_HISTORY_TREND_SQL = f"""
+WITH s AS (SELECT drug_id, snapshot_date, current_stock,
+                  lag(current_stock) OVER (PARTITION BY drug_id ORDER BY snapshot_date) AS previous_stock FROM {_SNAPS} y)
+SELECT drug_id, snapshot_date, current_stock, previous_stock, current_stock - previous_stock AS change,
+       coalesce(current_stock - previous_stock > 0, false) AS restocked
+FROM s
+"""
+
+DRUG_CONSUMPTION_RATE_SQL = f"""
+WITH s AS (SELECT drug_id, snapshot_date, current_stock,
+                  lag(current_stock) OVER (PARTITION BY drug_id ORDER BY snapshot_date) AS prev
+           FROM {_SNAPS} y WHERE current_stock IS NOT NULL),
+g AS (SELECT drug_id, CAST(count(*) AS INTEGER) AS snapshots,
+             CAST(coalesce(sum(greatest(prev - current_stock, 0)), 0) AS BIGINT) AS units_used,
+             CAST(date_diff('day', min(snapshot_date), max(snapshot_date)) AS INTEGER) AS span_days
+      FROM s GROUP BY 1)
+SELECT *, CASE WHEN span_days > 0 THEN units_used / span_days END AS avg_daily_use FROM g
+"""
+
+STOCKOUT_FORECAST_SQL = f"""
+WITH s AS (SELECT drug_id, snapshot_date, current_stock,
+                  lag(current_stock) OVER (PARTITION BY drug_id ORDER BY snapshot_date) AS prev
+           FROM {_SNAPS} y WHERE current_stock IS NOT NULL),
+b AS (SELECT drug_id, coalesce(max(snapshot_date) FILTER (WHERE current_stock > prev), min(snapshot_date)) AS seg_from,
+             arg_max(current_stock, snapshot_date) AS latest_stock
+      FROM s GROUP BY 1),
+f AS (SELECT s.drug_id, count(*) AS points,
+             regr_slope(s.current_stock, date_diff('day', DATE '{FORECAST_ORIGIN}', s.snapshot_date)) AS b,
+             regr_intercept(s.current_stock, date_diff('day', DATE '{FORECAST_ORIGIN}', s.snapshot_date)) AS a
+      FROM s JOIN b USING (drug_id) WHERE s.snapshot_date >= b.seg_from GROUP BY 1)
+SELECT f.drug_id, CAST(points AS INTEGER) AS points, CASE WHEN points >= 2 THEN b END AS slope,
+       CASE WHEN points >= 2 THEN a END AS intercept,
+       CASE WHEN points >= 2 AND b < 0 THEN DATE '{FORECAST_ORIGIN}' + CAST(floor(-a / b) AS INTEGER) END AS predicted_stockout_date,
+       b2.latest_stock
+FROM f JOIN b b2 USING (drug_id)
+"""
+
+EXPIRY_EXPOSURE_BY_CATEGORY_SQL = f"""
+SELECT CASE lower(category) WHEN 'analgesic' THEN 'PAIN_RELIEF' WHEN 'antibiotic' THEN 'ANTIBIOTIC'
+            WHEN 'antidiabetic' THEN 'DIABETES' WHEN 'antihypertensive' THEN 'BLOOD_PRESSURE'
+            WHEN 'antidepressant' THEN 'MENTAL_HEALTH' WHEN 'vitamin' THEN 'SUPPLEMENT' ELSE 'OTHER' END AS drug_category,
+       CASE WHEN days_until_expiry IS NULL THEN 'UNKNOWN' WHEN days_until_expiry < 0 THEN 'EXPIRED'
+            WHEN days_until_expiry < 30 THEN '0-29' WHEN days_until_expiry < 60 THEN '30-59'
+            WHEN days_until_expiry < 90 THEN '60-89' ELSE '90+' END AS band,
+       count(*) AS drugs, CAST(sum(current_stock) AS BIGINT) AS units
+FROM ({S.SILVER_PHARMACY_SQL}) p GROUP BY 1, 2
+"""
+
+PHARMACY_STOCK_UPSERT_SQL = f"""
+SELECT drug_id, drug_name, category, current_stock, threshold, expiry_date, last_updated, snapshot_date
+FROM (SELECT *, row_number() OVER (PARTITION BY drug_id ORDER BY snapshot_date DESC) AS r FROM {_SNAPS} y) z WHERE r = 1
+"""
+
+STOCKOUT_EVENTS_SQL = f"""
+WITH s AS (SELECT drug_id, snapshot_date, current_stock, threshold, current_stock < threshold AS risk
+           FROM {_SNAPS} y WHERE current_stock IS NOT NULL AND threshold IS NOT NULL),
+p AS (SELECT *, lag(risk) OVER (PARTITION BY drug_id ORDER BY snapshot_date) AS prev FROM s)
+SELECT drug_id, snapshot_date AS event_date,
+       CASE WHEN risk AND (prev IS NULL OR NOT prev) THEN 'RISK_START' ELSE 'RISK_END' END AS event, current_stock, threshold
+FROM p WHERE (risk AND (prev IS NULL OR NOT prev)) OR (NOT risk AND coalesce(prev, false))
+"""
+
+REFERENCE_SQL = {
+    "stock_history_trend": STOCK_HISTORY_TREND_SQL,
+    "drug_consumption_rate": DRUG_CONSUMPTION_RATE_SQL,
+    "stockout_forecast": STOCKOUT_FORECAST_SQL,
+    "expiry_exposure_by_category": EXPIRY_EXPOSURE_BY_CATEGORY_SQL,
+    "pharmacy_stock_upsert": PHARMACY_STOCK_UPSERT_SQL,
+    "stockout_events": STOCKOUT_EVENTS_SQL,
+}

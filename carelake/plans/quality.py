@@ -19,10 +19,12 @@ from carelake.functions.numeric import half_even, text_to_number
 from carelake.functions.text import strip
 from carelake.functions.times import as_of_date, file_date, iso_date, iso_timestamp
 from carelake.operators import profile as P
+from carelake.oracle import AS_OF as _T
+from carelake.oracle import file_date_sql, half_even_sql, iso_ts_sql, strip_sql
 from carelake.plans import gold as G
 from carelake.plans import silver as S
 from carelake.sources.feed import utc_date_of
-from carelake.sources.raw import RAW_TABLES, read_raw
+from carelake.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw
 
 DATE_WORDS = ["date", "time", "dob", "admission", "discharge"]
 
@@ -414,3 +416,151 @@ def lake_inventory(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
         F.lit("TOTAL").alias("dataset"), "files", "bytes", "records"
     )
     return per.unionByName(total).select("dataset", F.col("files").cast("long"), "bytes", F.col("records").cast("long"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+
+def _raw_columns(table: str) -> list[tuple[str, str]]:
+    return [tuple(f.strip().split(" ", 1)) for f in RAW_SCHEMAS[table].split(",")]
+
+
+NULL_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
+    for t, c in NULL_KEY_COLUMNS
+)
+
+TABLE_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count, {len(_raw_columns(t))} AS column_count,
+       CAST({' + '.join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c, _ in _raw_columns(t))} AS BIGINT) AS null_cells,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS duplicate_rows FROM {t}"""
+    for t in RAW_TABLES
+)
+
+_NEWEST = {
+    "pharmacy_feed": "CAST(max(fetch_id) AS VARCHAR)",
+}
+
+SOURCE_CENSUS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{t}' AS source, {_NEWEST.get(t, f"arg_max(source_file, ({file_date_sql('source_file')}, source_file))")} AS newest_file,
+       count(*) AS row_count, {len(_raw_columns(t))} AS column_count, 'ok' AS status FROM {t}"""
+        for t in RAW_TABLES
+    ]
+    + [f"SELECT 'TOTAL', NULL, (SELECT sum(n) FROM ({' UNION ALL '.join(f'SELECT count(*) AS n FROM {t}' for t in RAW_TABLES)}) x), NULL, 'ok'"]
+)
+
+DATA_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, d AS newest_date, CAST(date_diff('day', d, CAST({_T} AS DATE)) AS INTEGER) AS lag_days,
+       date_diff('day', d, CAST({_T} AS DATE)) > 1 AS is_stale
+FROM (SELECT {expr} AS d FROM {t}) x"""
+    for t, expr in [
+        ("patients", "max(snapshot_date)"),
+        ("wards", "max(snapshot_date)"),
+        ("admissions", "max(snapshot_date)"),
+        ("pharmacy_stock", "max(snapshot_date)"),
+        ("pharmacy_feed", "max(CAST(timezone('UTC', fetched_at) AS DATE))"),
+        ("lab_results_a", f"max({file_date_sql('source_file')})"),
+        ("lab_results_b", f"max({file_date_sql('source_file')})"),
+    ]
+)
+
+DATE_LIKE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       {' OR '.join(f"contains(lower('{c}'), '{w}')" for w in DATE_WORDS)} AS is_date_like"""
+    for t in RAW_TABLES
+    for c, _ in _raw_columns(t)
+)
+
+_CAPACITY = f"try_cast({strip_sql('capacity')} AS DOUBLE)"
+_CHECKS = [
+    ("patients", "dob", "line_no", "CASE WHEN regexp_full_match(dob, '\\d{4}-\\d{2}-\\d{2}(T00:00:00)?') THEN try_cast(dob[1:10] AS DATE) END"),
+    ("wards", "capacity", "line_no", f"CASE WHEN NOT (isnan({_CAPACITY}) OR isinf({_CAPACITY})) THEN {_CAPACITY} END"),
+    ("pharmacy_stock", "expiry_date", "line_no", "CASE WHEN regexp_full_match(expiry_date, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(expiry_date AS DATE) END"),
+    ("pharmacy_stock", "last_updated", "line_no", iso_ts_sql("last_updated")),
+    ("admissions", "admission_time", "line_no", iso_ts_sql("admission_time")),
+    ("admissions", "discharge_time", "line_no", iso_ts_sql("discharge_time")),
+    ("lab_results_a", "sample_time", "line_no", iso_ts_sql("sample_time")),
+    ("lab_results_a", "completed_time", "line_no", iso_ts_sql("completed_time")),
+    ("lab_results_b", "collected_time", "lab_result_id", iso_ts_sql("collected_time")),
+    ("lab_results_b", "completed_time", "lab_result_id", iso_ts_sql("completed_time")),
+]
+
+RAW_FIELD_VALIDATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND ({parsed}) IS NULL) AS invalid FROM {t}"""
+    for t, c, _, parsed in _CHECKS
+)
+
+_GOLD_SQL = {
+    "dim_date": G.GOLD_DIM_DATE_SQL,
+    "dim_patient": G.GOLD_DIM_PATIENT_SQL,
+    "dim_ward": G.GOLD_DIM_WARD_SQL,
+    "dim_drug": G.GOLD_DIM_DRUG_SQL,
+    "fact_admissions": G.GOLD_FACT_ADMISSIONS_SQL,
+    "fact_lab_turnaround": G.GOLD_FACT_LAB_TURNAROUND_SQL,
+    "fact_pharmacy_stock": G.GOLD_FACT_PHARMACY_STOCK_SQL,
+}
+
+FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table,
+       count(*) AS orphan_rows, count(DISTINCT c.{col}) AS orphan_keys
+FROM ({_GOLD_SQL[child]}) c
+WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {pcol} FROM ({_GOLD_SQL[parent]}) p WHERE {pcol} IS NOT NULL)"""
+    for child, col, parent, pcol in REFERENCES
+)
+
+_NUMERIC = {"long", "int", "bigint", "integer", "double"}
+
+
+def _profile_sql(t: str) -> str:
+    cols = _raw_columns(t)
+    parts = []
+    for c, typ in cols:
+        spark_type = {"long": "bigint", "int": "int", "string": "string", "date": "date", "timestamp": "timestamp"}[typ]
+        num = typ in _NUMERIC
+        parts.append(
+            f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{spark_type}' AS data_type,
+       count(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
+       CASE WHEN count(*) > 0 THEN {half_even_sql(f'count(*) FILTER (WHERE "{c}" IS NULL) * 100.0 / count(*)', 2)} ELSE 0.0 END AS null_percent,
+       {f'CAST(min("{c}") AS VARCHAR)' if num else 'NULL'} AS min_value, {f'CAST(max("{c}") AS VARCHAR)' if num else 'NULL'} AS max_value,
+       {'NULL' if num else f'count(DISTINCT "{c}")'} AS distinct_count FROM {t}"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t) for t in RAW_TABLES)
+
+
+def _text_sql(c: str, typ: str) -> str:
+    if typ == "date":
+        return f"strftime(\"{c}\", '%Y-%m-%d')"
+    if typ == "timestamp":
+        w = f"timezone('UTC', \"{c}\")"
+        return (
+            f"strftime({w}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({w}) % 1000000 <> 0 "
+            f"THEN '.' || lpad(CAST(microsecond({w}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END"
+        )
+    return f'CAST("{c}" AS VARCHAR)'
+
+
+SAMPLE_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(rank AS INTEGER) AS rank, substring(v, 1, 50) AS value
+FROM (SELECT v, row_number() OVER (ORDER BY v) AS rank FROM (SELECT DISTINCT {_text_sql(c, typ)} AS v FROM {t} WHERE "{c}" IS NOT NULL) d) r
+WHERE rank <= 3"""
+    for t in RAW_TABLES
+    for c, typ in _raw_columns(t)
+    if typ not in _NUMERIC
+)
+
+REFERENCE_SQL = {
+    "null_key_check": NULL_KEY_CHECK_SQL,
+    "table_quality_summary": TABLE_QUALITY_SUMMARY_SQL,
+    "source_census": SOURCE_CENSUS_SQL,
+    "data_freshness": DATA_FRESHNESS_SQL,
+    "date_like_columns": DATE_LIKE_COLUMNS_SQL,
+    "raw_field_validation": RAW_FIELD_VALIDATION_SQL,
+    "foreign_key_audit": FOREIGN_KEY_AUDIT_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "sample_values": SAMPLE_VALUES_SQL,
+}
