@@ -68,4 +68,5 @@ def reference_sql() -> dict[str, str]:
     for name in PLAN_MODULES:
         mod = importlib.import_module(f"carelake.plans.{name}")
         out.update(getattr(mod, "REFERENCE_SQL", {}))
+    out.update(importlib.import_module("carelake.sources.landing").REFERENCE_SQL)
     return out

@@ -17,7 +17,7 @@ from carelake.operators.dedup import keep_first
 from carelake.operators.merge import latest_per_key
 from carelake.plans import reports as R
 from carelake.plans import silver as S
-from carelake.sources.feed import unwrap_feed
+from carelake.sources.feed import FEED_ITEMS_SQL, unwrap_feed
 from carelake.sources.raw import read_raw
 
 FORECAST_ORIGIN = "2025-12-02"
@@ -234,7 +234,17 @@ SELECT drug_id, snapshot_date AS event_date,
 FROM p WHERE (risk AND (prev IS NULL OR NOT prev)) OR (NOT risk AND coalesce(prev, false))
 """
 
+FEED_VS_INVENTORY_RECONCILE_SQL = f"""
+WITH i AS (SELECT * FROM ({FEED_ITEMS_SQL}) x WHERE drug_id IS NOT NULL),
+f AS (SELECT snapshot_date, drug_id, arg_max_null(current_stock, (fetched_at, fetch_id, item_index)) AS feed_stock FROM i GROUP BY 1, 2),
+v AS (SELECT snapshot_date, drug_id, current_stock AS inventory_stock FROM {_SNAPS} y)
+SELECT snapshot_date, drug_id, feed_stock, inventory_stock, feed_stock - inventory_stock AS difference,
+       coalesce(feed_stock = inventory_stock, false) AS matches
+FROM f JOIN v USING (snapshot_date, drug_id)
+"""
+
 REFERENCE_SQL = {
+    "feed_vs_inventory_reconcile": FEED_VS_INVENTORY_RECONCILE_SQL,
     "stock_history_trend": STOCK_HISTORY_TREND_SQL,
     "drug_consumption_rate": DRUG_CONSUMPTION_RATE_SQL,
     "stockout_forecast": STOCKOUT_FORECAST_SQL,

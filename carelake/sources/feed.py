@@ -87,3 +87,33 @@ def unwrap_feed(feed: DataFrame) -> DataFrame:
 def rejected_fetches(feed: DataFrame) -> DataFrame:
     """Rejected fetches of a feed table, each once."""
     return rejects_from(classify_fetches(feed))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_INT = "CASE WHEN regexp_full_match(json_extract_string(item, '$.{f}'), '-?\\d+') THEN CAST(json_extract_string(item, '$.{f}') AS BIGINT) END"
+
+FEED_ITEMS_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM pharmacy_feed),
+ok AS (SELECT * FROM f WHERE http_status BETWEEN 200 AND 299 AND json_valid(body)),
+k AS (SELECT *, CASE WHEN json_type(body, '$.drugs') = 'ARRAY' THEN 'drugs' WHEN json_type(body) = 'ARRAY' THEN 'bare'
+                     WHEN json_type(body) = 'OBJECT' THEN 'object' END AS kind FROM ok),
+i AS (SELECT fetch_id, fetched_at, CAST(idx AS INTEGER) AS item_index, json_extract(body, '$.drugs[' || idx || ']') AS item
+      FROM k, LATERAL unnest(range(CAST(json_array_length(body, '$.drugs') AS BIGINT))) t(idx) WHERE kind = 'drugs'
+      UNION ALL
+      SELECT fetch_id, fetched_at, CAST(idx AS INTEGER), json_extract(body, '$[' || idx || ']')
+      FROM k, LATERAL unnest(range(CAST(json_array_length(body) AS BIGINT))) t(idx) WHERE kind = 'bare'
+      UNION ALL
+      SELECT fetch_id, fetched_at, 0, CAST(body AS JSON) FROM k WHERE kind = 'object')
+SELECT fetch_id, item_index, CAST(timezone('UTC', fetched_at) AS DATE) AS snapshot_date,
+       {_INT.format(f='drug_id')} AS drug_id, json_extract_string(item, '$.drug_name') AS drug_name,
+       json_extract_string(item, '$.category') AS category, {_INT.format(f='current_stock')} AS current_stock,
+       {_INT.format(f='threshold')} AS threshold, json_extract_string(item, '$.expiry_date') AS expiry_date,
+       json_extract_string(item, '$.last_updated') AS last_updated, fetched_at
+FROM i
+"""
+
+LAND_PHARMACY_FEED_SQL = f"""
+SELECT fetch_id, item_index, snapshot_date, drug_id, drug_name, category, current_stock, threshold, expiry_date, last_updated
+FROM ({FEED_ITEMS_SQL}) x
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.times import file_date
 from carelake.operators.dedup import keep_first
-from carelake.sources.feed import rejected_fetches, unwrap_feed, utc_date_of
+from carelake.sources.feed import LAND_PHARMACY_FEED_SQL, rejected_fetches, unwrap_feed, utc_date_of
 from carelake.session import work_dir
 from carelake.sources.raw import read_raw
 
@@ -150,3 +150,22 @@ def land_lab_drops(spark: SparkSession, root: str, out_root: str | None = None)
     if report is None:
         return spark.createDataFrame([], "layout string, source_file string, file_date date, row_count long")
     return report
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+LAND_RELATIONAL_EXTRACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, snapshot_date, count(*) AS row_count FROM {t} GROUP BY snapshot_date" for t in RELATIONAL_TABLES
+)
+
+LAND_LAB_DROPS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{layout}' AS layout, source_file, try_cast(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS file_date,
+       count(*) AS row_count FROM {table} GROUP BY source_file"""
+    for layout, table in LAB_LAYOUTS
+)
+
+REFERENCE_SQL = {
+    "land_relational_extract": LAND_RELATIONAL_EXTRACT_SQL,
+    "land_lab_drops": LAND_LAB_DROPS_SQL,
+    "land_pharmacy_feed": LAND_PHARMACY_FEED_SQL,
+}
