@@ -22,11 +22,12 @@ from carelake.oracle import WS, file_date_sql, hours_sql, iso_ts_sql, strip_sql
 from carelake.plans import admissions as A
 from carelake.plans import gold as G
 from carelake.plans import silver as S
-from carelake.sources.raw import read_raw
+from carelake.sources.raw import read_raw, spread
 
 NUMERIC_TEXT = r"^-?\d+(\.\d+)?$"
 OUTLIER_Z = 3.0
-QUANTILE_ACCURACY = 10_000
+# Rank error of the sketch is about 1/accuracy of the count: 0.1%, well inside the 1% allowed.
+QUANTILE_ACCURACY = 1_000
 DISTINCT_RSD = 0.01
 
 UPSERT_COLUMNS = ["test_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "lab_technician"]
@@ -51,7 +52,7 @@ def current_tests_from(layout_a: DataFrame) -> DataFrame:
 
 
 def lab_results_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return current_tests_from(read_raw(spark, root, "lab_results_a"))
+    return current_tests_from(spread(read_raw(spark, root, "lab_results_a")))
 
 
 def merge_lab_file(current: DataFrame, file_rows: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def merge_lab_file(current: DataFrame, file_rows: DataFrame) -> DataFrame:
 
 
 def parsed_current_tests(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_tests_from(read_raw(spark, root, "lab_results_a"))
+    cur = current_tests_from(spread(read_raw(spark, root, "lab_results_a")))
     return cur.withColumns(
         {"sample_ts": iso_timestamp(F.col("sample_time")), "completed_ts": iso_timestamp(F.col("completed_time"))}
     )
@@ -208,7 +209,7 @@ def distinct_patients_tested_approx(spark: SparkSession, root: str, as_of: str =
 
 def layout_b_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct layout-B lines with normalised type and unit and the numeric value (if any)."""
-    b = keep_first(read_raw(spark, root, "lab_results_b"), ["source_file", "lab_result_id"], [])
+    b = keep_first(spread(read_raw(spark, root, "lab_results_b")), ["source_file", "lab_result_id"], [])
     v = strip(F.col("result_value"))
     return b.select(
         "source_file",
@@ -404,8 +405,8 @@ def lab_audit_sample(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 def late_lab_arrivals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per drop file: rows, rows sampled more than a day before the file date, greatest lag."""
-    a = read_raw(spark, root, "lab_results_a").select(F.lit("A").alias("layout"), "source_file", F.col("sample_time").alias("_st"))
-    b = read_raw(spark, root, "lab_results_b").select(F.lit("B").alias("layout"), "source_file", F.col("collected_time").alias("_st"))
+    a = spread(read_raw(spark, root, "lab_results_a")).select(F.lit("A").alias("layout"), "source_file", F.col("sample_time").alias("_st"))
+    b = spread(read_raw(spark, root, "lab_results_b")).select(F.lit("B").alias("layout"), "source_file", F.col("collected_time").alias("_st"))
     rows = a.unionByName(b).select(
         "layout", "source_file", file_date(F.col("source_file")).alias("file_date"), F.to_date(iso_timestamp(F.col("_st"))).alias("_sd")
     )

@@ -22,6 +22,7 @@ from carelake.operators import profile as P
 from carelake.oracle import AS_OF as _T
 from carelake.oracle import file_date_sql, half_even_sql, iso_ts_sql, strip_sql
 from carelake.plans import gold as G
+from carelake.plans.gold import DIM_DATE_COLUMNS
 from carelake.plans import silver as S
 from carelake.sources.feed import utc_date_of
 from carelake.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw
@@ -564,3 +565,53 @@ REFERENCE_SQL = {
     "column_profile": COLUMN_PROFILE_SQL,
     "sample_values": SAMPLE_VALUES_SQL,
 }
+
+# Text and decimal columns of each gold table (what the warehouse limits apply to).
+GOLD_TEXT_COLUMNS = {
+    "dim_date": ["month_name", "day_of_week"],
+    "dim_patient": ["first_name", "last_name", "gender", "age_group"],
+    "dim_ward": ["ward_name", "ward_type", "capacity_category"],
+    "dim_drug": ["drug_name", "drug_category"],
+    "fact_admissions": ["triage_level", "stay_category"],
+    "fact_lab_turnaround": ["test_name", "result", "result_category", "turnaround_category", "test_type"],
+    "fact_pharmacy_stock": ["stock_level_category"],
+}
+GOLD_DECIMAL_COLUMNS = {
+    "fact_admissions": ["length_of_stay_hours", "length_of_stay_days"],
+    "fact_lab_turnaround": ["turnaround_hours"],
+    "fact_pharmacy_stock": ["stock_percentage", "days_of_supply"],
+}
+
+
+def _audit_sql(table: str) -> str:
+    src = f"({_GOLD_SQL[table]})"
+    parts = []
+    key = TABLE_KEYS.get(table)
+    if key:
+        parts.append(f"SELECT '{table}', '{key}', 'null_key', count(*) FILTER (WHERE {key} IS NULL) FROM {src} t")
+        parts.append(
+            f"SELECT '{table}', '{key}', 'duplicate_key', coalesce(sum(n) FILTER (WHERE n > 1), 0) "
+            f"FROM (SELECT {key}, count(*) AS n FROM {src} t WHERE {key} IS NOT NULL GROUP BY 1) d"
+        )
+    if table == "dim_date":
+        parts += [
+            f"SELECT '{table}', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM {src} t" for c in DIM_DATE_COLUMNS
+        ]
+    parts += [
+        f"SELECT '{table}', '{c}', 'too_long', count(*) FILTER (WHERE length({c}) > {TEXT_LIMITS.get(c, DEFAULT_TEXT_LIMIT)}) FROM {src} t"
+        for c in GOLD_TEXT_COLUMNS[table]
+    ]
+    parts += [
+        f"SELECT '{table}', '{c}', 'decimal_range', count(*) FILTER (WHERE abs({half_even_sql(c, 2)}) >= {DECIMAL_LIMIT}) FROM {src} t"
+        for c in GOLD_DECIMAL_COLUMNS.get(table, [])
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_AUDIT_SQL = (
+    "SELECT col0 AS table_name, col1 AS column_name, col2 AS rule, CAST(col3 AS BIGINT) AS violations FROM (\n"
+    + "\nUNION ALL\n".join(_audit_sql(t) for t in _GOLD_SQL)
+    + "\n) x(col0, col1, col2, col3)"
+)
+
+REFERENCE_SQL["constraint_audit"] = CONSTRAINT_AUDIT_SQL

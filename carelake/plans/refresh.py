@@ -21,6 +21,7 @@ from carelake.plans import silver as S
 from carelake.plans import warehouse as W
 from carelake.session import work_dir
 from carelake.sources import landing as L
+from carelake.sources.feed import FEED_ITEMS_SQL
 from carelake.sources.raw import read_raw
 
 SILVER_JOBS = {
@@ -109,3 +110,26 @@ def daily_refresh_into(spark: SparkSession, root: str, lake_root: str, as_of: st
 def daily_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, lake_root: str | None = None) -> DataFrame:
     """The daily refresh into ``lake_root`` (a new folder under the shared work folder by default)."""
     return daily_refresh_into(spark, root, lake_root or work_dir(spark, "lake"), as_of)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_COUNTS = [
+    ("bronze", "land_relational_extract", "(SELECT count(*) FROM patients) + (SELECT count(*) FROM admissions) + (SELECT count(*) FROM wards)"),
+    ("bronze", "land_pharmacy_feed", f"(SELECT count(*) FROM ({FEED_ITEMS_SQL}) x)"),
+    ("bronze", "land_lab_drops", "(SELECT count(*) FROM lab_results_a) + (SELECT count(*) FROM lab_results_b)"),
+    *[("silver", n, f"(SELECT count(*) FROM ({getattr(S, n.upper() + '_SQL')}) x)") for n in
+      ["silver_patients", "silver_admissions", "silver_wards", "silver_pharmacy", "silver_lab_results"]],
+    *[("gold", n, f"(SELECT count(*) FROM ({getattr(G, n.upper() + '_SQL')}) x)") for n in
+      ["gold_dim_date", "gold_dim_patient", "gold_dim_ward", "gold_dim_drug", "gold_fact_admissions",
+       "gold_fact_lab_turnaround", "gold_fact_pharmacy_stock"]],
+]
+
+DAILY_REFRESH_SQL = (
+    "\nUNION ALL\n".join(f"SELECT '{layer}' AS layer, '{name}' AS table_name, {expr} AS row_count" for layer, name, expr in _COUNTS)
+    + "\nUNION ALL\nSELECT 'warehouse', table_name, rows_loaded FROM ("
+    + W.WAREHOUSE_FULL_RELOAD_SQL
+    + ") w"
+)
+
+REFERENCE_SQL = {"daily_refresh": DAILY_REFRESH_SQL}

@@ -28,7 +28,7 @@ from carelake.operators.columns import normalise_columns
 from carelake.operators.dedup import keep_first
 from carelake.oracle import AS_OF as _T
 from carelake.oracle import half_even_sql, hours_sql, iso_ts_sql, strip_sql, title_sql
-from carelake.sources.raw import latest_snapshot, read_raw
+from carelake.sources.raw import latest_snapshot, read_raw, spread
 
 DOB_TEXT = r"^\d{4}-\d{2}-\d{2}(T00:00:00)?$"
 
@@ -268,7 +268,7 @@ def silver_pharmacy(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 
 
 def silver_lab_results(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    labs = union_lab_layouts(read_raw(spark, root, "lab_results_a"), read_raw(spark, root, "lab_results_b"))
+    labs = union_lab_layouts(spread(read_raw(spark, root, "lab_results_a")), spread(read_raw(spark, root, "lab_results_b")))
     return clean_lab_results(labs, as_of)
 
 

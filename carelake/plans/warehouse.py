@@ -255,3 +255,25 @@ def warehouse_full_reload(spark: SparkSession, root: str, as_of: str = DEFAULT_A
     database = f"carelake_wh_{uuid.uuid4().hex[:8]}"
     register_warehouse(spark, work_dir(spark, "warehouse"), database)
     return full_reload(spark, Q.gold_tables(spark, root, as_of), database, as_of)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+
+def _reload_row(name: str) -> str:
+    src = f"({Q._GOLD_SQL[name]})"
+    if name == "fact_lab_turnaround":
+        return (
+            f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE test_id IS NULL) AS rows_dropped, "
+            f"count(*) FILTER (WHERE test_id IS NOT NULL) AS rows_loaded, true AS success FROM {src} g"
+        )
+    return f"SELECT '{name}', count(*), 0, count(*), true FROM {src} g"
+
+
+WAREHOUSE_FULL_RELOAD_SQL = (
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(_reload_row(n) for n in CONTRACTS)
+    + "\n) r(table_name, rows_read, rows_dropped, rows_loaded, success)"
+)
+
+REFERENCE_SQL = {"warehouse_full_reload": WAREHOUSE_FULL_RELOAD_SQL}

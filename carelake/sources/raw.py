@@ -76,3 +76,16 @@ RAW_SCHEMAS = {
     "expiry_date string, last_updated string, snapshot_date date, source_file string, line_no int",
     "pharmacy_feed": "fetch_id long, endpoint string, fetched_at timestamp, http_status int, body string",
 }
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than there are cores.
+
+    A raw file with a single large row group is one read task; the row-wise cleaning
+    that follows is CPU-bound, so spreading it pays for the shuffle. Large inputs
+    already have more partitions than cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

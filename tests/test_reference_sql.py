@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from carelake.oracle import reference_sql
-from carelake.plans import admissions, gold, labs, patients, pharmacy, quality, reports, silver
+from carelake.plans import admissions, gold, labs, patients, pharmacy, quality, refresh, reports, silver, warehouse
 from carelake.sources import landing
 
 RAW = ["patients", "wards", "admissions", "pharmacy_stock", "pharmacy_feed", "lab_results_a", "lab_results_b"]
@@ -26,6 +26,8 @@ QUERIES = {
     **{n: getattr(patients, n) for n in dir(patients) if not n.startswith("_")},
     **{n: getattr(quality, n) for n in dir(quality) if not n.startswith("_")},
     **{n: getattr(landing, n) for n in ["land_relational_extract", "land_lab_drops", "land_pharmacy_feed"]},
+    "warehouse_full_reload": warehouse.warehouse_full_reload,
+    "daily_refresh": refresh.daily_refresh,
 }
 
 
