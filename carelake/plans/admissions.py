@@ -18,6 +18,7 @@ from carelake.operators.merge import merge_by_key
 from carelake.operators.scans import next_within, running_prior_max, running_sum, time_bucket
 from carelake.oracle import AS_OF as _T
 from carelake.plans import gold as G
+from carelake.session import materialize
 from carelake.sources.raw import latest_date, previous_date, read_raw
 
 READMISSION_HORIZON_HOURS = 30 * 24
@@ -86,6 +87,7 @@ def peak_concurrent_stays(spark: SparkSession, root: str, as_of: str = DEFAULT_A
 
 def readmissions_30d_from(st: DataFrame) -> DataFrame:
     """For each completed stay, the same patient's next admission within 30 days of discharge."""
+    st = materialize(st.select("admission_id", "patient_id", "admission_time", "discharge_time"))
     index = st.where(
         F.col("patient_id").isNotNull()
         & F.col("admission_time").isNotNull()
@@ -121,13 +123,14 @@ def care_episodes_from(st: DataFrame, as_of: str) -> DataFrame:
         F.coalesce(F.col("discharge_time"), as_of_ts(as_of)).alias("stay_end"),
         time_bucket(F.col("admission_time"), PATIENT_BUCKET_DAYS).alias("bucket"),
     )
+    base = materialize(base)
     order = ["admission_time", "admission_id"]
     prior = running_prior_max(base, "patient_id", "bucket", order, "stay_end", "prior_end")
     gap = F.timestamp_add("HOUR", F.lit(EPISODE_GAP_HOURS), F.col("prior_end"))
     flagged = prior.withColumn(
         "opens", F.when(F.col("prior_end").isNull() | (F.col("admission_time") > gap), 1).otherwise(0)
     )
-    numbered = running_sum(flagged, "patient_id", "bucket", order, "opens", "episode_no")
+    numbered = materialize(running_sum(flagged, "patient_id", "bucket", order, "opens", "episode_no"))
     episodes = numbered.groupBy("patient_id", "episode_no").agg(
         F.min("admission_time").alias("episode_start"), F.count(F.lit(1)).cast("int").alias("stays_in_episode")
     )

@@ -22,6 +22,7 @@ from carelake.oracle import WS, file_date_sql, hours_sql, iso_ts_sql, strip_sql
 from carelake.plans import admissions as A
 from carelake.plans import gold as G
 from carelake.plans import silver as S
+from carelake.session import materialize
 from carelake.sources.raw import read_raw, spread
 
 NUMERIC_TEXT = r"^-?\d+(\.\d+)?$"
@@ -41,13 +42,24 @@ def current_tests_from(layout_a: DataFrame) -> DataFrame:
 
     Files apply in order of the date in their name (undated first), then name,
     then line; re-applying a file changes nothing because the result depends
-    only on the set of lines.
+    only on the set of lines. One aggregate gives both the winning line (``max``
+    over a struct led by the apply order, combined map-side) and the number of
+    files (a set per test id, which holds only the few files that carry it).
     """
-    ordered = layout_a.select(*UPSERT_COLUMNS, file_date(F.col("source_file")).alias("_fd"), "source_file", "line_no")
-    last = latest_per_key(ordered, ["test_id"], ["_fd", "source_file", "line_no"])
-    versions = layout_a.groupBy("test_id").agg(F.count_distinct("source_file").cast("int").alias("versions"))
-    return last.join(versions, "test_id").select(
-        *UPSERT_COLUMNS, F.col("source_file").alias("version_file"), "versions"
+    order = F.struct(
+        file_date(F.col("source_file")).alias("_fd"),
+        F.col("source_file").alias("_sf"),
+        F.col("line_no").alias("_ln"),
+        *[F.col(c) for c in UPSERT_COLUMNS if c != "test_id"],
+    )
+    g = layout_a.groupBy("test_id").agg(
+        F.max(order).alias("_last"), F.size(F.collect_set("source_file")).cast("int").alias("versions")
+    )
+    return g.select(
+        "test_id",
+        *[F.col(f"_last.{c}").alias(c) for c in UPSERT_COLUMNS if c != "test_id"],
+        F.col("_last._sf").alias("version_file"),
+        "versions",
     )
 
 
@@ -274,7 +286,7 @@ def lab_results_during_stay(spark: SparkSession, root: str, as_of: str = DEFAULT
         F.col("patient_id").isNotNull() & F.col("sample_ts").isNotNull()
     ).select("test_id", "patient_id", F.col("sample_ts").alias("sample_time"))
     occ = A.occupancy(A.stays(spark, root, as_of), as_of).where(F.col("patient_id").isNotNull())
-    stay_days = occ.select(
+    stay_days = materialize(occ).select(
         "patient_id",
         "admission_id",
         "ward_id",
@@ -311,7 +323,7 @@ def lab_results_during_stay(spark: SparkSession, root: str, as_of: str = DEFAULT
         .orderBy("_t", "_k", F.col("_s.neg_id"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    swept = (
+    swept = materialize(
         t_ev.unionByName(s_ev)
         .withColumns({"_ls": F.last("_s", ignorenulls=True).over(w), "_me": F.max("_end").over(w)})
         .where(F.col("_k") == 1)

@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -47,3 +48,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut lineage for a frame that several branches of one plan consume.
+
+    The rows are written once to the shared checkpoint folder and read back,
+    so later branches neither rescan the sources nor repeat the shuffles that
+    produced them, and a lost executor does not force a recomputation from raw.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
