@@ -615,3 +615,17 @@ CONSTRAINT_AUDIT_SQL = (
 )
 
 REFERENCE_SQL["constraint_audit"] = CONSTRAINT_AUDIT_SQL
+
+
+def _preview_sql(t: str, n: int = 2) -> str:
+    fields = ", ".join(
+        f"{{'k': '{c}', 'v': {_text_sql(c, typ)}}}" for c, typ in _raw_columns(t)
+    )
+    kept = f"list_filter([{fields}], lambda x: x.v IS NOT NULL AND {strip_sql('x.v')} <> '')[1:5]"
+    return f"""SELECT '{t}' AS table_name, CAST(position AS INTEGER) AS position,
+       CAST(to_json(map_from_entries(list_transform({kept}, lambda x: (x.k, x.v)))) AS VARCHAR) AS preview
+FROM (SELECT *, row_number() OVER (ORDER BY source_file, line_no) AS position FROM {t}) r WHERE position <= {n}"""
+
+
+ROW_PREVIEW_SQL = "\nUNION ALL\n".join(_preview_sql(t) for t in PREVIEW_TABLES)
+REFERENCE_SQL["row_preview"] = ROW_PREVIEW_SQL
