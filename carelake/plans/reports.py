@@ -111,6 +111,14 @@ def bed_capacity_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     )
 
 
+def calendar_coverage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """First day, last day and number of days of the calendar dimension."""
+    cal = G.gold_dim_date(spark, root, as_of)
+    return cal.agg(
+        F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"), F.count(F.lit(1)).alias("days")
+    )
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` with their counts."""
     return (
@@ -198,7 +206,12 @@ UNION ALL
 SELECT 'drug_category', drug_category, count(*) FROM ({G.GOLD_DIM_DRUG_SQL}) d WHERE drug_category IS NOT NULL GROUP BY 2
 """
 
+CALENDAR_COVERAGE_SQL = f"""
+SELECT min(full_date) AS first_date, max(full_date) AS last_date, count(*) AS days FROM ({G.GOLD_DIM_DATE_SQL}) d
+"""
+
 REFERENCE_SQL = {
+    "calendar_coverage": CALENDAR_COVERAGE_SQL,
     "daily_admissions": DAILY_ADMISSIONS_SQL,
     "admissions_summary": ADMISSIONS_SUMMARY_SQL,
     "lab_summary": LAB_SUMMARY_SQL,

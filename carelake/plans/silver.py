@@ -76,8 +76,17 @@ def clean_patients(latest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def clean_patient_rows(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Row-wise patient cleaning: title-cased names, gender code, birth date, age."""
-    dob = birth_date(F.col("dob"))
+    """Row-wise patient cleaning: title-cased names, gender code, birth date, age.
+
+    Extracts name the birth date ``dob`` (text) or ``date_of_birth``; when the
+    latter is present it is used as it is (cast to a date).
+    """
+    if "date_of_birth" in df.columns:
+        dob = F.col("date_of_birth").try_cast("date") if dict(df.dtypes)["date_of_birth"] != "string" else birth_date(
+            F.col("date_of_birth")
+        )
+    else:
+        dob = birth_date(F.col("dob"))
     df = df.select(
         "patient_id",
         title_case(strip(F.col("first_name"))).alias("first_name"),

@@ -166,3 +166,28 @@ def test_daily_refresh_rerun_is_identical(spark, sf001, scratch):
     second = sorted(tuple(r) for r in refresh.daily_refresh(spark, sf001, lake_root=scratch).collect())
     assert first == second
     assert {r[0] for r in first} == {"bronze", "silver", "gold", "warehouse"}
+
+
+def test_patients_accept_a_date_of_birth_column(spark):
+    from carelake.plans import silver
+
+    rows = [(1, " ann ", "o'neil", "f", dt.date(1980, 5, 1), "0123", dt.date(2025, 12, 31), "p.csv", 1)]
+    schema = (
+        "patient_id long, first_name string, last_name string, gender string, date_of_birth date, "
+        "contact_number string, snapshot_date date, source_file string, line_no int"
+    )
+    r = silver.clean_patients(spark.createDataFrame(rows, schema)).first()
+    assert (r["first_name"], r["last_name"], r["gender"], r["date_of_birth"], r["age"]) == (
+        "Ann", "O'Neil", "F", dt.date(1980, 5, 1), 45
+    )
+
+
+def test_format_dispatched_round_trip(spark, scratch):
+    from carelake.sources.files import read_table, write_table
+
+    df = spark.createDataFrame([(1, "a,b", "line\nbreak"), (2, None, "x")], "id long, s string, t string")
+    for fmt in ("parquet", "csv", "json"):
+        path = os.path.join(scratch, f"t.{fmt}")
+        write_table(df, path, fmt)
+        back = read_table(spark, path, schema=df.schema)
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
