@@ -225,6 +225,24 @@ def union_lab_layouts(layout_a: DataFrame, layout_b: DataFrame) -> DataFrame:
     return a.unionByName(b, allowMissingColumns=True)
 
 
+def harmonise_lab_columns(mixed: DataFrame) -> DataFrame:
+    """One frame holding rows of both layouts: layout-B names folded into the layout-A ones."""
+    df = normalise_columns(mixed)
+    for b_name, a_name in LAB_B_RENAMES.items():
+        if b_name in df.columns and a_name in df.columns:
+            df = df.withColumn(a_name, F.coalesce(F.col(a_name), F.col(b_name))).drop(b_name)
+        elif b_name in df.columns:
+            df = df.withColumnRenamed(b_name, a_name)
+    return df
+
+
+def silver_lab_results_from_drops(spark: SparkSession, drops_root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver lab rows from a folder of raw CSV drops of either layout, matched by header name."""
+    from carelake.sources.csv_drops import read_csv_by_header
+
+    return clean_lab_results(harmonise_lab_columns(read_csv_by_header(spark, drops_root)), as_of)
+
+
 def clean_lab_results(labs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Turnaround in hours (-1 when either time is missing), pending flag, result category."""
     for c in SILVER_LAB_COLUMNS:
@@ -236,7 +254,7 @@ def clean_lab_results(labs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     df = labs.select(
         F.col("test_id").cast("long").alias("test_id"),
         F.col("lab_result_id").cast("long").alias("lab_result_id"),
-        "patient_id",
+        F.col("patient_id").cast("long").alias("patient_id"),
         F.col("admission_id").cast("long").alias("admission_id"),
         title_case(strip(F.col("test_name"))).alias("test_name"),
         result.alias("result"),

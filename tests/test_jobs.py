@@ -191,3 +191,55 @@ def test_format_dispatched_round_trip(spark, scratch):
         write_table(df, path, fmt)
         back = read_table(spark, path, schema=df.schema)
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_csv_drops_are_read_by_header_name(spark, scratch):
+    from carelake.sources.csv_drops import read_csv_by_header
+
+    root = os.path.join(scratch, "drops")
+    os.makedirs(os.path.join(root, "2025-11-02"))
+    files = {
+        "lab_results_2025-11-01.csv": "test_id,patient_id,result\n1,10,Normal\n2,11,\"a, b\"\n",
+        "2025-11-02/lab_results_2025-11-02.csv": "result,test_id,patient_id\nHigh,3,12\n",
+        "lab_results_b_2025-11-01.csv": "lab_result_id,patient_id,result_value\n1,13,7.5\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w") as f:
+            f.write(text)
+    df = read_csv_by_header(spark, root)
+    assert set(df.columns) == {"test_id", "patient_id", "result", "lab_result_id", "result_value", "source_file", "line_no"}
+    got = sorted(
+        (r["source_file"], r["test_id"], r["patient_id"], r["result"], r["lab_result_id"], r["result_value"]) for r in df.collect()
+    )
+    assert got == [
+        ("lab_results_2025-11-01.csv", "1", "10", "Normal", None, None),
+        ("lab_results_2025-11-01.csv", "2", "11", "a, b", None, None),
+        ("lab_results_2025-11-02.csv", "3", "12", "High", None, None),
+        ("lab_results_b_2025-11-01.csv", None, "13", None, "1", "7.5"),
+    ]
+
+
+def test_silver_labs_from_csv_drops_equal_the_same_rows_from_tables(spark, sf001, scratch):
+    from carelake.plans import silver
+
+    a = read_raw(spark, sf001, "lab_results_a").where(F.col("source_file") < "lab_results_2024-03")
+    b = read_raw(spark, sf001, "lab_results_b").where(F.col("source_file") < "lab_results_2024-03")
+    root = os.path.join(scratch, "csv")
+    written = {}
+    for name, df in (("a", a), ("b", b)):
+        # One CSV per landed file, header first, as the drops arrive.
+        written[name] = sorted(r[0] for r in df.select("source_file").distinct().collect())[:6]
+        for f in written[name]:
+            part = df.where(F.col("source_file") == f).drop("source_file")
+            if "line_no" in part.columns:
+                part = part.orderBy("line_no").drop("line_no")
+            pdf = part.toPandas()
+            os.makedirs(os.path.join(root, name), exist_ok=True)
+            pdf.to_csv(os.path.join(root, name, f), index=False)
+    got = silver.silver_lab_results_from_drops(spark, root)
+    want = silver.clean_lab_results(
+        silver.union_lab_layouts(a.where(F.col("source_file").isin(written["a"])), b.where(F.col("source_file").isin(written["b"])))
+    )
+    cols = ["test_id", "lab_result_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "source_file"]
+    assert got.count() == want.count() > 0
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
