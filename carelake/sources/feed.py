@@ -117,3 +117,51 @@ LAND_PHARMACY_FEED_SQL = f"""
 SELECT fetch_id, item_index, snapshot_date, drug_id, drug_name, category, current_stock, threshold, expiry_date, last_updated
 FROM ({FEED_ITEMS_SQL}) x
 """
+
+
+# --- fetching the API -----------------------------------------------------------------------
+
+FETCH_SCHEMA = "fetch_id long, endpoint string, fetched_at timestamp, http_status int, body string"
+FETCH_TIMEOUT_SECONDS = 30
+
+
+def _fetch_batches(batches, timeout: float):
+    """Fetch each endpoint of each Arrow batch; failures become a status, never an exception."""
+    import datetime as dt
+    import urllib.error
+    import urllib.request
+
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for url in pdf["endpoint"]:
+            fetched = dt.datetime.now(dt.timezone.utc)
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    status = getattr(resp, "status", None) or 200
+                    body = resp.read().decode("utf-8", errors="replace")
+            except urllib.error.HTTPError as err:
+                status, body = err.code, err.read().decode("utf-8", errors="replace")
+            except (urllib.error.URLError, OSError, ValueError) as err:
+                status, body = 0, str(err)
+            out.append((url, fetched, int(status), body))
+        yield pd.DataFrame(out, columns=["endpoint", "fetched_at", "http_status", "body"])
+
+
+def fetch_endpoints(endpoints: DataFrame, timeout: float = FETCH_TIMEOUT_SECONDS) -> DataFrame:
+    """Fetch every URL in the ``endpoint`` column on the executors, in Arrow batches.
+
+    Returns rows shaped like the recorded feed. A transport failure gets status 0
+    and the error text as body, so ``rejected_fetches`` sets it aside with the
+    other failures instead of failing the run. ``fetch_id`` hashes the endpoint
+    and fetch time. A fetch is not repeatable, so land the result (for example
+    with ``landing.land_pharmacy_feed_from``) before using it more than once.
+    """
+    fetched = endpoints.select("endpoint").mapInPandas(
+        lambda it: _fetch_batches(it, timeout),
+        "endpoint string, fetched_at timestamp, http_status int, body string",
+    )
+    return fetched.select(
+        F.xxhash64("endpoint", "fetched_at").alias("fetch_id"), "endpoint", "fetched_at", "http_status", "body"
+    )

@@ -243,3 +243,23 @@ def test_silver_labs_from_csv_drops_equal_the_same_rows_from_tables(spark, sf001
     cols = ["test_id", "lab_result_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "source_file"]
     assert got.count() == want.count() > 0
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_fetch_endpoints_then_unwrap(spark, scratch):
+    from carelake.sources import feed as feed_mod
+
+    # Made-up API responses stored as local files and fetched through file:// URLs.
+    ok = os.path.join(scratch, "page1.json")
+    with open(ok, "w") as f:
+        f.write('{"drugs": [{"drug_id": 1, "current_stock": 9, "threshold": 4}]}')
+    bad = os.path.join(scratch, "page2.json")
+    with open(bad, "w") as f:
+        f.write('{"drugs": [')
+    urls = [f"file://{ok}", f"file://{bad}", f"file://{os.path.join(scratch, 'missing.json')}"]
+    fetched = feed_mod.fetch_endpoints(spark.createDataFrame([(u,) for u in urls], "endpoint string")).cache()
+    status = {r["endpoint"]: r["http_status"] for r in fetched.collect()}
+    assert status == {urls[0]: 200, urls[1]: 200, urls[2]: 0}
+    items = feed_mod.unwrap_feed(fetched).collect()
+    assert [(r["drug_id"], r["current_stock"], r["threshold"]) for r in items] == [(1, 9, 4)]
+    reasons = sorted(r["reject_reason"] for r in feed_mod.rejected_fetches(fetched).collect())
+    assert reasons == ["malformed", "status"]
