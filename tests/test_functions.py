@@ -22,6 +22,7 @@ def one_col(spark, values, expr, typ="string"):
 
 
 def test_strip_and_title_case(spark):
+    # Names made up for the test.
     vals = ["o'neil-smith", "500MG", "ICU", " \tmary\n", "", None, "x-ray chest", "élodie dupont", "MCDONALD"]
     got = one_col(spark, vals, lambda c: title_case(strip(c)))
     assert got == ["O'Neil-Smith", "500Mg", "Icu", "Mary", "", None, "X-Ray Chest", "Élodie Dupont", "Mcdonald"]

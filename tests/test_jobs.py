@@ -171,6 +171,7 @@ def test_daily_refresh_rerun_is_identical(spark, sf001, scratch):
 def test_patients_accept_a_date_of_birth_column(spark):
     from carelake.plans import silver
 
+    # A patient made up for the test.
     rows = [(1, " ann ", "o'neil", "f", dt.date(1980, 5, 1), "0123", dt.date(2025, 12, 31), "p.csv", 1)]
     schema = (
         "patient_id long, first_name string, last_name string, gender string, date_of_birth date, "
