@@ -56,6 +56,19 @@ TEST_TYPE_RULES = [
     ("MICROBIOLOGY", ["culture", "microbiology"]),
 ]
 
+# Triage words and their colours, used by the case-insensitive lookup.
+TRIAGE_WORDS = {
+    "red": "RED",
+    "orange": "ORANGE",
+    "yellow": "YELLOW",
+    "green": "GREEN",
+    "blue": "BLUE",
+    "critical": "RED",
+    "urgent": "ORANGE",
+    "semi-urgent": "YELLOW",
+    "non-urgent": "GREEN",
+}
+
 # Genders kept as they are after upper-casing; everything else is OTHER.
 GENDERS = ["M", "F", "OTHER"]
 
@@ -94,9 +107,17 @@ def gender_code(c: Column) -> Column:
     return F.when(g.isin(*GENDERS), g).otherwise(F.lit("OTHER"))
 
 
-def triage_colour(c: Column) -> Column:
-    """Exactly ``1``..``5`` map to colours; words, padded digits, ``3.0`` and null are UNKNOWN."""
-    return lookup(F.upper(c), TRIAGE_COLOURS, "UNKNOWN")
+def triage_colour(c: Column, lenient: bool = False) -> Column:
+    """Exactly ``1``..``5`` map to colours; words, padded digits, ``3.0`` and null are UNKNOWN.
+
+    With ``lenient`` the text is stripped and lower-cased first, a whole number
+    such as ``3.0`` counts as its digit, and the colour and urgency words map too.
+    """
+    if not lenient:
+        return lookup(F.upper(c), TRIAGE_COLOURS, "UNKNOWN")
+    t = F.lower(strip(c))
+    digit = F.when(t.rlike(r"^[1-5](\.0+)?$"), F.substring(t, 1, 1))
+    return F.coalesce(lookup(digit, TRIAGE_COLOURS, None), lookup(t, TRIAGE_WORDS, None), F.lit("UNKNOWN"))
 
 
 def result_category(result_lower: Column) -> Column:
@@ -109,18 +130,59 @@ def drug_category(category: Column) -> Column:
     return lookup(F.lower(category), DRUG_GROUPS, "OTHER")
 
 
-def ward_type(ward_name: Column) -> Column:
-    """Ward type inferred from keywords in the lower-cased name; else GENERAL."""
+def keyword_match_words(c: Column, rules, default: str, whole_words: set[str]) -> Column:
+    """As ``keyword_match``, but the keywords in ``whole_words`` must stand as whole words."""
+    expr = None
+    for label, kws in rules:
+        cond = None
+        for w in kws:
+            hit = c.rlike(r"(^|[^a-z])" + w + r"([^a-z]|$)") if w in whole_words else c.contains(w)
+            cond = hit if cond is None else (cond | hit)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
+
+
+def ward_type(ward_name: Column, whole_word_er: bool = False) -> Column:
+    """Ward type inferred from keywords in the lower-cased name; else GENERAL.
+
+    By default every keyword matches anywhere, so ``General Ward`` is EMERGENCY;
+    with ``whole_word_er`` the keyword ``er`` must stand as a word.
+    """
+    if whole_word_er:
+        return keyword_match_words(F.lower(ward_name), WARD_TYPE_RULES, "GENERAL", {"er"})
     return keyword_match(F.lower(ward_name), WARD_TYPE_RULES, "GENERAL")
 
 
-def test_type(test_name: Column) -> Column:
-    """Test family from keywords in the lower-cased test name; else OTHER."""
+def test_type(test_name: Column, whole_word_ct: bool = False) -> Column:
+    """Test family from keywords in the lower-cased test name; else OTHER.
+
+    By default ``ct`` matches inside words (``Electrolytes``); with ``whole_word_ct``
+    it must stand as a word.
+    """
+    if whole_word_ct:
+        return keyword_match_words(F.lower(test_name), TEST_TYPE_RULES, "OTHER", {"ct"})
     return keyword_match(F.lower(test_name), TEST_TYPE_RULES, "OTHER")
 
 
-def age_group(age: Column) -> Column:
-    """Age bands, left-closed; ages 100 and over and null have no band."""
+def age_group(age: Column, match_labels: bool = False) -> Column:
+    """Age bands, left-closed; ages 100 and over and null have no band.
+
+    With ``match_labels`` the bands follow their labels (18 is ``0-18``, 19 starts
+    ``19-30``) and every age from 76 up is ``75+``.
+    """
+    if match_labels:
+        return band(
+            age,
+            [
+                ((age >= 0) & (age <= 18), "0-18"),
+                ((age >= 19) & (age <= 30), "19-30"),
+                ((age >= 31) & (age <= 45), "31-45"),
+                ((age >= 46) & (age <= 60), "46-60"),
+                ((age >= 61) & (age <= 75), "61-75"),
+                (age > 75, "75+"),
+            ],
+            None,
+        )
     return band(
         age,
         [

@@ -57,8 +57,15 @@ def calendar_bounds(as_of: str = DEFAULT_AS_OF) -> tuple[_dt.date, _dt.date]:
     return shift(-2), shift(1)
 
 
-def dim_date(spark: SparkSession, as_of: str = DEFAULT_AS_OF, start=None, end=None) -> DataFrame:
-    """One row per calendar day with keys, names and financial periods (year from April)."""
+def dim_date(
+    spark: SparkSession, as_of: str = DEFAULT_AS_OF, start=None, end=None, aligned_quarters: bool = False
+) -> DataFrame:
+    """One row per calendar day with keys, names and financial periods (year from April).
+
+    By default the financial quarter is ``((month - 1) div 3 + 2) mod 4 + 1`` (July
+    to September is quarter 1); with ``aligned_quarters`` quarter 1 is April to June,
+    matching the financial year. ``start`` and ``end`` replace the default bounds.
+    """
     lo, hi = calendar_bounds(as_of)
     start = _dt.date.fromisoformat(str(start)) if start else lo
     end = _dt.date.fromisoformat(str(end)) if end else hi
@@ -80,7 +87,11 @@ def dim_date(spark: SparkSession, as_of: str = DEFAULT_AS_OF, start=None, end=No
         F.weekday("full_date").isin(5, 6).alias("is_weekend"),
         F.lit(False).alias("is_holiday"),
         F.when(month >= 4, F.year("full_date")).otherwise(F.year("full_date") - 1).alias("financial_year"),
-        ((F.floor((month - 1) / 3).cast("int") + 2) % 4 + 1).alias("financial_quarter"),
+        (
+            (F.floor(F.pmod(month - 4, F.lit(12)) / 3).cast("int") + 1)
+            if aligned_quarters
+            else (F.floor((month - 1) / 3).cast("int") + 2) % 4 + 1
+        ).alias("financial_quarter"),
     )
 
 

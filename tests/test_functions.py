@@ -132,3 +132,23 @@ def test_bands_at_boundaries(spark):
     pct = [49.9, 50.0, 79.9, 80.0, 119.9, 120.0, None]
     assert one_col(spark, pct, C.stock_level_category, "double") == ["CRITICAL", "LOW", "LOW", "NORMAL", "NORMAL", "HIGH", "HIGH"]
     assert one_col(spark, [10, 11, 30, 31], C.capacity_category, "int") == ["SMALL", "MEDIUM", "MEDIUM", "LARGE"]
+
+
+def test_corrected_rule_options(spark):
+    lenient = one_col(spark, ["1", " 2 ", "3.0", "Red", "critical", "semi-urgent", "6", None], lambda c: C.triage_colour(c, lenient=True))
+    assert lenient == ["RED", "ORANGE", "YELLOW", "RED", "RED", "YELLOW", "UNKNOWN", "UNKNOWN"]
+    wards = one_col(spark, ["General Ward", "ER", "Emergency Dept", "Geriatric Ward"], lambda c: C.ward_type(c, whole_word_er=True))
+    assert wards == ["GENERAL", "EMERGENCY", "EMERGENCY", "GENERAL"]
+    tests = one_col(spark, ["Electrolytes", "Head CT", "CT Scan", "Liver Function"], lambda c: C.test_type(c, whole_word_ct=True))
+    assert tests == ["OTHER", "ADVANCED_IMAGING", "ADVANCED_IMAGING", "OTHER"]
+    ages = one_col(spark, [18, 19, 30, 31, 75, 76, 110, None], lambda c: C.age_group(c, match_labels=True), "int")
+    assert ages == ["0-18", "19-30", "19-30", "31-45", "61-75", "75+", "75+", None]
+
+
+def test_financial_quarters_both_ways(spark):
+    from carelake.plans.gold import dim_date
+
+    default = {r["month"]: r["financial_quarter"] for r in dim_date(spark, start="2024-01-01", end="2024-12-31").collect()}
+    aligned = {r["month"]: r["financial_quarter"] for r in dim_date(spark, start="2024-01-01", end="2024-12-31", aligned_quarters=True).collect()}
+    assert [default[m] for m in (1, 4, 7, 10)] == [3, 4, 1, 2]
+    assert [aligned[m] for m in (1, 4, 7, 10)] == [4, 1, 2, 3]
