@@ -131,3 +131,36 @@ def test_sequence_ids_are_dense_and_ordered(spark):
     got = sequence_ids(df, ["drug_id"], "stock_id", partitions=4).orderBy("stock_id").collect()
     assert [r["stock_id"] for r in got] == list(range(1, 101))
     assert [r["drug_id"] for r in got] == sorted(k % 13 for k in range(100))
+
+
+def test_interval_operators_ignore_empty_reversed_and_null_intervals(spark):
+    rows = [
+        (1, 1, dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 10)),  # empty
+        (2, 1, dt.datetime(2024, 1, 2, 10), dt.datetime(2024, 1, 1, 10)),  # reversed
+        (3, 1, None, dt.datetime(2024, 1, 3)),  # no start
+        (4, 1, dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 2)),  # ends exactly at midnight
+        (5, 1, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2, 1)),  # starts when 4 ends
+    ]
+    df = spark.createDataFrame(rows, "id long, g long, s timestamp_ntz, e timestamp_ntz")
+    peaks = {(r["day"], r["g"]): r["peak"] for r in daily_peak(df, "g", "s", "e").collect()}
+    assert peaks == {(dt.date(2024, 1, 1), 1): 1, (dt.date(2024, 1, 2), 1): 1}
+    nights = {(r["census_date"], r["g"]): r["present"] for r in midnight_counts(df, "g", "s", "e", F.lit(dt.datetime(2024, 2, 1))).collect()}
+    assert nights == {(dt.date(2024, 1, 2), 1): 1}
+
+
+def test_next_within_ties_nulls_and_horizon_edges(spark):
+    t = dt.datetime(2024, 3, 1, 12)
+    left = spark.createDataFrame([(1, 7, t), (2, None, t), (3, 8, t)], "lid long, k long, t timestamp_ntz")
+    right = spark.createDataFrame(
+        [
+            (7, t, 100),  # same instant: not after
+            (7, t + dt.timedelta(hours=5), 12),
+            (7, t + dt.timedelta(hours=5), 11),  # tie on time: smallest id wins
+            (None, t + dt.timedelta(hours=1), 50),
+            (8, t + dt.timedelta(hours=720), 60),  # exactly at the horizon: included
+            (8, t + dt.timedelta(hours=720, microseconds=1), 61),
+        ],
+        "k long, rt timestamp_ntz, rid long",
+    )
+    got = {r["lid"]: (r["nx"]["id"] if r["nx"] else None) for r in next_within(left, right, "k", "t", "rt", "rid", 720, "nx").collect()}
+    assert got == {1: 11, 2: None, 3: 60}
