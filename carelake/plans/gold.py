@@ -228,7 +228,7 @@ def gold_dim_date(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def gold_dim_patient(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return dim_patient_from(S.silver_patients(spark, root, as_of), as_of)
+    return dim_patient_from(S.silver_patients(spark, root, as_of, report=False), as_of)
 
 
 def gold_dim_ward(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

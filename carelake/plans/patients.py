@@ -92,7 +92,7 @@ def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_
     aggregate gives every cluster, with no iterative graph search. Ids with an
     incomplete key stay alone.
     """
-    p = S.silver_patients(spark, root, as_of).where(F.col("patient_id").isNotNull())
+    p = S.silver_patients(spark, root, as_of, report=False).where(F.col("patient_id").isNotNull())
 
     def norm(c: str) -> F.Column:
         return F.lower(F.regexp_replace(F.col(c), r"(?U)\s+", ""))

@@ -8,6 +8,8 @@ which are deduplicated by id with a map-side-combined aggregate.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from carelake.oracle import AS_OF as _T
 from carelake.oracle import half_even_sql, hours_sql, iso_ts_sql, strip_sql, title_sql
 from carelake.sources.raw import latest_snapshot, read_raw, spread
 
+LOG = logging.getLogger(__name__)
+
 DOB_TEXT = r"^\d{4}-\d{2}-\d{2}(T00:00:00)?$"
 
 LAB_B_RENAMES = {"test_type": "test_name", "collected_time": "sample_time", "result_value": "result"}
@@ -278,8 +282,15 @@ def clean_lab_results(labs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 # --- jobs over a root folder of raw tables -------------------------------------------------
 
 
-def silver_patients(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return clean_patients(latest_snapshot(read_raw(spark, root, "patients"), as_of), as_of)
+def silver_patients(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, report: bool = True) -> DataFrame:
+    """Silver patients from the latest extract; logs duplicates removed and null ids (a warning, never a rejection)."""
+    latest = latest_snapshot(read_raw(spark, root, "patients"), as_of)
+    if report:
+        r = patient_load_report(latest).first()
+        LOG.info("patients: %d rows read, %d removed as duplicates", r["rows_read"], r["duplicates_removed"])
+        if r["null_patient_ids"]:
+            LOG.warning("patients: %d rows have a null patient_id (kept as one key)", r["null_patient_ids"])
+    return clean_patients(latest, as_of)
 
 
 def silver_admissions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

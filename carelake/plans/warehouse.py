@@ -8,6 +8,8 @@ table). Every load is verified by counting the target afterwards.
 
 from __future__ import annotations
 
+import logging
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,8 @@ from carelake.plans import quality as Q
 from carelake.plans.reports import DAILY_ADMISSIONS_VIEW
 from carelake.session import work_dir
 
+LOG = logging.getLogger(__name__)
+
 D = DecimalType(10, 2)
 
 
@@ -223,7 +227,11 @@ def prepare_load(name: str, gold: DataFrame, as_of: str) -> tuple[DataFrame, Dat
     if name == "fact_pharmacy_stock" and "stock_id" not in gold.columns:
         gold = sequence_ids(gold, ["drug_id"], "stock_id")
     defaults = {"created_at": as_of_ts(as_of), "is_active": F.lit(True), "is_holiday": F.lit(False)}
-    shaped, _extra, _missing = conform(gold, CONTRACTS[name], defaults)
+    shaped, extra, missing = conform(gold, CONTRACTS[name], defaults)
+    if extra:
+        LOG.info("warehouse %s: columns not in the target dropped: %s", name, ", ".join(extra))
+    if missing:
+        LOG.info("warehouse %s: target columns filled by defaults: %s", name, ", ".join(missing))
     return shaped, dropped
 
 
@@ -237,6 +245,8 @@ def full_reload(spark: SparkSession, gold: dict[str, DataFrame], database: str,
             continue
         shaped, dropped = prepare_load(name, df, as_of)
         n_dropped = dropped.count() if dropped is not None else 0
+        if n_dropped:
+            LOG.warning("warehouse %s: %d rows with a null key dropped", name, n_dropped)
         shaped.write.insertInto(f"{database}.{name}", overwrite=True)
         loaded = rows_read - n_dropped
         after = spark.table(f"{database}.{name}").count()

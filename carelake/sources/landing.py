@@ -9,6 +9,8 @@ while the others land.
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,6 +23,8 @@ from carelake.sources.feed import LAND_PHARMACY_FEED_SQL, rejected_fetches, unwr
 from carelake.session import work_dir
 from carelake.sources.raw import read_raw
 
+LOG = logging.getLogger(__name__)
+
 RELATIONAL_TABLES = ("patients", "admissions", "wards")
 LAB_LAYOUTS = (("A", "lab_results_a"), ("B", "lab_results_b"))
 
@@ -54,10 +58,12 @@ def land_relational_extract_from(
     wanted = [F.lit(d).cast("date") for d in dates] if dates else None
     for name, df in tables.items():
         if df is None:
+            LOG.warning("landing: table %s could not be read; skipped, the others still land", name)
             continue
         if wanted is not None:
             df = df.where(F.col("snapshot_date").isin(*wanted))
         if df.isEmpty():
+            LOG.info("landing: table %s has no rows to land; earlier data left in place", name)
             continue
         write_dated(df, _join(out_root, "bronze", name, "parquet"), "snapshot_date")
         write_dated(df, _join(out_root, "bronze", name, "csv"), "snapshot_date", fmt="csv")
@@ -121,7 +127,10 @@ def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str) ->
     """Land each layout's files under the date in their name, plus an untouched CSV copy per file."""
     reports = []
     for layout, df in layouts.items():
-        if df is None or df.isEmpty():
+        if df is None:
+            LOG.warning("landing: lab layout %s could not be read; skipped, the others still land", layout)
+            continue
+        if df.isEmpty():
             continue
         dated = df.withColumn("file_date", file_date(F.col("source_file")))
         write_dated(dated, _join(out_root, "bronze", "lab_results", f"layout={layout}", "parquet"), "file_date")
