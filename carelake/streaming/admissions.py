@@ -1,62 +1,104 @@
 """Streaming bed census from admission extract rows applied as upserts.
 
-Extract files arrive in snapshot order. A streaming aggregation keeps, per
-admission id in the state store, the row of the greatest snapshot seen (identical
-repeats change nothing), and emits changed admissions each micro-batch. Those
-changes are upserted into a current-admissions table and the ward census is
-recomputed from it.
+Extract files arrive in snapshot order. Per admission id, the state store keeps
+the ward, active flag and admitted-today flag of its newest row (identical
+repeats and older extracts change nothing). Whenever an admission's newest row
+changes, the job emits ward deltas: minus the old contribution, plus the new
+one. Each micro-batch appends its per-ward delta sums under its batch id, so
+the census is the sum of deltas per ward and the work per batch grows with the
+batch, not with the history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carelake import DEFAULT_AS_OF
 from carelake.functions.times import as_of_date, iso_timestamp
 from carelake.sources.raw import RAW_SCHEMAS
-from carelake.streaming.state import current_state, run_until_caught_up, write_batch
+from carelake.streaming.state import run_until_caught_up, write_batch
+
+DELTA_SCHEMA = "ward_id long, d_active long, d_today long"
+ADMISSION_STATE_SCHEMA = "snapshot_date date, ward_id long, active boolean, today boolean"
+
+
+def _contribution(ward, active, today) -> tuple | None:
+    if ward is None or pd.isna(ward) or not active:
+        return None
+    return int(ward), 1, 1 if today else 0
 
-STATE_SCHEMA = "admission_id long, snapshot_date date, ward_id long, admission_ts timestamp_ntz, discharge_ts timestamp_ntz"
 
+def _census_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Ward deltas for one admission whose newest row may have changed."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    new = pd.concat(frames).sort_values("snapshot_date").iloc[-1]
+    old = state.get if state.exists else None
+    if old is not None and new["snapshot_date"] < old[0]:
+        return
+    before = _contribution(old[1], old[2], old[3]) if old is not None else None
+    after = _contribution(new["ward_id"], bool(new["active"]), bool(new["today"]))
+    ward = None if pd.isna(new["ward_id"]) else int(new["ward_id"])
+    state.update((new["snapshot_date"], ward, bool(new["active"]), bool(new["today"])))
+    if before == after:
+        return
+    out = []
+    if before is not None:
+        out.append((before[0], -before[1], -before[2]))
+    if after is not None:
+        out.append(after)
+    yield pd.DataFrame(out, columns=["ward_id", "d_active", "d_today"])
 
-def census_from(current: DataFrame, as_of: str) -> DataFrame:
-    """Active stays per ward and those admitted on the run date."""
-    active = current.where(F.col("ward_id").isNotNull() & F.col("discharge_ts").isNull())
-    return active.groupBy("ward_id").agg(
-        F.count(F.lit(1)).alias("active_stays"),
-        F.count_if(F.to_date("admission_ts") == as_of_date(as_of)).alias("admitted_today"),
+
+def census_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Active stays and stays admitted on the run date per ward, from the delta log."""
+    g = deltas.groupBy("ward_id").agg(
+        F.sum("d_active").cast("long").alias("active_stays"), F.sum("d_today").cast("long").alias("admitted_today")
     )
+    return g.where(F.col("active_stays") > 0)
 
 
 def admissions_census_stream(
     spark: SparkSession, drops: str, state_path: str, census_path: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Run the census stream over the arrived extract files; returns the final census."""
+    """Run the census stream over the arrived extract files; returns the census after catching up.
+
+    ``census_path`` receives one set of per-ward delta sums per micro-batch;
+    ``state_path`` is kept for compatibility and receives nothing.
+    """
     rows = spark.readStream.schema(RAW_SCHEMAS["admissions"]).option("maxFilesPerTrigger", files_per_batch).parquet(drops)
-    latest = rows.groupBy("admission_id").agg(
-        F.max(F.struct("snapshot_date", "ward_id", "admission_time", "discharge_time")).alias("_r")
-    )
-    changes = latest.select(
+    flags = rows.select(
         "admission_id",
-        F.col("_r.snapshot_date").alias("snapshot_date"),
-        F.col("_r.ward_id").alias("ward_id"),
-        iso_timestamp(F.col("_r.admission_time")).alias("admission_ts"),
-        iso_timestamp(F.col("_r.discharge_time")).alias("discharge_ts"),
+        "snapshot_date",
+        "ward_id",
+        iso_timestamp(F.col("discharge_time")).isNull().alias("active"),
+        F.coalesce(F.to_date(iso_timestamp(F.col("admission_time"))) == as_of_date(as_of), F.lit(False)).alias("today"),
+    )
+    deltas = flags.groupBy("admission_id").applyInPandasWithState(
+        _census_deltas, DELTA_SCHEMA, ADMISSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, state_path)
-        current = current_state(spark, state_path, ["admission_id"], STATE_SCHEMA)
-        census_from(current, as_of).write.mode("overwrite").parquet(census_path)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("ward_id").agg(F.sum("d_active").alias("d_active"), F.sum("d_today").alias("d_today"))
+        write_batch(sums, batch_id, census_path)
 
     q = (
-        changes.writeStream.outputMode("update")
+        deltas.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(q)
-    return census_from(current_state(spark, state_path, ["admission_id"], STATE_SCHEMA), as_of)
+    try:
+        log = spark.read.parquet(census_path)
+    except Exception:  # no admission produced a delta yet
+        log = spark.createDataFrame([], DELTA_SCHEMA)
+    return census_from_deltas(log.select("ward_id", "d_active", "d_today"))
