@@ -65,13 +65,13 @@ def census_from_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def admissions_census_stream(
-    spark: SparkSession, drops: str, state_path: str, census_path: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
+    spark: SparkSession, drops: str, census_path: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Run the census stream over the arrived extract files; returns the census after catching up.
 
-    ``census_path`` receives one set of per-ward delta sums per micro-batch;
-    ``state_path`` is kept for compatibility and receives nothing.
+    ``census_path`` receives one set of per-ward delta sums per micro-batch; the
+    per-admission state lives in the checkpoint's state store.
     """
     rows = spark.readStream.schema(RAW_SCHEMAS["admissions"]).option("maxFilesPerTrigger", files_per_batch).parquet(drops)
     flags = rows.select(
