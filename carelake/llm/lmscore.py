@@ -49,8 +49,9 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Fingerprints of all lower-cased words and one end per row, their last two bytes, and offsets."""
     inside, values = byte_table(SPACE_CHARS, True)
     starts, ends, rows = find_words(data, offsets, inside)
-    low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64)
-    last = low[ends - 1] + 256 * np.where(ends - starts > 1, low[ends - 2], 0)
+    last, before = data[ends - 1].astype(np.int64), np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int64)
+    lower = lambda c: np.where((c >= 65) & (c <= 90), c + 32, c)
+    last = lower(last) + 256 * lower(before)
     prints = np.insert(spans_hash(values[data], starts, ends), rows[1:], END)
     return prints, np.insert(last, rows[1:], 0), rows + np.arange(len(rows))
 
@@ -81,6 +82,12 @@ def learn_classes(texts: list[str]) -> tuple[WordClasses, list[np.ndarray]]:
 def _word_rows(classes: WordClasses) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Distinct words of each block with their class and how often training documents have them."""
 
+    def count(blocks: np.ndarray, prints: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((prints, blocks))
+        blocks, prints = blocks[order], prints[order]
+        new = np.flatnonzero(np.append(True, (blocks[1:] != blocks[:-1]) | (prints[1:] != prints[:-1])))
+        return blocks[new], prints[new], kinds[order][new], np.add.reduceat(counts[order], new)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = batch.column("block").to_numpy()
@@ -89,15 +96,11 @@ def _word_rows(classes: WordClasses) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for first, last, data, offsets in text_slices(batch.column("text")):
                 prints, endings, rows = tokens(data, offsets)
                 row = np.repeat(np.arange(first, last), np.diff(rows))
-                parts.append((block[row], prints, classes.of(prints, endings), learn[row].astype(np.int64)))
+                parts.append(count(block[row], prints, classes.of(prints, endings), learn[row].astype(np.int64)))
             if not parts:
                 continue
-            blocks, prints, kinds, counts = (np.concatenate(p) for p in zip(*parts))
-            order = np.lexsort((prints, blocks))
-            blocks, prints = blocks[order], prints[order]
-            new = np.flatnonzero(np.append(True, (blocks[1:] != blocks[:-1]) | (prints[1:] != prints[:-1])))
-            columns = [blocks[new], signed(prints[new]), kinds[order][new], np.add.reduceat(counts[order], new)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "word", "class", "n"])
+            blocks, prints, kinds, counts = count(*(np.concatenate(p) for p in zip(*parts)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (blocks, signed(prints), kinds, counts)], ["block", "word", "class", "n"])
 
     return run
 
@@ -108,20 +111,22 @@ def _scorer(classes: WordClasses, net: dict[str, np.ndarray], total: int, distin
         order = np.argsort(known)
         known, counts = known[order], words.column("total").to_numpy()[order]
         docs = docs.combine_chunks()
-        sizes, found, base, model = [], [], [], []
-        for _, _, data, offsets in text_slices(docs.column("text"), 8_000_000):
+        sizes, found, base, model, every = [], [], [], [], []
+        for _, _, data, offsets in text_slices(docs.column("text")):
             prints, endings, rows = tokens(data, offsets)
             count = counts[np.searchsorted(known, prints)]
             kinds = classes.of(prints, endings)
+            every.append(kinds.astype(np.uint8))
             sums = lambda x: np.add.reduceat(x, rows[:-1])
             sizes.append(np.diff(rows))
             found.append(sums((count > 0).astype(np.int64)))
             own = np.log10(count + 1.0)
             base.append(sums(own - np.log10(total + distinct + 1.0)))
-            model.append(sums(own - np.log10(class_room[kinds])) + score(net, kinds, rows))
+            model.append(sums(own - np.log10(class_room[kinds])))
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         sizes = np.concatenate(sizes)
-        columns = [pa.array(np.concatenate(found)), pa.array(np.full(len(sizes), total)), pa.array(np.concatenate(base)), pa.array(np.concatenate(model))]
+        likely = np.concatenate(model) + score(net, np.concatenate(every), np.append(0, np.cumsum(sizes)))
+        columns = [pa.array(np.concatenate(found)), pa.array(np.full(len(sizes), total)), pa.array(np.concatenate(base)), pa.array(likely)]
         return pa.Table.from_arrays([docs.column("doc_id"), docs.column("held_out"), pa.array(sizes), *columns], names)
 
     return run
