@@ -28,7 +28,14 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def text_to_number(c: Column) -> Column:
-    """Stripped text read as a double; non-numeric text, NaN and infinities give null."""
-    v = strip(c).try_cast("double")
+    """Stripped decimal text read as a double; anything else, and infinities, give null.
+
+    The pattern keeps out what a cast would accept too, such as ``12d`` or ``0x1p3``.
+    """
+    text = strip(c)
+    v = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)

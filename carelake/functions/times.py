@@ -14,9 +14,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?(Z|[+-]\d{2}:\d{2})?$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_DAY = 86_400_000_000.0
 _EPOCH = "1970-01-01 00:00:00"

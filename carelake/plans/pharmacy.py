@@ -8,6 +8,8 @@ however large the inventory grows.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from carelake.sources.feed import FEED_ITEMS_SQL, unwrap_feed
 from carelake.sources.raw import read_raw
 
 FORECAST_ORIGIN = "2025-12-02"
-# Dates past this many days from the origin are not representable as a forecast.
-MAX_FORECAST_DAYS = 1_000_000
+# A date column ends with the year 9999.
+MAX_FORECAST_DAYS = (datetime.date.max - datetime.date.fromisoformat(FORECAST_ORIGIN)).days
 
 
 def snapshot_rows_from(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ failing step raises and fails the run.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,11 @@ def read_silver(spark: SparkSession, path: str, as_of: str, by_file_date: bool =
     return df.where(F.col("run_date") == as_of_date(as_of)).drop("run_date")
 
 
+def warehouse_name(lake_root: str) -> str:
+    """A database of its own for each lake."""
+    return "carelake_wh_" + hashlib.sha256(lake_root.rstrip("/").encode()).hexdigest()[:24]
+
+
 def daily_refresh_into(spark: SparkSession, root: str, lake_root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run every stage into ``lake_root`` and report the rows each written table holds."""
     counts: list[tuple[str, str, int]] = []
@@ -68,8 +73,7 @@ def daily_refresh_into(spark: SparkSession, root: str, lake_root: str, as_of: st
     # Landing.
     rel = L.land_relational_extract(spark, root, lake_root)
     counts.append(("bronze", "land_relational_extract", int(rel.agg(F.sum("row_count")).first()[0] or 0)))
-    L.land_pharmacy_feed_from(read_raw(spark, root, "pharmacy_feed"), lake_root)
-    items = spark.read.parquet(_path(lake_root, "bronze", "pharmacy_feed", "items"))
+    items = L.landed_items(L.land_pharmacy_feed_from(read_raw(spark, root, "pharmacy_feed"), lake_root), lake_root)
     counts.append(("bronze", "land_pharmacy_feed", items.count()))
     labs = L.land_lab_drops(spark, root, lake_root)
     counts.append(("bronze", "land_lab_drops", int(labs.agg(F.sum("row_count")).first()[0] or 0)))
@@ -99,7 +103,7 @@ def daily_refresh_into(spark: SparkSession, root: str, lake_root: str, as_of: st
     counts += [("gold", n, df.count()) for n, df in gold.items()]
 
     # Warehouse.
-    database = "carelake_wh_" + re.sub(r"[^0-9a-zA-Z]", "_", lake_root)[-40:].strip("_")
+    database = warehouse_name(lake_root)
     W.register_warehouse(spark, _path(lake_root, "warehouse"), database)
     report = W.full_reload(spark, {n.replace("gold_", "", 1): df for n, df in gold.items()}, database, as_of)
     counts += [("warehouse", r["table_name"], spark.table(f"{database}.{r['table_name']}").count()) for r in report.collect()]

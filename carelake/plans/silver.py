@@ -34,7 +34,7 @@ from carelake.sources.raw import latest_snapshot, read_raw, spread
 
 LOG = logging.getLogger(__name__)
 
-DOB_TEXT = r"^\d{4}-\d{2}-\d{2}(T00:00:00)?$"
+DOB_TEXT = r"^\d{4}-\d{2}-\d{2}(T00:00:00)?\z"
 
 LAB_B_RENAMES = {"test_type": "test_name", "collected_time": "sample_time", "result_value": "result"}
 

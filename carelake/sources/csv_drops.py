@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Widest header accepted; wider files would lose their trailing columns.
-MAX_COLUMNS = 64
 
+def widest_line(spark: SparkSession, root: str, glob: str) -> int:
+    """The most fields any line may have, counted by its commas."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    return (lines.agg(F.max(F.length("value") - F.length(F.translate("value", ",", "")))).first()[0] or 0) + 1
 
-def read_csv_by_header(spark: SparkSession, root: str, glob: str = "*.csv", max_columns: int = MAX_COLUMNS) -> DataFrame:
+
+def read_csv_by_header(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every CSV file under ``root`` (recursively), columns by header name, plus ``source_file``.
 
     Values stay text, as landed; a column missing from a file's header is null for
     that file's rows. ``source_file`` is the file's base name and ``line_no`` the
     1-based data line within it (header excluded), unless the files carry one.
     """
+    max_columns = widest_line(spark, root, glob)
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
     raw = (
         spark.read.schema(schema)

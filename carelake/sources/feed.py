@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.dedup import keep_first
 
-INTEGER_TEXT = r"^-?\d+$"
+INTEGER_TEXT = r"^-?\d+\z"
 
 ITEM_FIELDS = ["drug_id", "drug_name", "category", "current_stock", "threshold", "expiry_date", "last_updated"]
 INTEGER_FIELDS = {"drug_id", "current_stock", "threshold"}

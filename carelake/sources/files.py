@@ -31,11 +31,15 @@ def read_table(spark: SparkSession, path: str, fmt: str | None = None, schema=No
     return reader.parquet(path)
 
 
+# Values keep their padding, so a copy reads back as it was.
+EXACT_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` in the given format."""
     kind = detect_format(path, fmt)
     writer = df.write.mode("overwrite")
     if kind == "csv":
-        writer.option("header", "true").option("escape", '"').csv(path)
+        writer.options(**EXACT_CSV).csv(path)
     else:
         writer.format(kind).save(path)

@@ -13,18 +13,23 @@ import logging
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.times import file_date
 from carelake.operators.dedup import keep_first
 from carelake.sources.feed import LAND_PHARMACY_FEED_SQL, rejected_fetches, unwrap_feed, utc_date_of
+from carelake.sources.files import EXACT_CSV
 from carelake.session import work_dir
 from carelake.sources.raw import read_raw
 
 LOG = logging.getLogger(__name__)
 
+# Spark reports some damaged files by an exception that has no Python class of its own.
+UNREADABLE = (PySparkException, Py4JJavaError)
+
 RELATIONAL_TABLES = ("patients", "admissions", "wards")
 LAB_LAYOUTS = (("A", "lab_results_a"), ("B", "lab_results_b"))
 
@@ -41,7 +46,7 @@ def write_dated(df: DataFrame, path: str, date_col: str, fmt: str = "parquet", e
         .partitionBy(date_col, *extra_partitions)
     )
     if fmt == "csv":
-        writer.option("header", "true").option("escape", '"').csv(path)
+        writer.options(**EXACT_CSV).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -62,11 +67,15 @@ def land_relational_extract_from(
             continue
         if wanted is not None:
             df = df.where(F.col("snapshot_date").isin(*wanted))
-        if df.isEmpty():
+        if _is_empty(df, name):
             LOG.info("landing: table %s has no rows to land; earlier data left in place", name)
             continue
-        write_dated(df, _join(out_root, "bronze", name, "parquet"), "snapshot_date")
-        write_dated(df, _join(out_root, "bronze", name, "csv"), "snapshot_date", fmt="csv")
+        try:
+            write_dated(df, _join(out_root, "bronze", name, "parquet"), "snapshot_date")
+            write_dated(df, _join(out_root, "bronze", name, "csv"), "snapshot_date", fmt="csv")
+        except UNREADABLE as error:
+            LOG.error("landing: table %s failed and was skipped: %s", name, str(error)[:500])
+            continue
         reports.append(
             df.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "snapshot_date", "row_count"
@@ -80,12 +89,22 @@ def land_relational_extract_from(
     return out
 
 
+def _is_empty(df: DataFrame, name: str) -> bool:
+    """Whether nothing can be landed: no rows, or none that can be read."""
+    try:
+        return df.isEmpty()
+    except UNREADABLE as error:
+        LOG.error("landing: %s can't be read and was skipped: %s", name, str(error)[:500])
+        return True
+
+
 def _read_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         df = read_raw(spark, root, name)
         _ = df.schema
         return df
-    except AnalysisException:
+    except UNREADABLE as error:
+        LOG.error("landing: %s can't be opened: %s", name, str(error)[:500])
         return None
 
 
@@ -113,11 +132,17 @@ def land_pharmacy_feed_from(feed: DataFrame, out_root: str) -> DataFrame:
     return items.drop("fetched_at")
 
 
+def landed_items(items: DataFrame, out_root: str) -> DataFrame:
+    """The item rows as landed; without any, nothing was written and the table is empty."""
+    if items.isEmpty():
+        return items.where("false")
+    return items.sparkSession.read.parquet(_join(out_root, "bronze", "pharmacy_feed", "items"))
+
+
 def land_pharmacy_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Unwrap, archive and land the pharmacy feed; returns the landed item rows."""
     out_root = out_root or work_dir(spark, "lake")
-    land_pharmacy_feed_from(read_raw(spark, root, "pharmacy_feed"), out_root)
-    return spark.read.parquet(_join(out_root, "bronze", "pharmacy_feed", "items")).select(
+    return landed_items(land_pharmacy_feed_from(read_raw(spark, root, "pharmacy_feed"), out_root), out_root).select(
         "fetch_id", "item_index", "snapshot_date", "drug_id", "drug_name", "category", "current_stock", "threshold",
         "expiry_date", "last_updated",
     )
@@ -130,7 +155,7 @@ def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str) ->
         if df is None:
             LOG.warning("landing: lab layout %s could not be read; skipped, the others still land", layout)
             continue
-        if df.isEmpty():
+        if _is_empty(df, layout):
             continue
         dated = df.withColumn("file_date", file_date(F.col("source_file")))
         write_dated(dated, _join(out_root, "bronze", "lab_results", f"layout={layout}", "parquet"), "file_date")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from carelake import DEFAULT_AS_OF
 from carelake.functions.times import as_of_date, iso_timestamp
 from carelake.sources.raw import RAW_SCHEMAS
-from carelake.streaming.state import run_until_caught_up, write_batch
+from carelake.streaming.state import NOTHING_WRITTEN, run_until_caught_up, write_batch
 
 DELTA_SCHEMA = "ward_id long, d_active long, d_today long"
 ADMISSION_STATE_SCHEMA = "snapshot_date date, ward_id long, active boolean, today boolean"
@@ -99,6 +100,8 @@ def admissions_census_stream(
     run_until_caught_up(q)
     try:
         log = spark.read.parquet(census_path)
-    except Exception:  # no admission produced a delta yet
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         log = spark.createDataFrame([], DELTA_SCHEMA)
     return census_from_deltas(log.select("ward_id", "d_active", "d_today"))

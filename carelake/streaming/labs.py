@@ -20,7 +20,6 @@ from carelake.plans import silver as S
 from carelake.sources.raw import RAW_SCHEMAS
 from carelake.streaming.state import current_state, run_until_caught_up, write_batch
 
-LATENESS_DAYS = 31
 FILES_PER_BATCH = 200
 
 DAILY_SCHEMA = (
@@ -56,7 +55,10 @@ def lab_drops_stream(
 def lab_turnaround_stream_daily(
     spark: SparkSession, drops_a: str, drops_b: str, result_path: str, checkpoint: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Per sample day and test family, updated as files arrive; tolerates files 31 days late."""
+    """Per sample day and test family, updated as files arrive, however late.
+
+    The state is one row per day and test family, so none of it has to be dropped.
+    """
     cleaned = S.clean_lab_results(lab_stream(spark, drops_a, drops_b), as_of).where(F.col("sample_time").isNotNull())
     h = F.col("turnaround_hours")
     facts = cleaned.select(
@@ -66,8 +68,7 @@ def lab_turnaround_stream_daily(
         F.col("is_pending"),
     )
     agg = (
-        facts.withWatermark("day_ts", f"{LATENESS_DAYS + 1} days")
-        .groupBy("day_ts", "test_type")
+        facts.groupBy("day_ts", "test_type")
         .agg(
             F.count(F.lit(1)).alias("tests"),
             F.count_if(F.col("h") >= 0).alias("completed"),
