@@ -5,16 +5,16 @@ Two documents share at most the sum of the smaller counts of every group, which
 over the points uses to leave out whole boxes of documents. What remains is verified on
 the shingles themselves.
 
-To run on many machines, documents first meet in buckets. Similar documents differ in so
-few shingles that, among enough groups, some are equal in full; these are the buckets'
-keys. No pair over the threshold is missed. Documents with the same shingles are one node
-throughout, so copies cost one row.
+To run on many machines, documents first meet in buckets, one for each of their rarest
+shingles. Two similar documents differ in so few shingles that their rarest ones, a fifth of
+all at 80%, cannot be disjoint, so no pair over the threshold is missed. Passages that many
+documents share come last in this order and rarely bring unlike documents together.
+Documents with the same shingles are one node throughout, so copies cost one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ PERCENT = 80
 GROUPS = 64
 BOX = 32
 BLOCK = 1000
+CELLS = 1 << 20
+CELL_ROW = 256
+LOW_BITS = np.uint64(44)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,57 +62,59 @@ def set_prints(prints: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return mix(sums[rows[1:]] - sums[rows[:-1]] + np.diff(rows).astype(np.uint64))
 
 
-@lru_cache(maxsize=4)
-def levels(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size classes: largest set of each, its number of groups, and the spare groups among them.
+def _count(width: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column("text")):
+                words, rows = word_hashes(data, offsets, lower=True)
+                prints = rolled_hash(words, width)[run_starts(rows, width)]
+                counts += np.bincount((prints >> LOW_BITS).astype(np.int64), minlength=CELLS)
+        parts = [part.tobytes() for part in counts.reshape(-1, CELL_ROW)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    return run
+
+
+def _add_counts(batches: Batches) -> Batches:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "counts"))):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["part", "counts"])
+
+
+def cell_ranks(docs: DataFrame, width: int) -> np.ndarray:
+    """The place of each cell of shingles, from the rarest to the most frequent.
 
-    Linked sets of a class differ in at most ``groups - spare - 1`` shingles.
+    Fingerprints fall into a fixed number of cells by their upper bits, and all documents are
+    counted, so this takes 8 MB whatever the input. The order decides only how many documents
+    meet for nothing, never which are found.
     """
-    top, groups, spare, size = [], [], [], 0
-    while size < 1 << 40:
-        size = size + 1 if size * 2 * (100 - percent) < 100 + percent else int(size * 1.4) + 1
-        differ = 2 * size * (100 - percent) // (100 + percent)
-        extra = max(2, differ // 8)
-        top.append(size)
-        groups.append(differ + 1 + extra if differ else 0)
-        spare.append(extra)
-    return np.array(top), np.array(groups), np.array(spare)
-
-
-def bucket_keys(prints: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInArrow(_count(width), schema).repartition("part").mapInArrow(_add_counts, schema).collect()
+    counts = np.zeros((CELLS // CELL_ROW, CELL_ROW), np.int64)
+    for row in rows:
+        counts[row.part] = np.frombuffer(row.counts, np.int64)
+    ranks = np.empty(CELLS, np.uint64)
+    ranks[np.argsort(counts.ravel(), kind="stable")] = np.arange(CELLS, dtype=np.uint64)
+    return ranks
+
+
+def bucket_keys(prints: np.ndarray, rows: np.ndarray, percent: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which similar sets meet, and the row of each.
 
-    A linked pair has more equal groups than spare ones. Groups of one shingle, or none, say
-    little; they only count for sets that have more of them than there are spare groups.
+    A linked pair shares at least ``percent`` of the larger set. With all sets in one order,
+    both then have a common shingle among those that come before their last ``percent``, less one.
     """
-    top, groups, spare = levels(percent)
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    # The cell's rank takes the place of the cell in the fingerprint, which stays unique.
+    keys = (ranks[(prints >> LOW_BITS).astype(np.int64)] << LOW_BITS) | (prints & ((np.uint64(1) << LOW_BITS) - np.uint64(1)))
+    keys = keys[np.lexsort((keys, row))]
     sizes = np.diff(rows)
-    own = np.searchsorted(top, np.maximum(sizes, 1))
-    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for up in (0, 1):
-        level = own + up
-        # The next class is joined by those large enough to be linked with its smallest set.
-        use = (groups[level] > 0) & (sizes > 0)
-        if up:
-            use &= 100 * sizes >= percent * (top[own] + 1)
-        count = np.where(use, groups[level], 0)
-        first = np.concatenate([[0], np.cumsum(count)])
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        inside = use[row]
-        row, some = row[inside], prints[inside]
-        group = ((some >> np.uint64(32)) * count[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        cell = first[row] + group
-        held = np.bincount(cell, minlength=first[-1])
-        total = np.zeros(first[-1], np.uint64)
-        np.add.at(total, cell, mix(some))
-        owner = np.repeat(np.arange(len(sizes)), count)
-        few = np.bincount(owner, held <= 1, len(sizes)) > spare[level]
-        none = np.bincount(owner, held == 0, len(sizes)) > spare[level]
-        keep = (held > 1) | ((held == 1) & few[owner]) | ((held == 0) & none[owner])
-        place = (np.arange(len(owner)) - first[owner]).astype(np.uint64)
-        keys.append(mix(total + mix(place * np.uint64(64) + level[owner].astype(np.uint64)))[keep])
-        owners.append(owner[keep])
-    return np.concatenate(keys), np.concatenate(owners)
+    needed = -(-percent * sizes // 100)
+    keep = np.arange(len(keys)) - rows[row] <= (sizes - needed)[row]
+    return keys[keep], row[keep]
 
 
 def _describe(width: int) -> Callable[[Batches], Batches]:
@@ -125,33 +130,43 @@ def _describe(width: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _bucket_rows(width: int, percent: int) -> Callable[[Batches], Batches]:
+def _bucket_rows(width: int, percent: int, ranks: np.ndarray) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
                 prints, rows = shingle_sets(data, offsets, width)
                 nodes = set_prints(prints, rows)
-                keys, owner = bucket_keys(prints, rows, percent)
+                keys, owner = bucket_keys(prints, rows, percent, ranks)
                 # Copies within the slice are sent once.
                 _, first = np.unique(nodes, return_index=True)
                 once = np.zeros(len(nodes), bool)
                 once[first] = True
                 keep = once[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(signed(keys[keep])), pa.array(signed(nodes[owner[keep]]))], ["key", "node"])
+                keys, owner = keys[keep], owner[keep]
+                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(signed(nodes[owner])), pa.array(np.diff(rows)[owner])], ["key", "node", "size"])
 
     return run
 
 
-def _meet(batches: Batches) -> Batches:
-    """Link all nodes of a bucket to its least one."""
-    parts = [(b.column("key").to_numpy(), b.column("node").to_numpy()) for b in batches if b.num_rows]
-    if parts:
-        key, node = (np.concatenate(p) for p in zip(*parts))
-        order = np.lexsort((node, key))
-        key, node = key[order], node[order]
-        least = node[first_of(key)]
-        pairs = np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _meet(percent: int) -> Callable[[Batches], Batches]:
+    """Link the nodes of a bucket, by size, to the first of their run.
+
+    A run ends where the next set is too large to be similar to the one before it.
+    """
+
+    def run(batches: Batches) -> Batches:
+        parts = [tuple(b.column(c).to_numpy() for c in ("key", "node", "size")) for b in batches if b.num_rows]
+        if parts:
+            key, node, size = (np.concatenate(p) for p in zip(*parts))
+            order = np.lexsort((node, size, key))
+            key, node, size = key[order], node[order], size[order]
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])
+            least = node[first_of(np.cumsum(new))]
+            pairs = np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return run
 
 
 class CountTree:
@@ -189,9 +204,9 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     for i, own in enumerate(sets):
         # Two sets overlap enough from percent * (a + b) / (100 + percent) on; b is at least a here.
         near = tree.search(counts[i], percent * 2 * sizes[i] / (100 + percent))
-        near = near[near > i]
+        near = near[(near > i) & (label[near] != label[i]) & (percent * sizes[near] <= 100 * sizes[i])]
         for j in near:
-            if label[i] == label[j] or percent * sizes[j] > 100 * sizes[i]:
+            if label[i] == label[j]:
                 continue
             other = sets[j]
             at = np.minimum(np.searchsorted(other, own), len(other) - 1)
@@ -241,8 +256,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERC
     """
     docs = texts_of(docs)
     own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets")
-    keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent), "key long, node long")
-    candidates = keyed.repartition("key").mapInArrow(_meet, "a long, b long")
+    keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent, cell_ranks(docs, width)), "key long, node long, size long")
+    candidates = keyed.repartition("key").mapInArrow(_meet(percent), "a long, b long")
     # Candidate clusters are compared in blocks of a bounded size, each pair of blocks once.
     clusters = components(candidates)
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from carelake.llm.components import components
-from carelake.llm.similar import bucket_keys, link_sets, similar_documents
+from carelake.llm.similar import CELLS, bucket_keys, link_sets, similar_documents
 
 
 def shingles(text, width):
@@ -57,6 +57,7 @@ def test_components_match_brute_force(documents, seed, width, percent):
 
 def test_similar_sets_always_share_a_bucket():
     rng = np.random.default_rng(5)
+    ranks = rng.permutation(CELLS).astype(np.uint64)
     for percent in (80, 85):
         for size in [*range(5, 40), 90, 250, 700]:
             for _ in range(6):
@@ -67,7 +68,7 @@ def test_similar_sets_always_share_a_bucket():
                 both = size - rest
                 if 100 * both < percent * (len(a) + len(b) - both) or rest == 0:
                     continue
-                keys, owner = bucket_keys(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]), percent)
+                keys, owner = bucket_keys(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]), percent, ranks)
                 assert set(keys[owner == 0]) & set(keys[owner == 1]), (percent, len(a), len(b))
 
 
