@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from carelake.llm.components import components
 from carelake.llm.repeats import first_of
-from carelake.llm.text import mix, read_table, rolled_hash, row_of, run_starts, saved, signed, spans_hash, text_slices, texts_of, word_hashes
+from carelake.llm.text import mix, read_table, rolled_hash, row_of, run_starts, saved, setting, signed, spans_hash, text_slices, texts_of, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
 GROUPS = 64
 BOX = 32
 BLOCK = 1000
+BATCH_ROWS = 1000
 CELLS = 1 << 20
 CELL_ROW = 256
 LOW_BITS = np.uint64(44)
@@ -255,23 +256,25 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERC
     rows without a ``doc_id``. Repeated rows are alike and fall together.
     """
     docs = texts_of(docs)
-    own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets")
-    keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent, cell_ranks(docs, width)), "key long, node long, size long")
-    candidates = keyed.repartition("key").mapInArrow(_meet(percent), "a long, b long")
-    # Candidate clusters are compared in blocks of a bounded size, each pair of blocks once.
-    clusters = components(candidates)
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    placed = clusters.join(sizes, "component").withColumn("part", part)
-    one_each = own.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = one_each.join(placed, "node")
-    texts = docs.join(members, "doc_id")
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-    blocks = texts.withColumn("other", F.explode(others)).select(
-        F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node", "text"
-    )
-    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_verify(width, percent), "a long, b long")
-    linked = components(links)
+    # Whole texts go to Python; small batches keep a worker's memory low.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets")
+        keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent, cell_ranks(docs, width)), "key long, node long, size long")
+        candidates = keyed.repartition("key").mapInArrow(_meet(percent), "a long, b long")
+        # Candidate clusters are compared in blocks of a bounded size, each pair of blocks once.
+        clusters = components(candidates)
+        sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+        placed = clusters.join(sizes, "component").withColumn("part", part)
+        one_each = own.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        members = one_each.join(placed, "node")
+        texts = docs.join(members, "doc_id")
+        others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+        blocks = texts.withColumn("other", F.explode(others)).select(
+            F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node", "text"
+        )
+        links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_verify(width, percent), "a long, b long")
+        linked = components(links)
     named = linked.join(one_each, "node").groupBy("component").agg(F.min("doc_id").alias("least"))
     names = linked.join(named, "component").select("node", "least")
     names = one_each.join(names, "node", "left").select("node", F.coalesce("least", "doc_id").alias("component_id"))

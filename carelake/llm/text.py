@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -35,18 +36,26 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting of the session while a block runs, and restore it after."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table several steps need into the shared work folder, and read it from there.
 
     Shuffle files of the steps before it are no longer needed then, so Spark may drop them.
     """
-    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    path, before = work_dir(spark, name), spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
-    try:
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         df.write.parquet(path)
-    finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -72,7 +81,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``n`` of each."""
-    return _powers(1 << max(22, int(n).bit_length()))
+    return _powers(1 << max(21, int(n).bit_length()))
 
 
 @lru_cache(maxsize=1)
