@@ -34,6 +34,7 @@ BATCH_ROWS = 1000
 CELLS = 1 << 20
 CELL_ROW = 256
 LOW_BITS = np.uint64(44)
+SET_BITS = np.uint64(42)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -108,9 +109,9 @@ def bucket_keys(prints: np.ndarray, rows: np.ndarray, percent: int, ranks: np.nd
     A linked pair shares at least ``percent`` of the larger set. With all sets in one order,
     both then have a common shingle among those that come before their last ``percent``, less one.
     """
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     # The cell's rank takes the place of the cell in the fingerprint, which stays unique.
     keys = (ranks[(prints >> LOW_BITS).astype(np.int64)] << LOW_BITS) | (prints & ((np.uint64(1) << LOW_BITS) - np.uint64(1)))
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     keys = keys[np.lexsort((keys, row))]
     sizes = np.diff(rows)
     needed = -(-percent * sizes // 100)
@@ -149,22 +150,25 @@ def _bucket_rows(width: int, percent: int, ranks: np.ndarray) -> Callable[[Batch
     return run
 
 
-def _meet(percent: int) -> Callable[[Batches], Batches]:
-    """Link the nodes of a bucket, by size, to the first of their run.
+def meetings(key: np.ndarray, node: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs that link the nodes of each bucket, by size, to the first of their run.
 
     A run ends where the next set is too large to be similar to the one before it.
     """
+    order = np.lexsort((node, size, key))
+    key, node, size = key[order], node[order], size[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])
+    least = node[first_of(np.cumsum(new))]
+    return np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
+
 
+def _meet(percent: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         parts = [tuple(b.column(c).to_numpy() for c in ("key", "node", "size")) for b in batches if b.num_rows]
         if parts:
             key, node, size = (np.concatenate(p) for p in zip(*parts))
-            order = np.lexsort((node, size, key))
-            key, node, size = key[order], node[order], size[order]
-            new = np.ones(len(key), bool)
-            new[1:] = (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])
-            least = node[first_of(np.cumsum(new))]
-            pairs = np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
+            pairs = meetings(key, node, size, percent)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return run
@@ -194,8 +198,40 @@ class CountTree:
         return at
 
 
+def split_sets(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Positions of the sets in groups, so that similar sets share a group.
+
+    Sets meet by their rarest shingles again, but now shingles are counted among these sets
+    alone. Passages that brought unlike documents here are common among them.
+    """
+    counts = np.zeros(1 << int(np.uint64(64) - SET_BITS), np.int32)
+    for prints in sets:
+        counts[prints >> SET_BITS] += 1
+    keys = []
+    for prints in sets:
+        ordered = np.sort((counts[prints >> SET_BITS].astype(np.uint64) << SET_BITS) | (prints & ((np.uint64(1) << SET_BITS) - np.uint64(1))))
+        keys.append(ordered[: len(prints) + percent * -len(prints) // 100 + 1].copy())
+    sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(k) for k in keys])
+    pairs = meetings(np.concatenate(keys), owner, sizes[owner], percent)
+    label, before = np.arange(len(sets)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        least = label[pairs].min(axis=1)
+        np.minimum.at(label, before[pairs[:, 0]], least)
+        np.minimum.at(label, before[pairs[:, 1]], least)
+        label = label[label]
+    order = np.argsort(label, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(label[order])) + 1)
+    return [group for group in groups if len(group) > 1]
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all that are linked, directly or through others."""
+    return [(int(group[i]), int(group[j])) for group in split_sets(sets, percent) for i, j in link_group([sets[k] for k in group], percent)]
+
+
+def link_group(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """The pairs of ``link_sets`` for sets that may all be similar, found with a tree of their counts."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sets, sizes = [sets[i] for i in order], sizes[order]
@@ -219,30 +255,26 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _verify(width: int, percent: int) -> Callable[[Batches], Batches]:
-    """Rows arrive block by block; only one block is held at a time."""
+    """Rows arrive block by block; only the shingles of one block are held at a time."""
 
-    def link(nodes: list[int], texts: list[str]) -> np.ndarray:
-        unique = dict(zip(nodes, texts))
-        nodes = list(unique)
-        sets = []
-        for _, _, data, offsets in text_slices(pa.array(unique.values(), pa.string())):
-            prints, rows = shingle_sets(data, offsets, width)
-            sets += [prints[rows[i] : rows[i + 1]] for i in range(len(rows) - 1)]
-        return np.array([(nodes[i], nodes[j]) for i, j in link_sets(sets, percent)], np.int64).reshape(-1, 2)
+    def link(sets: dict[int, np.ndarray]) -> np.ndarray:
+        nodes = list(sets)
+        links = link_sets(list(sets.values()), percent) if len(nodes) > 1 else []
+        return np.array([(nodes[i], nodes[j]) for i, j in links], np.int64).reshape(-1, 2)
 
     def run(batches: Batches) -> Batches:
-        block, nodes, texts, found = None, [], [], []
+        block, sets, found = None, {}, []
         for batch in batches:
-            for b, node, text in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "text"))):
-                if b != block:
-                    if len(nodes) > 1:
-                        found.append(link(nodes, texts))
-                    block, nodes, texts = b, [], []
-                nodes.append(node)
-                texts.append(text)
-        if len(nodes) > 1:
-            found.append(link(nodes, texts))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+            places = zip(batch.column("block").to_pylist(), batch.column("node").to_pylist())
+            for _, _, data, offsets in text_slices(batch.column("text")):
+                prints, rows = shingle_sets(data, offsets, width)
+                for start, end in zip(rows[:-1], rows[1:]):
+                    b, node = next(places)
+                    if b != block:
+                        found.append(link(sets))
+                        block, sets = b, {}
+                    sets[node] = prints[start:end].copy()
+        pairs = np.concatenate([*found, link(sets)])
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return run
