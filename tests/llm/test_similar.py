@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from carelake.llm.components import components
-from carelake.llm.similar import CELLS, bucket_keys, link_sets, similar_documents
+from carelake.llm.similar import CELLS, bucket_keys, link_sets, similar_documents, split_sets
 
 
 def shingles(text, width):
@@ -82,6 +82,14 @@ def test_tree_finds_what_all_pairs_would():
     assert len(set(label)) == 30 and all(label[i] == label[i % 30] for i in range(120))
 
 
+def test_a_shared_passage_does_not_group_unlike_sets():
+    rng = np.random.default_rng(7)
+    passage = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([rng.integers(0, 1 << 63, 100, dtype=np.uint64), passage])) for _ in range(50)]
+    sets.append(sets[8][5:])
+    assert [sorted(group.tolist()) for group in split_sets(sets, 80)] == [[8, 50]]
+
+
 def test_components_of_a_chain(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
