@@ -149,10 +149,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = max(1, -(-docs.count() // BLOCK_DOCS))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.lit(blocks)))
     rows = dealt.drop("doc_id").repartition("block").mapInArrow(_word_rows(classes), "block long, word long, class long, n long")
-    same = Window.partitionBy("word")
-    rows = rows.select("block", "word", "class", F.sum("n").over(same).alias("total"), F.min("block").over(same).alias("first"))
-    rows = saved(rows, "words")
-    seen = rows.where("first = block and total > 0").groupBy("class").agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("distinct")).collect()
+    # A block has a row for a word from each of its batches; one of them stays.
+    by_block = Window.partitionBy("word").orderBy("block")
+    total = F.sum("n").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = rows.select("block", "word", "class", total.alias("total"), F.lag("block").over(by_block).alias("before"))
+    rows = saved(rows.where("before is null or before <> block"), "words")
+    seen = rows.where("before is null and total > 0").groupBy("class").agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("distinct")).collect()
     total, distinct = sum(r["total"] for r in seen), sum(r["distinct"] for r in seen)
     room = np.ones(CLASSES)
     for r in seen:

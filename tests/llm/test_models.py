@@ -16,7 +16,7 @@ from carelake.llm.decontaminate import benchmark_windows, covered_words, find_pa
 from carelake.llm.gru import log_probabilities, new_network, score, step, train
 from carelake.llm.langid import document_languages, identify, suffix_automaton
 from carelake.llm.lmscore import document_likelihoods, score_documents
-from carelake.llm.text import read_table, tokenizer_path
+from carelake.llm.text import read_table, setting, tokenizer_path
 from carelake.llm.tokencount import MODEL, token_counts
 
 
@@ -138,6 +138,15 @@ def test_base_scores_match_plain_counts(documents):
     assert score_documents(documents(rows).where("false"), F.lit(False)).count() == 0
 
 
+def test_word_totals_do_not_depend_on_batches(spark, documents):
+    docs = documents([(i, "the stone and the river") for i in range(20)])
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        got = score_documents(docs, F.lit(False)).collect()
+    assert {r.train_tokens for r in got} == {120}
+    # 20 each of stone, and, river and the end, and 40 of the; five distinct words.
+    assert got[0].base_score == pytest.approx(4 * np.log10(21 / 126) + 2 * np.log10(41 / 126))
+
+
 def test_model_beats_word_counts_on_held_out_documents(spark, sf01):
     got = document_likelihoods(spark, sf01).where("held_out")
     better = got.agg(F.sum("score") - F.sum("base_score"), F.sum("n_tokens")).first()
