@@ -6,6 +6,7 @@ import numpy as np
 
 HIDDEN = 24
 WINDOW = 32
+PIECE = 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -36,51 +37,66 @@ def log_probabilities(net: dict[str, np.ndarray], states: np.ndarray) -> np.ndar
     return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
 
-def train(sequences: list[np.ndarray], classes: int, epochs: int = 4, rate: float = 0.01) -> dict[str, np.ndarray]:
+def train(sequences: list[np.ndarray], classes: int, epochs: int = 4, rate: float = 0.01, start: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
     """Fit the network to class sequences by backpropagation truncated to windows.
 
     Every sequence starts from class 0 and a zero state, which is carried from window to
-    window; gradients stop at a window's start.
+    window; gradients stop at a window's start. Long sequences are learned whole, in pieces
+    side by side: each later piece starts from the class before it and a zero state.
+    ``start`` holds the weights to go on from.
     """
-    net = new_network(classes)
+    net = {k: v.copy() for k, v in (start or new_network(classes)).items()}
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
-    order = sorted(sequences, key=len, reverse=True)
-    lengths = np.array([len(s) for s in order])
-    if not len(order) or not lengths[0]:
+    pieces = [s[a : a + PIECE] for s in sequences for a in range(0, len(s), PIECE)]
+    if not pieces:
         return net
-    table = np.zeros((len(order), lengths[0] + 1), np.int64)
-    for i, s in enumerate(order):
-        table[i, 1 : len(s) + 1] = s
-    size, n = net["state"].shape[0], 0
+    before = np.array([s[a - 1] if a else 0 for s in sequences for a in range(0, len(s), PIECE)], np.int64)
+    lengths = np.array([len(p) for p in pieces])
+    flat, starts = np.concatenate(pieces), np.cumsum(lengths) - lengths
+    order = np.argsort(-lengths, kind="stable")
+    before, lengths, starts = before[order], lengths[order], starts[order]
+    ones, size, n = np.eye(classes, dtype=np.float32), net["state"].shape[0], 0
     for _ in range(epochs):
-        h = np.zeros((len(order), size), np.float32)
+        h, x = np.zeros((len(order), size), np.float32), before
         for begin in range(0, lengths[0], WINDOW):
-            live = int(np.searchsorted(-lengths, -begin, "left"))
-            h, grads = h[:live], {k: np.zeros_like(v) for k, v in net.items()}
-            tape, total = [], 0
-            for t in range(begin, min(begin + WINDOW, lengths[0])):
-                x, want, real = table[:live, t], table[:live, t + 1], lengths[:live] > t
+            steps = range(begin, min(begin + WINDOW, lengths[0]))
+            live = np.searchsorted(-lengths, -np.array(steps), "left")
+            tape, read, wanted = [], [], []
+            for t, m in zip(steps, live):
+                h, x = h[:m], x[:m]
                 after, *rest = step(net, x, h)
-                error = np.exp(log_probabilities(net, after))
-                error[np.arange(live), want] -= 1
-                error *= real[:, None]
-                tape.append((x, h, after, error, rest))
-                h, total = after, total + int(real.sum())
-            back = np.zeros_like(h)
-            for x, before, after, error, (keep, reset, fresh, recalled) in reversed(tape):
-                grads["output"] += after.T @ error
-                grads["bias"] += error.sum(axis=0)
-                back = back + error @ net["output"].T
-                to_fresh = back * (1 - keep) * (1 - fresh**2)
-                to_keep = back * (before - fresh) * keep * (1 - keep)
-                to_reset = to_fresh * recalled * reset * (1 - reset)
-                np.add.at(grads["input"], x, np.hstack([to_keep, to_reset, to_fresh]))
-                to_state = np.hstack([to_keep, to_reset, to_fresh * reset])
-                grads["state"] += before.T @ to_state
-                back = back * keep + to_state @ net["state"].T
+                tape.append((h, after, *rest))
+                read.append(x)
+                h, x = after, flat[starts[:m] + t]
+                wanted.append(x)
+            states, wanted = np.concatenate([after for _, after, *_ in tape]), np.concatenate(wanted)
+            error = states @ net["output"] + net["bias"]
+            np.exp(error - error.max(axis=1, keepdims=True), out=error)
+            error /= error.sum(axis=1, keepdims=True)
+            error[np.arange(len(wanted)), wanted] -= 1
+            from_output, ends = error @ net["output"].T, np.cumsum(live)
+            to_input, to_state = (np.empty((len(wanted), 3 * size), np.float32) for _ in range(2))
+            back = np.zeros((0, size), np.float32)
+            for (old, _, keep, reset, fresh, recalled), m, end in zip(reversed(tape), live[::-1], ends[::-1]):
+                into, state = to_input[end - m : end], to_state[end - m : end]
+                later, back = back, from_output[end - m : end]
+                back[: len(later)] += later
+                to_fresh = back * (1 - keep) * (1 - fresh * fresh)
+                into[:, :size] = back * (old - fresh) * keep * (1 - keep)
+                into[:, size : 2 * size] = to_fresh * recalled * reset * (1 - reset)
+                into[:, 2 * size :] = to_fresh
+                state[:, : 2 * size] = into[:, : 2 * size]
+                state[:, 2 * size :] = to_fresh * reset
+                back = back * keep + state @ net["state"].T
+            grads = {
+                "input": ones[np.concatenate(read)].T @ to_input,
+                "state": np.concatenate([old for old, *_ in tape]).T @ to_state,
+                "output": states.T @ error,
+                "bias": error.sum(axis=0),
+            }
             n += 1
             for k, g in grads.items():
-                g /= max(total, 1)
+                g /= len(wanted)
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
                 net[k] -= (rate * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.999**n)) + 1e-8)).astype(np.float32)

@@ -147,6 +147,13 @@ def test_word_totals_do_not_depend_on_batches(spark, documents):
     assert got[0].base_score == pytest.approx(4 * np.log10(21 / 126) + 2 * np.log10(41 / 126))
 
 
+def test_later_parts_of_long_documents_are_learned(documents):
+    # Made-up text: what the last document holds comes up only after 44,000 characters of the others.
+    rows = [(i, "so " * 14_700 + "left right " * 5_000) for i in range(12)] + [(99, "left right " * 50)]
+    got = {r.doc_id: r for r in score_documents(documents(rows), F.col("doc_id") == 99).collect()}
+    assert got[99].score / got[99].n_tokens > -0.5
+
+
 def test_model_beats_word_counts_on_held_out_documents(spark, sf01):
     got = document_likelihoods(spark, sf01).where("held_out")
     better = got.agg(F.sum("score") - F.sum("base_score"), F.sum("n_tokens")).first()
