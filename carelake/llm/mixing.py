@@ -2,13 +2,15 @@
 
 Every source has a target number of words. Whole passes over the source cover as much
 of it as they can; the rest is a subset-sum problem over document lengths. Documents
-are counted by exact length, an equal share of every length is taken, and a bounded
-knapsack fills what is left to the word where the lengths allow it. Which documents of
+are counted by exact length, an equal share of every length is taken, and a knapsack with
+room for several of the longest documents fills what is left to the word where the lengths
+allow it. Which documents of
 a length are taken is decided by a seeded hash, so reruns agree.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ BUDGET = 1.5
 MOST_REPEATS = 2
 SEED = 23
 KNAPSACK_WORDS = 20_000
+KNAPSACK_LONGEST = 8
 
 
 def word_count(col: str = "text") -> F.Column:
@@ -55,28 +58,31 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget:
 def fill_knapsack(lengths: list[int], counts: list[int], room: int) -> list[int]:
     """How many of each length to take so that their sum comes closest to ``room`` from below.
 
-    Each length may be taken up to its count. Reachable sums are bits of one integer;
-    counts are split into powers of two.
+    Each length may be taken up to its count; counts are split into powers of two. For every
+    sum, the step that reached it first is kept, which leads back to the documents.
     """
-    reach, steps = 1, []
-    mask = (1 << (room + 1)) - 1
+    first, steps, top = np.full(room + 1, -1, np.int32), [], 0
+    first[0] = 0
     for i, (length, count) in enumerate(zip(lengths, counts)):
         if not 0 < length <= room:
             continue
         count, part = min(count, room // length), 1
         while count > 0:
             part = min(part, count)
-            steps.append((i, part, reach))
-            reach |= (reach << (length * part)) & mask
+            steps.append((i, part))
+            jump = length * part
+            top = min(room, top + jump)
+            new = (first[: top + 1 - jump] >= 0) & (first[jump : top + 1] < 0)
+            first[jump : top + 1][new] = len(steps)
             count -= part
             part *= 2
-        if reach >> room & 1:
+        if first[room] >= 0:
             break
-    at, taken = reach.bit_length() - 1, [0] * len(lengths)
-    for i, part, before in reversed(steps):
-        if not before >> at & 1:
-            at -= lengths[i] * part
-            taken[i] += part
+    at, taken = int(np.flatnonzero(first >= 0)[-1]), [0] * len(lengths)
+    while at:
+        i, part = steps[first[at] - 1]
+        taken[i] += part
+        at -= lengths[i] * part
     return taken
 
 
@@ -84,28 +90,25 @@ def plan_lengths(lengths: list[int], counts: list[int], target: float) -> tuple[
     """Whole passes over a source, and how many documents of each length to add.
 
     An equal share of every length comes first, then single documents from the longest
-    down while much room is left, then the knapsack.
+    down, then the knapsack. The first two leave it room for several of the longest documents.
     """
     total = sum(n * c for n, c in zip(lengths, counts))
     if total <= 0:
         return 0, [0] * len(lengths)
     goal = round(target)
     passes, room = divmod(goal, total)
-    taken = [c * room // total for c in counts]
+    spare = max(KNAPSACK_WORDS, KNAPSACK_LONGEST * max(lengths))
+    taken = [c * max(0, room - spare) // total for c in counts]
     room -= sum(n * t for n, t in zip(lengths, taken))
-    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    for i in order:
-        if room <= KNAPSACK_WORDS:
-            break
-        if lengths[i] > 0:
-            more = min(counts[i] - taken[i], (room - KNAPSACK_WORDS // 2) // lengths[i])
-            if more > 0:
-                taken[i] += more
-                room -= more * lengths[i]
-    if 0 < room:
-        extra = fill_knapsack([lengths[i] for i in order[::-1]], [counts[i] - taken[i] for i in order[::-1]], min(room, KNAPSACK_WORDS))
-        for i, n in zip(order[::-1], extra):
-            taken[i] += n
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        if lengths[i] > 0 and room > spare:
+            more = min(counts[i] - taken[i], (room - spare) // lengths[i])
+            taken[i] += more
+            room -= more * lengths[i]
+    # In a scattered order, so that the knapsack does not prefer short documents.
+    order = sorted(range(len(lengths)), key=lambda i: (lengths[i] * 2654435761 % 2**32, i))
+    for i, n in zip(order, fill_knapsack([lengths[i] for i in order], [counts[i] - taken[i] for i in order], room)):
+        taken[i] += n
     return passes, taken
 
 

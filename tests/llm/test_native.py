@@ -74,6 +74,16 @@ def test_knapsack_matches_all_choices():
     assert plan_lengths([0], [5], 0.0) == (0, [0])
 
 
+@pytest.mark.parametrize(
+    "lengths, count, target, total",
+    [(range(25_000, 35_000, 1000), 1, 150_000, 150_000), ((28_000, 30_000), 1, 29_000, 28_000), (range(25_000, 35_000, 1000), 40, 5_003_000, 5_003_000)],
+)
+def test_long_documents_hit_targets_too(lengths, count, target, total):
+    passes, taken = plan_lengths(list(lengths), [count] * len(lengths), target)
+    assert passes == 0 and all(0 <= n <= count for n in taken)
+    assert sum(n * length for n, length in zip(taken, lengths)) == total
+
+
 def test_mix_hits_its_targets(documents):
     docs = documents(rows_of({"a": 200, "b": 150, "c": 400, None: 20}) + [(9000, None, "en", "a"), (9001, " ", "en", "zero")])
     got = mix(docs).collect()
