@@ -2,13 +2,14 @@
 
 A sample of labelled text per language is turned into a suffix automaton, which knows
 every substring of it. A document is parsed into the longest phrases each automaton
-knows; the language that needs the fewest phrases per character describes it best.
-Automata become dense transition tables, so numpy parses thousands of text pieces at once.
+knows. A phrase costs the bits that name a place in the sample, so that languages with
+little text to learn from compare fairly; the language that needs the fewest bits describes
+the document best. Automata become transition tables, so numpy parses thousands of text
+pieces at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -21,9 +22,10 @@ from carelake.llm.text import read_table, text_slices, texts_of
 
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 32_000
-ALPHABET = 62
+DENSE_LETTERS = 255
 PIECE = 512
 UNKNOWN = "und"
+Follow = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def training_rows(folds: int = 5) -> Column:
@@ -35,14 +37,21 @@ def labelled_sample(docs: DataFrame, rows: int = SAMPLE_DOCS, chars: int = SAMPL
     """Text to learn from per language: at most ``rows`` documents and ``chars`` characters.
 
     The documents are the first of each language in the order of a hash of their ids.
-    Each gives an equal share of the characters. These bounds limit what is learned
+    Each gives an equal share of the characters; what short ones leave over goes to the
+    longer ones. These bounds limit what is learned
     from, never what is predicted.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id")
     usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
-    ids = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows).select("doc_id").distinct()
-    part = F.substring("text", 1, max(1, chars // rows)).alias("text")
-    found = docs.join(F.broadcast(ids), "doc_id", "left_semi").where(F.col("lang").isNotNull()).select("lang", "doc_id", part).collect()
+    ids = usable.select("doc_id", "lang", F.length("text").alias("_size")).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows)
+    # With the i shortest taken whole, the others share what is left; the largest such share fits.
+    by_size = Window.partitionBy("lang").orderBy("_size", "_n")
+    shorter = F.coalesce(F.sum("_size").over(by_size.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.count(F.lit(1)).over(Window.partitionBy("lang")) - F.row_number().over(by_size) + 1
+    ids = ids.withColumn("_share", F.ceil((F.lit(chars) - shorter) / others))
+    ids = ids.withColumn("_share", F.max("_share").over(Window.partitionBy("lang"))).groupBy("doc_id").agg(F.max("_share").cast("int").alias("_share"))
+    part = F.substring("text", F.lit(1), F.col("_share")).alias("text")
+    found = docs.where(F.col("lang").isNotNull()).join(F.broadcast(ids), "doc_id").select("lang", "doc_id", part).collect()
     out: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda r: (r["lang"], r["doc_id"], r["text"] or "")):
         out.setdefault(row["lang"], []).append(row["text"] or "")
@@ -78,12 +87,8 @@ def squeeze(codes: np.ndarray) -> np.ndarray:
     return codes[keep]
 
 
-def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings, as ``2 * state + new phrase``.
-
-    Where no longer match exists, the phrase ends and the next one starts with the
-    symbol that broke it.
-    """
+def _transitions(symbols: list[int]) -> list[dict[int, int]]:
+    """The automaton of all substrings: for each state, where each symbol leads."""
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for s in symbols:
@@ -109,27 +114,64 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
                     step[p][s] = twin
                     p = link[p]
         last = new
-    first = np.array([2 * step[0].get(s, 0) + 1 for s in range(alphabet)], np.int32)
-    table = np.tile(first, (len(step), 1))
+    return step
+
+
+def _restarts(step: list[dict[int, int]], alphabet: int) -> np.ndarray:
+    return np.array([2 * step[0].get(s, 0) + 1 for s in range(alphabet)], np.int32)
+
+
+def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
+    """Transitions of the automaton of all substrings, as ``2 * state + new phrase``.
+
+    Where no longer match exists, the phrase ends and the next one starts with the
+    symbol that broke it.
+    """
+    step = _transitions(symbols)
+    table = np.tile(_restarts(step, alphabet), (len(step), 1))
     for state, out in enumerate(step):
         for s, to in out.items():
             table[state, s] = 2 * to
     return table
 
 
+def follower(symbols: list[int], alphabet: int) -> Follow:
+    """``suffix_automaton`` as a function of states and symbols.
+
+    Scripts with thousands of letters would make its table too large; for them only the
+    transitions that exist are kept, in order, and searched.
+    """
+    if alphabet <= DENSE_LETTERS + 1:
+        flat = suffix_automaton(symbols, alphabet).ravel()
+        return lambda state, symbol: flat[state * alphabet + symbol]
+    step = _transitions(symbols)
+    restart = _restarts(step, alphabet)
+    pairs = np.array(sorted((state * alphabet + s, 2 * to) for state, out in enumerate(step) for s, to in out.items()), np.int64)
+    keys, to = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
+
+    def follow(state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        key = state.astype(np.int64) * alphabet + symbol
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return np.where(keys[at] == key, to[at], restart[symbol])
+
+    return follow
+
+
 @lru_cache(maxsize=1)
-def _automata(sample: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The shared alphabet (rarer letters share one symbol) and a table per language."""
-    texts = [squeeze(letters(_codes(t))) for _, t in sample]
-    common = Counter(np.concatenate(texts).tolist()).most_common(ALPHABET)
-    symbol = np.full(0x30000, ALPHABET, np.uint8)
-    for i, (c, _) in enumerate(sorted(common)):
-        symbol[c] = i
-    return symbol, [suffix_automaton(symbol[t].tolist(), ALPHABET + 1) for t in texts]
-
-
-def count_phrases(symbols: np.ndarray, offsets: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
-    """Phrases each language needs for each row, texts being parsed in pieces of 512 symbols."""
+def _automata(sample: tuple[tuple[str, str], ...]) -> list[tuple[np.ndarray, Follow, float]]:
+    """Per language: each letter's symbol (0 if the sample lacks it), the automaton, and a phrase's bits."""
+    out = []
+    for _, text in sample:
+        codes = squeeze(letters(_codes(text)))
+        own = np.unique(codes)
+        symbol = np.zeros(0x30000, np.uint16)
+        symbol[own] = np.arange(1, len(own) + 1)
+        out.append((symbol, follower(symbol[codes].tolist(), len(own) + 1), float(np.log2(len(codes) + 1))))
+    return out
+
+
+def phrase_bits(codes: np.ndarray, offsets: np.ndarray, automata: list[tuple[np.ndarray, Follow, float]]) -> np.ndarray:
+    """Bits each language needs for each row, texts being parsed in pieces of 512 letters."""
     counts = np.diff(offsets)
     pieces = -(-counts // PIECE)
     row = np.repeat(np.arange(len(counts)), pieces)
@@ -139,16 +181,16 @@ def count_phrases(symbols: np.ndarray, offsets: np.ndarray, tables: list[np.ndar
     order = np.argsort(-length, kind="stable")
     start, length, row = start[order], length[order], row[order]
     live = np.searchsorted(-length, -np.arange(PIECE), "left")  # pieces longer than each step
-    result = np.zeros((len(counts), len(tables)))
-    for j, table in enumerate(tables):
-        flat, width = table.ravel(), table.shape[1]
+    result = np.zeros((len(counts), len(automata)))
+    for j, (symbol, follow, bits) in enumerate(automata):
+        symbols = symbol[codes]
         state, phrases = np.zeros(len(row), np.int32), np.ones(len(row), np.int32)
         for t in range(int(length[0]) if len(length) else 0):
             n = live[t]
-            to = flat[state[:n] * width + symbols[start[:n] + t]]
+            to = follow(state[:n], symbols[start[:n] + t])
             phrases[:n] += to & 1
             state[:n] = to >> 1
-        result[:, j] = np.bincount(row, phrases, len(counts))
+        result[:, j] = bits * np.bincount(row, phrases, len(counts))
     return result
 
 
@@ -156,7 +198,7 @@ def predict(texts: pa.Array, sample: tuple[tuple[str, str], ...]) -> tuple[list[
     """The language of each text and how much better it fits than the next one (0 to 1)."""
     languages, scores = [], []
     names = np.array([lang for lang, _ in sample] + [UNKNOWN], object)
-    symbol, tables = _automata(sample) if sample else (np.zeros(0x30000, np.uint8), [])
+    automata = _automata(sample)
     for _, _, data, offsets in text_slices(texts):
         codes = letters(_codes(data.tobytes().decode("utf-8", "replace")))
         # Character offsets: bytes that begin a character, up to each row's end.
@@ -169,14 +211,14 @@ def predict(texts: pa.Array, sample: tuple[tuple[str, str], ...]) -> tuple[list[
         known = np.concatenate([[0], np.cumsum(~gap)])
         has_letters = np.diff(known[offsets]) > 0
         offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
-        if not tables:
+        if not automata:
             languages += [UNKNOWN] * (len(offsets) - 1)
             scores.append(np.zeros(len(offsets) - 1))
             continue
-        phrases = count_phrases(symbol[codes[keep]], offsets, tables)
-        best = np.where(has_letters, phrases.argmin(axis=1), len(tables))
-        ranked = np.sort(phrases, axis=1)
-        margin = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if len(tables) > 1 else np.ones(len(best))
+        cost = phrase_bits(codes[keep], offsets, automata)
+        best = np.where(has_letters, cost.argmin(axis=1), len(automata))
+        ranked = np.sort(cost, axis=1)
+        margin = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if len(automata) > 1 else np.ones(len(best))
         languages += names[best].tolist()
         scores.append(np.where(has_letters, margin, 0.0))
     return languages, np.concatenate(scores) if scores else np.zeros(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.decontaminate import benchmark_windows, covered_words, find_passages, without_passages
 from carelake.llm.gru import log_probabilities, new_network, score, step, train
-from carelake.llm.langid import document_languages, identify, suffix_automaton
+from carelake.llm.langid import document_languages, identify, labelled_sample, suffix_automaton
 from carelake.llm.lmscore import document_likelihoods, score_documents
 from carelake.llm.text import read_table, setting, tokenizer_path
 from carelake.llm.tokencount import MODEL, token_counts
@@ -52,6 +52,24 @@ def test_language_of_odd_texts(documents):
     assert identify(docs.where("false"), docs).count() == 0
 
 
+def test_rare_languages_and_large_scripts(documents):
+    # Made-up languages: words of random letters. "rare" has two labelled documents, "often" has 80.
+    rng = random.Random(3)
+    script = lambda first, n: [chr(first + i) for i in range(n)]
+    words = lambda letters, n, size: ["".join(rng.choices(letters, k=size)) for _ in range(n)]
+    often, rare = words("abcdefghij", 900, 4), words("abcdefghij", 900, 4)
+    east, west = words(script(0x4E00, 600), 400, 2), words(script(0x5E00, 600), 400, 2)
+    text = lambda own, n: " ".join(rng.choices(own, k=n))
+    known = [(i, text(often, 400), "often") for i in range(80)] + [(100 + i, text(rare, 700), "rare") for i in range(2)]
+    known += [(200 + i, text(own, 300), lang) for i, (own, lang) in enumerate([(east, "east"), (west, "west")] * 20)]
+    new = {1000 + i: (text(own, 12), lang) for i, (own, lang) in enumerate([(often, "often"), (rare, "rare"), (east, "east"), (west, "west")] * 50)}
+    labelled = documents([(*r, "a") for r in known])
+    got = {r.doc_id: r.lang_pred for r in identify(documents([(i, t, None, "a") for i, (t, _) in new.items()]), labelled).collect()}
+    right = {lang: sum(got[i] == own for i, (_, own) in new.items() if own == lang) for lang in ("often", "rare", "east", "west")}
+    assert min(right.values()) >= 45, right
+    assert len(labelled_sample(labelled)["rare"]) == sum(len(t) for _, t, lang in known if lang == "rare") + 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_counts_match_the_library(documents):
     import sentencepiece
