@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.decontaminate import without_passages
-from carelake.llm.langid import UNKNOWN, identify
+from carelake.llm.langid import identify
 from carelake.llm.mixing import mixed
 from carelake.llm.sharding import sharded
 from carelake.llm.similar import one_of_each
@@ -19,9 +19,13 @@ from carelake.llm.text import read_table, saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language, such as empty ones, and name the language where it was missing."""
-    found = identify(docs, docs.select("doc_id", "text", "lang")).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without letters, such as empty ones, and name the language of all others by their text.
+
+    Given labels are what is learned from; a wrong one is put right unless its own document is
+    in the sample. Without any labels, all documents are ``und``.
+    """
+    found = identify(docs.where(F.col("text").rlike(r"\p{L}")), docs.select("doc_id", "text", "lang"))
+    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
