@@ -16,14 +16,15 @@ from carelake.functions import classify as C
 from carelake.functions.text import collapse_ws, strip
 from carelake.functions.times import file_date, hours_between, iso_timestamp
 from carelake.operators.dedup import keep_first
-from carelake.operators.merge import latest_per_key
 from carelake.operators.topk import top_k
+from carelake.operators.upsert import apply_inputs
 from carelake.oracle import WS, file_date_sql, hours_sql, iso_ts_sql, strip_sql
 from carelake.plans import admissions as A
 from carelake.plans import gold as G
 from carelake.plans import silver as S
-from carelake.session import materialize
+from carelake.session import materialize, work_dir
 from carelake.sources.raw import read_raw, spread
+from carelake.sources.stored import StoredTable
 
 NUMERIC_TEXT = r"^-?\d+(\.\d+)?$"
 OUTLIER_Z = 3.0
@@ -63,42 +64,37 @@ def current_tests_from(layout_a: DataFrame) -> DataFrame:
     )
 
 
-def lab_results_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return current_tests_from(spread(read_raw(spark, root, "lab_results_a")))
+def file_rank(name: F.Column) -> F.Column:
+    """The order in which drop files apply: by the date in their name (undated first), then by name."""
+    return F.struct(file_date(name).alias("day"), name.alias("file"))
 
 
-def merge_lab_file(current: DataFrame, file_rows: DataFrame) -> DataFrame:
-    """Apply one more drop file to a current-state table produced by ``current_tests_from``.
+def tests_table(spark: SparkSession, path: str | None = None) -> StoredTable:
+    """The stored current state of layout-A tests, by default a new one under the shared work folder."""
+    return StoredTable(spark, path or work_dir(spark, "current-tests"), key="test_id")
 
-    ``file_rows`` are raw layout-A lines of a single file. Lines of the new file win
-    over the stored version when their file sorts later; ``versions`` grows by one
-    for tests the file newly holds. Re-applying the file that produced a row is a no-op.
+
+def apply_lab_files(table: StoredTable, layout_a: DataFrame) -> DataFrame:
+    """Merge all drop files the table hasn't seen yet; a row per new file tells what it changed."""
+    lines = layout_a.select(*UPSERT_COLUMNS, F.col("source_file").alias("version_file"), "line_no")
+    return apply_inputs(table, lines, "version_file", file_rank, ["line_no"])
+
+
+def lab_results_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table_path: str | None = None) -> DataFrame:
+    """Bring the stored current state of all layout-A tests up to date with the drop files, and return it."""
+    table = tests_table(spark, table_path)
+    apply_lab_files(table, spread(read_raw(spark, root, "lab_results_a")))
+    return table.read().select(*UPSERT_COLUMNS, "version_file", "versions")
+
+
+def lab_results_upsert_incremental(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table_path: str | None = None) -> DataFrame:
+    """Apply new layout-A files to the stored current state and report tests inserted and replaced per file.
+
+    A line of a late file that a later file already replaced counts as replaced.
     """
-    fd = file_date(F.col("source_file"))
-    incoming = latest_per_key(
-        file_rows.select(*UPSERT_COLUMNS, fd.alias("_fd"), "source_file", "line_no"),
-        ["test_id"],
-        ["_fd", "source_file", "line_no"],
-    )
-    cur = current.select(
-        *UPSERT_COLUMNS, file_date(F.col("version_file")).alias("_cfd"), F.col("version_file"), "versions"
-    )
-    j = cur.alias("c").join(incoming.alias("n"), "test_id", "full")
-    newer = F.col("c.version_file").isNull() | (
-        F.struct(F.col("n._fd"), F.col("n.source_file")) >= F.struct(F.col("c._cfd"), F.col("c.version_file"))
-    )
-    take_new = F.col("n.source_file").isNotNull() & newer
-    same_file = F.col("c.version_file") == F.col("n.source_file")
-    cols = [F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in UPSERT_COLUMNS if c != "test_id"]
-    versions = F.coalesce(F.col("c.versions"), F.lit(0)) + F.when(
-        F.col("n.source_file").isNotNull() & ~F.coalesce(same_file, F.lit(False)), 1
-    ).otherwise(0)
-    return j.select(
-        "test_id",
-        *cols,
-        F.when(take_new, F.col("n.source_file")).otherwise(F.col("c.version_file")).alias("version_file"),
-        versions.cast("int").alias("versions"),
-    ).select(*UPSERT_COLUMNS, "version_file", "versions")
+    report = apply_lab_files(tests_table(spark, table_path), spread(read_raw(spark, root, "lab_results_a")))
+    replaced = (F.col("rows_replaced") + F.col("rows_outdated")).alias("rows_replaced")
+    return report.select(F.col("version_file").alias("source_file"), F.col("keys").alias("tests"), "rows_inserted", replaced, "table_rows")
 
 
 def parsed_current_tests(spark: SparkSession, root: str) -> DataFrame:

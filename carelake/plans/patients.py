@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from carelake.operators.dedup import keep_first
 from carelake.oracle import AS_OF as _T
 from carelake.oracle import WS, strip_sql, title_sql
 from carelake.plans import silver as S
+from carelake.session import materialize, work_dir
 from carelake.sources.raw import latest_snapshot, read_raw
+from carelake.sources.stored import StoredTable
 
 VERSIONED = ["first_name", "last_name", "gender", "date_of_birth", "contact_number"]
 RAW_ATTRIBUTES = ["first_name", "last_name", "gender", "dob", "contact_number"]
@@ -52,36 +56,75 @@ def versions_from(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def patient_history_scd2(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Type-2 history of patient attributes across all extracts, with validity ranges."""
-    return versions_from(cleaned_extracts(read_raw(spark, root, "patients"), as_of))
+HISTORY_COLUMNS = ["patient_id", *VERSIONED, "valid_from", "valid_to", "is_current"]
+
+
+def history_table(spark: SparkSession, path: str | None = None) -> StoredTable:
+    """The stored type-2 history: open versions in buckets, closed ones beside them, never written again."""
+    return StoredTable(spark, path or work_dir(spark, "patient-history"), key="patient_id")
 
 
-def merge_scd2(history: DataFrame, extract: DataFrame) -> DataFrame:
-    """Merge one newer cleaned extract into a type-2 history without touching closed versions.
+def merge_extract(table: StoredTable, extract: DataFrame, day: datetime.date) -> None:
+    """Merge one cleaned extract, newer than all merged so far, into the stored history.
 
-    A current version whose attributes differ in the extract is closed at the
-    extract's date and a new current version opened; unchanged patients keep
-    their current version; new patients get a first version.
+    An open version whose attributes differ is closed at the extract's date and a new one
+    opened; patients the extract lacks keep theirs.
     """
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    inc = extract.select("patient_id", *[F.col(c).alias(f"_n_{c}") for c in VERSIONED], F.col("snapshot_date").alias("_d"))
-    j = current.join(inc, "patient_id", "full")
-    same = F.struct(*VERSIONED).eqNullSafe(F.struct(*[F.col(f"_n_{c}").alias(c) for c in VERSIONED]))
-    keep = j.where(F.col("_d").isNull() | (F.col("valid_from").isNotNull() & same)).select(*history.columns)
-    changed = j.where(F.col("_d").isNotNull() & F.col("valid_from").isNotNull() & ~same)
-    close = changed.select(
-        "patient_id", *VERSIONED, "valid_from", F.col("_d").alias("valid_to"), F.lit(False).alias("is_current")
-    )
-    opened = j.where(F.col("_d").isNotNull() & (F.col("valid_from").isNull() | ~same)).select(
-        "patient_id",
-        *[F.col(f"_n_{c}").alias(c) for c in VERSIONED],
-        F.col("_d").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
+    new = extract.select("patient_id", F.struct(*VERSIONED).alias("_new"))
+    touched = [row[0] for row in new.select(table.bucket()).distinct().collect()]
+    if table.state().version:
+        old = table.read(touched, added=False).select("patient_id", F.struct(*VERSIONED).alias("_old"), "valid_from")
+        both = new.join(old, "patient_id", "full")
+    else:
+        both = new.withColumns({"_old": F.lit(None).cast(new.schema["_new"].dataType), "valid_from": F.lit(None).cast("date")})
+    stays = F.col("_old").isNotNull() & (F.col("_new").isNull() | F.col("_new").eqNullSafe(F.col("_old")))
+    both = materialize(both.withColumn("_stays", stays))
+
+    def versions(attributes: F.Column, start: F.Column, end: F.Column) -> list[F.Column]:
+        return ["patient_id", *[attributes[c].alias(c) for c in VERSIONED], start.alias("valid_from"), end.cast("date").alias("valid_to"), end.isNull().alias("is_current")]
+
+    kept = F.when(F.col("_stays"), F.col("_old")).otherwise(F.col("_new"))
+    still_open = both.select(*versions(kept, F.when(F.col("_stays"), F.col("valid_from")).otherwise(F.lit(day)), F.lit(None)))
+    closed = both.where(F.col("_old").isNotNull() & ~F.col("_stays")).select(*versions(F.col("_old"), F.col("valid_from"), F.lit(day)))
+    table.change(still_open, touched, [str(day)], added=closed)
+
+
+def merge_new_extracts(table: StoredTable, patients: DataFrame, as_of: str = DEFAULT_AS_OF) -> list[datetime.date]:
+    """Merge the extracts the history hasn't seen yet, one after the other, and return their dates.
+
+    The history can't take in an extract older than one it holds, because closed versions are final.
+    """
+    applied = table.state().applied
+    days = sorted(row[0] for row in patients.select("snapshot_date").distinct().collect())
+    new = [day for day in days if str(day) not in applied]
+    if new and applied and str(new[0]) < max(applied):
+        raise ValueError(f"The extract of {new[0]} is older than that of {max(applied)}, which is merged already.")
+    for day in new:
+        merge_extract(table, cleaned_extracts(patients.where(F.col("snapshot_date") == F.lit(day)), as_of), day)
+    return new
+
+
+def patient_history_scd2(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table_path: str | None = None) -> DataFrame:
+    """Bring the stored type-2 history of patient attributes up to date with the extracts, and return it."""
+    table = history_table(spark, table_path)
+    merge_new_extracts(table, read_raw(spark, root, "patients"), as_of)
+    return table.read().select(*HISTORY_COLUMNS)
+
+
+def patient_history_scd2_merge(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table_path: str | None = None) -> DataFrame:
+    """Merge new patient extracts into the stored history and report versions opened and closed per extract."""
+    table, patients = history_table(spark, table_path), read_raw(spark, root, "patients")
+    merged = spark.createDataFrame([(day,) for day in merge_new_extracts(table, patients, as_of)], "snapshot_date date")
+    extracts = patients.groupBy("snapshot_date").agg(F.count_distinct("patient_id").alias("patients"))
+    opened = table.read().groupBy(F.col("valid_from").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("versions_opened"))
+    closed = table.read().groupBy(F.col("valid_to").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("versions_closed"))
+    # One row per extract, so a single ordered pass is cheap.
+    report = extracts.join(opened, "snapshot_date", "left").join(closed, "snapshot_date", "left").fillna(0)
+    still_open = F.sum(F.col("versions_opened") - F.col("versions_closed")).over(Window.orderBy("snapshot_date"))
+    report = report.select("*", (F.col("patients") - F.col("versions_opened")).alias("versions_kept"), still_open.alias("open_versions"))
+    return report.join(F.broadcast(merged), "snapshot_date", "left_semi").select(
+        "snapshot_date", "patients", "versions_opened", "versions_closed", "versions_kept", "open_versions"
     )
-    return closed.unionByName(keep).unionByName(close).unionByName(opened)
 
 
 def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -17,10 +17,13 @@ from carelake import DEFAULT_AS_OF
 from carelake.functions import classify as C
 from carelake.operators.dedup import keep_first
 from carelake.operators.merge import latest_per_key
+from carelake.operators.upsert import apply_inputs
 from carelake.plans import reports as R
 from carelake.plans import silver as S
 from carelake.sources.feed import FEED_ITEMS_SQL, unwrap_feed
+from carelake.session import work_dir
 from carelake.sources.raw import read_raw
+from carelake.sources.stored import StoredTable
 
 FORECAST_ORIGIN = "2025-12-02"
 # A date column ends with the year 9999.
@@ -112,20 +115,22 @@ def expiry_exposure_by_category(spark: SparkSession, root: str, as_of: str = DEF
     ).agg(F.count(F.lit(1)).alias("drugs"), F.sum("current_stock").cast("long").alias("units"))
 
 
-def current_stock_from(snaps: DataFrame) -> DataFrame:
-    """Each drug's row from its latest snapshot; drugs missing later keep their last row."""
-    cols = ["drug_id", "drug_name", "category", "current_stock", "threshold", "expiry_date", "last_updated", "snapshot_date"]
-    return latest_per_key(snaps.select(*cols), ["drug_id"], ["snapshot_date"]).select(*cols)
+STOCK_COLUMNS = ["drug_id", "drug_name", "category", "current_stock", "threshold", "expiry_date", "last_updated", "snapshot_date"]
 
 
-def pharmacy_stock_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Current-stock table after merging every snapshot in date order."""
-    return current_stock_from(snapshot_rows(spark, root))
+def apply_snapshots(table: StoredTable, snaps: DataFrame) -> DataFrame:
+    """Merge all inventory snapshots the table hasn't seen yet; a row per new snapshot tells what it changed."""
+    return apply_inputs(table, snaps.select(*STOCK_COLUMNS), "snapshot_date", lambda day: day)
 
 
-def merge_snapshot(current: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Merge one more snapshot into a current-stock table (no-op when re-applied)."""
-    return current_stock_from(current.unionByName(snapshot.select(*current.columns)))
+def pharmacy_stock_upsert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table_path: str | None = None) -> DataFrame:
+    """Bring the stored current stock up to date with the inventory snapshots, and return it.
+
+    Drugs that later snapshots lack keep their last row.
+    """
+    table = StoredTable(spark, table_path or work_dir(spark, "current-stock"), key="drug_id")
+    apply_snapshots(table, snapshot_rows(spark, root))
+    return table.read().select(*STOCK_COLUMNS)
 
 
 def feed_vs_inventory_reconcile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

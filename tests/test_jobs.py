@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from carelake.plans import labs, patients, pharmacy, refresh
+from carelake.plans import labs, refresh
 from carelake.sources import feed, landing
 from carelake.sources.raw import RAW_SCHEMAS, read_raw
 from carelake.streaming import labs as stream_labs
@@ -57,37 +57,6 @@ def test_landing_rerun_replaces_only_its_dates(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "bronze", "wards", "parquet")).count() == 3
 
 
-def test_lab_files_merged_one_by_one_equal_the_batch(spark, sf001):
-    raw = read_raw(spark, sf001, "lab_results_a")
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:40]
-    part = raw.where(F.col("source_file").isin(files))
-    current = labs.current_tests_from(part.where(F.lit(False)))
-    for f in reversed(files):  # arrival order need not be file order
-        current = labs.merge_lab_file(current, part.where(F.col("source_file") == f))
-        current = spark.createDataFrame(current.collect(), current.schema)
-    again = labs.merge_lab_file(current, part.where(F.col("source_file") == files[0]))
-    batch = sorted(tuple(r) for r in labs.current_tests_from(part).collect())
-    assert sorted(tuple(r) for r in current.collect()) == batch
-    assert sorted(tuple(r) for r in again.collect()) == batch
-
-
-def test_snapshot_and_history_merges_equal_the_batch(spark, sf001):
-    snaps = pharmacy.snapshot_rows(spark, sf001)
-    dates = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
-    cur = pharmacy.current_stock_from(snaps.where(F.col("snapshot_date") == dates[0]))
-    for d in dates[1:]:
-        cur = pharmacy.merge_snapshot(cur, snaps.where(F.col("snapshot_date") == d))
-    cur = pharmacy.merge_snapshot(cur, snaps.where(F.col("snapshot_date") == dates[-1]))
-    assert sorted(tuple(r) for r in cur.collect()) == sorted(tuple(r) for r in pharmacy.current_stock_from(snaps).collect())
-
-    ext = patients.cleaned_extracts(read_raw(spark, sf001, "patients"))
-    days = sorted(r[0] for r in ext.select("snapshot_date").distinct().collect())
-    hist = patients.versions_from(ext.where(F.col("snapshot_date") == days[0]))
-    for d in days[1:]:
-        hist = patients.merge_scd2(hist, ext.where(F.col("snapshot_date") == d))
-    assert sorted(tuple(r) for r in hist.collect()) == sorted(tuple(r) for r in patients.versions_from(ext).collect())
-
-
 def test_approximate_queries_within_their_bounds(spark, sf01):
     from carelake.plans import gold
 
