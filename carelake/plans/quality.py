@@ -9,6 +9,7 @@ columns or rules.
 from __future__ import annotations
 
 import functools
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,11 @@ from carelake.plans import gold as G
 from carelake.plans.gold import DIM_DATE_COLUMNS
 from carelake.plans import silver as S
 from carelake.sources.feed import utc_date_of
+from carelake.session import work_dir
 from carelake.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw
+from carelake.sources.stored import published
+
+LOG = logging.getLogger(__name__)
 
 DATE_WORDS = ["date", "time", "dob", "admission", "discharge"]
 
@@ -297,7 +302,8 @@ def foreign_key_audit(
     """Per declared reference: fact rows and distinct values with no parent (nulls never orphan).
 
     Child keys are counted per value first, so the anti-join sees one row per key
-    value however hot the key. With ``orphans_path`` the orphan rows are written there.
+    value however hot the key. The orphan rows are written to ``orphans_path``, by default
+    a new folder under the shared work folder.
     """
     tables = gold_tables(spark, root, as_of)
     frames = []
@@ -317,8 +323,8 @@ def foreign_key_audit(
                 "orphan_keys",
             )
         )
-    if orphans_path:
-        orphan_rows(tables).write.mode("overwrite").partitionBy("child_table", "child_column").parquet(orphans_path)
+    orphans = published(orphan_rows(tables), orphans_path or work_dir(spark, "orphans"))
+    LOG.info("foreign keys: %d rows without a parent written", orphans.count())
     return _union(frames)
 
 
@@ -375,12 +381,13 @@ def field_checks(spark: SparkSession, root: str) -> DataFrame:
 def raw_field_validation(
     spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, quarantine_path: str | None = None
 ) -> DataFrame:
-    """Non-null and invalid counts of each checked raw field; failing lines can be quarantined."""
+    """Non-null and invalid counts of each checked raw field.
+
+    Failing lines are written to ``quarantine_path``, by default a new folder under the shared work folder.
+    """
     checks = field_checks(spark, root)
-    if quarantine_path:
-        checks.where("invalid").drop("invalid").write.mode("overwrite").partitionBy("table_name", "column_name").parquet(
-            quarantine_path
-        )
+    failing = published(checks.where("invalid").drop("invalid"), quarantine_path or work_dir(spark, "quarantine"))
+    LOG.info("raw fields: %d failing values quarantined", failing.count())
     return checks.groupBy("table_name", "column_name").agg(
         F.count("value").alias("non_null"), F.count_if(F.col("invalid")).alias("invalid")
     )

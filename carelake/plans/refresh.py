@@ -1,10 +1,10 @@
 """The end-to-end daily refresh: land raw sources, build silver and gold, load the warehouse.
 
 One Spark application runs every stage for one run clock ``as_of``. Each write
-replaces exactly what it produces (dynamic partition overwrite for dated data,
-whole-table overwrite for gold and warehouse tables), so running again with the
+replaces exactly what it produces (dynamic partition overwrite for landed data,
+a switch to the new table for silver and gold), so running again with the
 same inputs, also after a stop part-way, leaves every table identical. Any
-failing step raises and fails the run.
+failing step raises and fails the run, and so does a source that couldn't be landed.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import DEFAULT_AS_OF
-from carelake.functions.times import as_of_date, file_date
 from carelake.plans import gold as G
+from carelake.plans import lake as K
 from carelake.plans import silver as S
 from carelake.plans import warehouse as W
 from carelake.session import work_dir
@@ -29,6 +29,7 @@ SILVER_JOBS = {
     "silver_admissions": S.silver_admissions,
     "silver_wards": S.silver_wards,
     "silver_pharmacy": S.silver_pharmacy,
+    "silver_lab_results": S.silver_lab_results,
 }
 
 GOLD_BUILDERS = {
@@ -45,22 +46,6 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def write_silver(df: DataFrame, path: str, as_of: str, by_file_date: bool = False) -> None:
-    """Silver snapshot under the run date (labs: under the date in each file name)."""
-    if by_file_date:
-        out = df.withColumn("file_date", file_date(F.col("source_file")))
-        L.write_dated(out, path, "file_date")
-    else:
-        L.write_dated(df.withColumn("run_date", as_of_date(as_of)), path, "run_date")
-
-
-def read_silver(spark: SparkSession, path: str, as_of: str, by_file_date: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
-    if by_file_date:
-        return df.drop("file_date")
-    return df.where(F.col("run_date") == as_of_date(as_of)).drop("run_date")
-
-
 def warehouse_name(lake_root: str) -> str:
     """A database of its own for each lake."""
     return "carelake_wh_" + hashlib.sha256(lake_root.rstrip("/").encode()).hexdigest()[:24]
@@ -70,42 +55,25 @@ def daily_refresh_into(spark: SparkSession, root: str, lake_root: str, as_of: st
     """Run every stage into ``lake_root`` and report the rows each written table holds."""
     counts: list[tuple[str, str, int]] = []
 
-    # Landing.
-    rel = L.land_relational_extract(spark, root, lake_root)
+    rel = L.land_relational_extract(spark, root, lake_root, strict=True)
     counts.append(("bronze", "land_relational_extract", int(rel.agg(F.sum("row_count")).first()[0] or 0)))
     items = L.landed_items(L.land_pharmacy_feed_from(read_raw(spark, root, "pharmacy_feed"), lake_root), lake_root)
     counts.append(("bronze", "land_pharmacy_feed", items.count()))
-    labs = L.land_lab_drops(spark, root, lake_root)
+    labs = L.land_lab_drops(spark, root, lake_root, strict=True)
     counts.append(("bronze", "land_lab_drops", int(labs.agg(F.sum("row_count")).first()[0] or 0)))
 
-    # Silver.
-    silver_paths = {}
-    for name, job in SILVER_JOBS.items():
-        path = _path(lake_root, "silver", name)
-        write_silver(job(spark, root, as_of), path, as_of)
-        silver_paths[name] = (path, False)
-    lab_path = _path(lake_root, "silver", "silver_lab_results")
-    write_silver(S.silver_lab_results(spark, root, as_of), lab_path, as_of, by_file_date=True)
-    silver_paths["silver_lab_results"] = (lab_path, True)
-    silver = {n: read_silver(spark, p, as_of, by) for n, (p, by) in silver_paths.items()}
+    silver = {name: K.publish_silver(job(spark, root, as_of), lake_root, name, as_of) for name, job in SILVER_JOBS.items()}
     counts += [("silver", n, df.count()) for n, df in silver.items()]
 
-    # Gold.
-    gold_written = {}
-    dim_date_path = _path(lake_root, "gold", "gold_dim_date")
-    G.dim_date(spark, as_of).write.mode("overwrite").parquet(dim_date_path)
-    gold_written["gold_dim_date"] = dim_date_path
-    for name, (src, build) in GOLD_BUILDERS.items():
-        path = _path(lake_root, "gold", name)
-        build(silver[src], as_of).write.mode("overwrite").parquet(path)
-        gold_written[name] = path
-    gold = {n: spark.read.parquet(p) for n, p in gold_written.items()}
+    gold = {"gold_dim_date": K.publish_gold(G.dim_date(spark, as_of), lake_root, "gold_dim_date")}
+    for name, (source, build) in GOLD_BUILDERS.items():
+        gold[name] = K.publish_gold(build(silver[source], as_of), lake_root, name)
     counts += [("gold", n, df.count()) for n, df in gold.items()]
 
-    # Warehouse.
     database = warehouse_name(lake_root)
     W.register_warehouse(spark, _path(lake_root, "warehouse"), database)
-    report = W.full_reload(spark, {n.replace("gold_", "", 1): df for n, df in gold.items()}, database, as_of)
+    tables = {n.replace("gold_", "", 1): df for n, df in gold.items()}
+    report = W.full_reload(spark, tables, database, as_of, rejects_path=_path(lake_root, "rejects"))
     counts += [("warehouse", r["table_name"], spark.table(f"{database}.{r['table_name']}").count()) for r in report.collect()]
 
     return spark.createDataFrame(counts, "layer string, table_name string, row_count long")

@@ -8,10 +8,12 @@ table). Every load is verified by counting the target afterwards.
 
 from __future__ import annotations
 
+import functools
 import logging
-
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,12 +30,14 @@ from pyspark.sql.types import (
 )
 
 from carelake import DEFAULT_AS_OF
+from carelake.functions.numeric import half_even
 from carelake.functions.times import as_of_ts
 from carelake.operators.columns import conform
 from carelake.operators.sequence import sequence_ids
 from carelake.plans import quality as Q
 from carelake.plans.reports import DAILY_ADMISSIONS_VIEW
 from carelake.session import work_dir
+from carelake.sources.stored import StoredTable, published
 
 LOG = logging.getLogger(__name__)
 
@@ -163,14 +167,15 @@ PRIMARY_KEYS = {
 # Column defaults of the warehouse: (column, SQL default).
 DEFAULTS = {"created_at": "current_timestamp()", "is_active": "true", "is_holiday": "false"}
 
+# Days without admissions don't appear; days outside the calendar can't.
 DAILY_ADMISSIONS_SQL = """
-SELECT d.full_date AS admission_date,
-       COUNT(fa.admission_id) AS admission_count,
-       AVG(CAST(fa.length_of_stay_days AS DOUBLE)) AS avg_length_of_stay,
-       COUNT_IF(fa.is_active) AS active_admissions
-FROM {db}.fact_admissions fa
-JOIN {db}.dim_date d ON fa.admission_date_id = d.date_id
-GROUP BY d.full_date
+WITH per_day AS (
+    SELECT admission_date_id AS date_id, count(*) AS stays, avg(double(length_of_stay_days)) AS mean_days, count_if(is_active) AS open_stays
+    FROM {db}.fact_admissions GROUP BY admission_date_id
+)
+SELECT full_date AS admission_date, stays AS admission_count, mean_days AS avg_length_of_stay, open_stays AS active_admissions
+FROM per_day JOIN {db}.dim_date USING (date_id)
+ORDER BY admission_date DESC
 """
 
 
@@ -235,36 +240,100 @@ def prepare_load(name: str, gold: DataFrame, as_of: str) -> tuple[DataFrame, Dat
     return shaped, dropped
 
 
-def full_reload(spark: SparkSession, gold: dict[str, DataFrame], database: str, as_of: str, fail: bool = True) -> DataFrame:
-    """Replace each warehouse table with its gold table and verify the row count after the load."""
-    report = []
+def misfits(name: str, gold: DataFrame) -> F.Column:
+    """All reasons why a gold row doesn't fit its warehouse table, as an array of (column_name, reason, text_value)."""
+
+    def found(column: str, reason: str, when: F.Column, text: F.Column | None = None) -> F.Column:
+        text = F.lit(None).cast("string") if text is None else text
+        return F.when(when, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason"), text.alias("text_value")))
+
+    checks = []
+    key = Q.TABLE_KEYS.get(name)
+    if key in gold.columns:
+        checks.append(found(key, "null_key", F.col(key).isNull()))
+    for column, kind in gold.dtypes:
+        if kind == "string":
+            too_long = F.length(column) > Q.TEXT_LIMITS.get(column, Q.DEFAULT_TEXT_LIMIT)
+            checks.append(found(column, "too_long", too_long, F.col(column)))
+        if column in Q.DECIMAL_COLUMNS:
+            checks.append(found(column, "decimal_range", F.abs(half_even(F.col(column), 2)) >= Q.DECIMAL_LIMIT))
+    return F.array_compact(F.array(*checks))
+
+
+def write_rejects(name: str, gold: DataFrame, path: str) -> None:
+    """Write each row that doesn't fit in full, once per column and reason, replacing this table's earlier rejects."""
+    key = Q.TABLE_KEYS.get(name, "drug_id")
+    rows = gold.select(F.col(key).cast("long").alias("row_key"), F.to_json(F.struct("*")).alias("row"), F.explode(misfits(name, gold)).alias("why"))
+    published(rows.select("row_key", "why.*", "row"), f"{path.rstrip('/')}/{name}")
+
+
+def read_rejects(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The rejected rows of the named tables, with their table, column and reason."""
+    tables = [StoredTable(spark, f"{path.rstrip('/')}/{name}").read().select(F.lit(name).alias("table_name"), "*") for name in names]
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
+def load_table(spark: SparkSession, name: str, gold: DataFrame, database: str, as_of: str, rejects_path: str | None) -> tuple[int, int, int, bool]:
+    """Replace one warehouse table and count it; an empty gold table leaves its target as it is.
+
+    A row without a key can't be loaded. In other rows only the values that don't fit are lost, and the
+    reject table keeps these rows as they were.
+    """
+    rows_read = gold.count()
+    if rows_read == 0:
+        return 0, 0, 0, True
+    if rejects_path:
+        write_rejects(name, gold, rejects_path)
+    shaped, dropped = prepare_load(name, gold, as_of)
+    rows_dropped = dropped.count() if dropped is not None else 0
+    if rows_dropped:
+        LOG.warning("warehouse %s: %d rows with a null key dropped", name, rows_dropped)
+    shaped.write.insertInto(f"{database}.{name}", overwrite=True)
+    loaded = rows_read - rows_dropped
+    return rows_read, rows_dropped, loaded, spark.table(f"{database}.{name}").count() == loaded
+
+
+def full_reload(
+    spark: SparkSession, gold: dict[str, DataFrame], database: str, as_of: str, fail: bool = True, rejects_path: str | None = None
+) -> DataFrame:
+    """Replace each warehouse table with its gold table and verify the row count after the load.
+
+    A table that fails doesn't keep the others from loading. Unless ``fail`` is off, the run fails
+    at the end and names all tables that did.
+    """
+    report, reasons = [], {}
     for name, df in gold.items():
-        rows_read = df.count()
-        if rows_read == 0:
-            report.append((name, 0, 0, 0, True))
-            continue
-        shaped, dropped = prepare_load(name, df, as_of)
-        n_dropped = dropped.count() if dropped is not None else 0
-        if n_dropped:
-            LOG.warning("warehouse %s: %d rows with a null key dropped", name, n_dropped)
-        shaped.write.insertInto(f"{database}.{name}", overwrite=True)
-        loaded = rows_read - n_dropped
-        after = spark.table(f"{database}.{name}").count()
-        report.append((name, rows_read, n_dropped, loaded, after == loaded))
-    out = spark.createDataFrame(
-        report, "table_name string, rows_read long, rows_dropped long, rows_loaded long, success boolean"
-    )
-    failed = [r[0] for r in report if not r[4]]
-    if fail and failed:
-        raise RuntimeError(f"warehouse load failed for: {', '.join(failed)}")
-    return out
+        try:
+            report.append((name, *load_table(spark, name, df, database, as_of, rejects_path)))
+            if not report[-1][-1]:
+                reasons[name] = "the table's count differs from the rows loaded"
+        except (PySparkException, Py4JJavaError) as error:
+            LOG.exception("warehouse %s: the load failed", name)
+            report.append((name, None, None, None, False))
+            reasons[name] = str(error).splitlines()[0]
+    if fail and reasons:
+        raise RuntimeError("The warehouse load failed for " + "; ".join(f"{name}: {reason}" for name, reason in reasons.items()))
+    return spark.createDataFrame(report, "table_name string, rows_read long, rows_dropped long, rows_loaded long, success boolean")
 
 
 def warehouse_full_reload(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Register a warehouse under the shared work folder and reload every table from gold."""
     database = f"carelake_wh_{uuid.uuid4().hex[:8]}"
-    register_warehouse(spark, work_dir(spark, "warehouse"), database)
-    return full_reload(spark, Q.gold_tables(spark, root, as_of), database, as_of)
+    folder = work_dir(spark, "warehouse")
+    register_warehouse(spark, folder, database)
+    return full_reload(spark, Q.gold_tables(spark, root, as_of), database, as_of, rejects_path=f"{folder}-rejects")
+
+
+def warehouse_load_rejects(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, rejects_path: str | None = None) -> DataFrame:
+    """Write the gold rows whose values don't fit the warehouse tables to the reject tables, and list them.
+
+    The calendar is made to fit and isn't checked.
+    """
+    path = rejects_path or work_dir(spark, "rejects")
+    gold = {name: df for name, df in Q.gold_tables(spark, root, as_of).items() if name != "dim_date"}
+    for name, df in gold.items():
+        write_rejects(name, df, path)
+    return read_rejects(spark, path, list(gold)).select("table_name", "row_key", "column_name", "reason", "text_value")
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
@@ -286,4 +355,25 @@ WAREHOUSE_FULL_RELOAD_SQL = (
     + "\n) r(table_name, rows_read, rows_dropped, rows_loaded, success)"
 )
 
-REFERENCE_SQL = {"warehouse_full_reload": WAREHOUSE_FULL_RELOAD_SQL}
+
+
+def _rejects_sql(name: str, key: str, texts: dict[str, int], decimals: list[str]) -> str:
+    rows = [] if name == "fact_pharmacy_stock" else [f"SELECT {key}, '{key}', 'null_key', NULL FROM g WHERE {key} IS NULL"]
+    rows += [f"SELECT {key}, '{c}', 'too_long', {c} FROM g WHERE length({c}) > {n}" for c, n in texts.items()]
+    rows += [f"SELECT {key}, '{c}', 'decimal_range', NULL FROM g WHERE abs(round_even({c}, 2)) >= 100000000" for c in decimals]
+    union = " UNION ALL ".join(rows)
+    return f"SELECT '{name}' AS table_name, * FROM (WITH g AS ({Q._GOLD_SQL[name]}) {union}) r(row_key, column_name, reason, text_value)"
+
+
+WAREHOUSE_LOAD_REJECTS_SQL = "\nUNION ALL\n".join(
+    [
+        _rejects_sql("dim_patient", "patient_id", {"first_name": 100, "last_name": 100}, []),
+        _rejects_sql("dim_ward", "ward_id", {"ward_name": 100}, []),
+        _rejects_sql("dim_drug", "drug_id", {"drug_name": 200}, []),
+        _rejects_sql("fact_admissions", "admission_id", {}, ["length_of_stay_hours", "length_of_stay_days"]),
+        _rejects_sql("fact_lab_turnaround", "test_id", {"test_name": 200, "result": 100}, ["turnaround_hours"]),
+        _rejects_sql("fact_pharmacy_stock", "drug_id", {}, ["stock_percentage", "days_of_supply"]),
+    ]
+)
+
+REFERENCE_SQL = {"warehouse_full_reload": WAREHOUSE_FULL_RELOAD_SQL, "warehouse_load_rejects": WAREHOUSE_LOAD_REJECTS_SQL}

@@ -28,12 +28,27 @@ from carelake.sources.raw import read_raw
 LOG = logging.getLogger(__name__)
 
 # Spark reports some damaged files by an exception that has no Python class of its own.
-UNREADABLE = (PySparkException, Py4JJavaError)
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# What it says about files that are missing or damaged. Other errors, such as a full disk, are no fault of a source.
+UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE", "FAILED_READ_FILE", "is not a Parquet file")
 
 RELATIONAL_TABLES = ("patients", "admissions", "wards")
 LAB_LAYOUTS = (("A", "lab_results_a"), ("B", "lab_results_b"))
 
 
+def _skip(name: str, error: Exception) -> None:
+    """Log a source that can't be read; raise any other error again."""
+    if not any(sign in str(error) for sign in UNREADABLE):
+        raise error
+    LOG.error("landing: %s can't be read and was skipped: %s", name, str(error)[:500])
+
+
+def _demand_all(wanted: Iterable[str], skipped: Iterable[str]) -> None:
+    missing = sorted(set(wanted) & set(skipped))
+    if missing:
+        raise RuntimeError(f"These sources could not be landed, the others were: {', '.join(missing)}")
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -52,35 +67,39 @@ def write_dated(df: DataFrame, path: str, date_col: str, fmt: str = "parquet", e
 
 
 def land_relational_extract_from(
-    tables: dict[str, DataFrame | None], out_root: str, dates: Iterable | None = None
+    tables: dict[str, DataFrame | None], out_root: str, dates: Iterable | None = None, strict: bool = False
 ) -> DataFrame | None:
     """Land each extract under its snapshot date as Parquet and CSV; report rows per table and date.
 
     ``tables`` maps a name to its frame, or None when it could not be read; such a
-    table is skipped (it yields no report row) and the others still land.
+    table is skipped (it yields no report row) and the others still land. With
+    ``strict``, a skipped table is an error once the others have landed.
     """
-    reports = []
+    reports, skipped = [], []
     wanted = [F.lit(d).cast("date") for d in dates] if dates else None
     for name, df in tables.items():
         if df is None:
             LOG.warning("landing: table %s could not be read; skipped, the others still land", name)
+            skipped.append(name)
             continue
         if wanted is not None:
             df = df.where(F.col("snapshot_date").isin(*wanted))
-        if _is_empty(df, name):
-            LOG.info("landing: table %s has no rows to land; earlier data left in place", name)
-            continue
         try:
+            if df.isEmpty():
+                LOG.info("landing: table %s has no rows to land; earlier data left in place", name)
+                continue
             write_dated(df, _join(out_root, "bronze", name, "parquet"), "snapshot_date")
             write_dated(df, _join(out_root, "bronze", name, "csv"), "snapshot_date", fmt="csv")
-        except UNREADABLE as error:
-            LOG.error("landing: table %s failed and was skipped: %s", name, str(error)[:500])
+        except SPARK_ERRORS as error:
+            _skip(name, error)
+            skipped.append(name)
             continue
         reports.append(
             df.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "snapshot_date", "row_count"
             )
         )
+    _demand_all(tables if strict else (), skipped)
     if not reports:
         return None
     out = reports[0]
@@ -89,30 +108,21 @@ def land_relational_extract_from(
     return out
 
 
-def _is_empty(df: DataFrame, name: str) -> bool:
-    """Whether nothing can be landed: no rows, or none that can be read."""
-    try:
-        return df.isEmpty()
-    except UNREADABLE as error:
-        LOG.error("landing: %s can't be read and was skipped: %s", name, str(error)[:500])
-        return True
-
-
 def _read_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         df = read_raw(spark, root, name)
         _ = df.schema
         return df
-    except UNREADABLE as error:
-        LOG.error("landing: %s can't be opened: %s", name, str(error)[:500])
+    except SPARK_ERRORS as error:
+        _skip(name, error)
         return None
 
 
-def land_relational_extract(spark: SparkSession, root: str, out_root: str | None = None, dates=None) -> DataFrame:
+def land_relational_extract(spark: SparkSession, root: str, out_root: str | None = None, dates=None, strict: bool = False) -> DataFrame:
     """Land patients, admissions and wards; one row per table and landed snapshot date."""
     out_root = out_root or work_dir(spark, "lake")
     tables = {n: _read_or_none(spark, root, n) for n in RELATIONAL_TABLES}
-    report = land_relational_extract_from(tables, out_root, dates)
+    report = land_relational_extract_from(tables, out_root, dates, strict)
     if report is None:
         return spark.createDataFrame([], "table_name string, snapshot_date date, row_count long")
     return report
@@ -148,26 +158,34 @@ def land_pharmacy_feed(spark: SparkSession, root: str, out_root: str | None = No
     )
 
 
-def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str) -> DataFrame | None:
-    """Land each layout's files under the date in their name, plus an untouched CSV copy per file."""
-    reports = []
+def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str, strict: bool = False) -> DataFrame | None:
+    """Land each layout's files under the date in their name, plus a CSV copy per file with every value as it came.
+
+    With ``strict``, a layout that can't be read is an error once the other has landed.
+    """
+    reports, skipped = [], []
     for layout, df in layouts.items():
         if df is None:
             LOG.warning("landing: lab layout %s could not be read; skipped, the others still land", layout)
-            continue
-        if _is_empty(df, layout):
+            skipped.append(layout)
             continue
         dated = df.withColumn("file_date", file_date(F.col("source_file")))
-        write_dated(dated, _join(out_root, "bronze", "lab_results", f"layout={layout}", "parquet"), "file_date")
-        write_dated(
-            dated, _join(out_root, "bronze", "lab_results", f"layout={layout}", "original"), "file_date", fmt="csv",
-            extra_partitions=["source_file"],
-        )
+        folder = _join(out_root, "bronze", "lab_results", f"layout={layout}")
+        try:
+            if df.isEmpty():
+                continue
+            write_dated(dated, f"{folder}/parquet", "file_date")
+            write_dated(dated, f"{folder}/original", "file_date", fmt="csv", extra_partitions=["source_file"])
+        except SPARK_ERRORS as error:
+            _skip(layout, error)
+            skipped.append(layout)
+            continue
         reports.append(
             dated.groupBy("source_file", "file_date").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(layout).alias("layout"), "source_file", "file_date", "row_count"
             )
         )
+    _demand_all(layouts if strict else (), skipped)
     if not reports:
         return None
     out = reports[0]
@@ -176,11 +194,11 @@ def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str) ->
     return out
 
 
-def land_lab_drops(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def land_lab_drops(spark: SparkSession, root: str, out_root: str | None = None, strict: bool = False) -> DataFrame:
     """Land both lab layouts; one row per layout and file with its date and row count."""
     out_root = out_root or work_dir(spark, "lake")
     layouts = {layout: _read_or_none(spark, root, name) for layout, name in LAB_LAYOUTS}
-    report = land_lab_drops_from(layouts, out_root)
+    report = land_lab_drops_from(layouts, out_root, strict)
     if report is None:
         return spark.createDataFrame([], "layout string, source_file string, file_date date, row_count long")
     return report

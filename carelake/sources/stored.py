@@ -85,12 +85,13 @@ class StoredTable:
         schema = StructType.fromJson(state.schema)
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{f}" for f in folders])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{f}" for f in folders]).select(*schema.names)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as written."""
+    def replace(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace the whole table, with a folder for each value of ``by`` if given, and return it as written."""
         state, folder = self.state(), uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+        writer.parquet(f"{self.path}/data/{folder}")
         self._record(State(state.version + 1, rows.schema.jsonValue(), added=(folder,)))
         return self.read()
 
@@ -118,6 +119,6 @@ class StoredTable:
         )
 
 
-def published(rows: DataFrame, path: str) -> DataFrame:
+def published(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` in one step, and return what readers find there now."""
-    return StoredTable(rows.sparkSession, path).replace(rows)
+    return StoredTable(rows.sparkSession, path).replace(rows, by)

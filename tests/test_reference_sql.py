@@ -11,14 +11,13 @@ import duckdb
 import pytest
 
 from carelake.oracle import reference_sql
-from carelake.plans import admissions, gold, labs, patients, pharmacy, quality, refresh, reports, silver, warehouse
+from carelake.plans import admissions, labs, lake, patients, pharmacy, quality, refresh, reports, warehouse
 from carelake.sources import landing
 
 RAW = ["patients", "wards", "admissions", "pharmacy_stock", "pharmacy_feed", "lab_results_a", "lab_results_b"]
 
 QUERIES = {
-    **{n: getattr(silver, n) for n in ["silver_patients", "silver_admissions", "silver_wards", "silver_pharmacy", "silver_lab_results"]},
-    **{n: getattr(gold, n) for n in dir(gold) if n.startswith("gold_")},
+    **{n: getattr(lake, n) for n in dir(lake) if n.startswith(("silver_", "gold_"))},
     **{n: getattr(reports, n) for n in dir(reports) if not n.startswith("_")},
     **{n: getattr(admissions, n) for n in dir(admissions) if not n.startswith("_")},
     **{n: getattr(labs, n) for n in dir(labs) if not n.startswith("_")},
@@ -27,6 +26,7 @@ QUERIES = {
     **{n: getattr(quality, n) for n in dir(quality) if not n.startswith("_")},
     **{n: getattr(landing, n) for n in ["land_relational_extract", "land_lab_drops", "land_pharmacy_feed"]},
     "warehouse_full_reload": warehouse.warehouse_full_reload,
+    "warehouse_load_rejects": warehouse.warehouse_load_rejects,
     "daily_refresh": refresh.daily_refresh,
 }
 
