@@ -10,6 +10,7 @@ empty) gives null, row by row; nothing is inferred from other rows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ def iso_timestamp(c: Column) -> Column:
     return F.when(c.rlike(ISO_TIMESTAMP), F.when(c.rlike(ZONE_SUFFIX), zoned).otherwise(c.try_cast("timestamp_ntz")))
 
 
+def first_format(c: Column, formats: Sequence[str]) -> Column:
+    """Text as a ``timestamp_ntz`` by the first of Spark's datetime patterns that fits all of it, else null.
+
+    Impossible dates such as 31 February fit no pattern.
+    """
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    # Read as UTC, so that the session's time zone can't shift or refuse a time.
+    instants = [F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(f"{f}X")) for f in formats]
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.coalesce(*instants, F.lit(None).cast("timestamp"))), epoch)
+
+
 def iso_date(c: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; other text or impossible dates give null."""
     return F.when(c.rlike(ISO_DATE), c.try_cast("date"))

@@ -21,7 +21,7 @@ from carelake.sources.stored import StoredTable, published
 
 
 def silver_path(lake_root: str, name: str, as_of: str = DEFAULT_AS_OF) -> str:
-    return f"{lake_root.rstrip('/')}/silver/{name}/run_date={as_of[:10]}"
+    return f"{lake_root.rstrip('/')}/silver/{name}/run_date={str(as_of)[:10]}"
 
 
 def gold_path(lake_root: str, name: str) -> str:
