@@ -129,10 +129,15 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
 
-def _sample(docs: DataFrame, rows: int) -> Rows:
-    """Features of up to ``rows`` whole documents and ``SAMPLE_BYTES`` of text, in the order of a hash of their ids."""
-    order = F.xxhash64(F.lit(13), "doc_id")
-    first = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.octet_length("text").alias("size")).orderBy(order, "doc_id").limit(rows).collect()
+def _sample(docs: DataFrame, rows: int, among: DataFrame | None = None) -> Rows:
+    """Features of up to ``rows`` whole documents and ``SAMPLE_BYTES`` of text, in the order of a hash of their ids.
+
+    ``among`` names the ids to choose from. Only ids and sizes are joined and sorted; texts stay where they are read.
+    """
+    sizes = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.octet_length("text").alias("size"))
+    if among is not None:
+        sizes = sizes.join(among, "doc_id", "left_semi")
+    first = sizes.orderBy(F.xxhash64(F.lit(13), "doc_id"), "doc_id").limit(rows).collect()
     total = np.cumsum([row["size"] or 0 for row in first])
     ids = sorted({row["doc_id"] for row, bytes_so_far in zip(first, total) if bytes_so_far <= SAMPLE_BYTES})
     chosen = docs.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long")
@@ -142,17 +147,17 @@ def _sample(docs: DataFrame, rows: int) -> Rows:
     return np.array([f for one in lists for f in one], np.int64), np.cumsum([0, *map(len, lists)])
 
 
-def learned(toxic: DataFrame, unlabelled: DataFrame, prior: float, toxic_rows: int = 1500, unlabelled_rows: int = 5000) -> Model:
-    """Learn from toxic and from unlabelled documents, of which the share ``prior`` is toxic.
+def learned(docs: DataFrame, toxic: DataFrame, prior: float, toxic_rows: int = 1500, unlabelled_rows: int = 5000) -> Model:
+    """Learn from documents of which the share ``prior`` is toxic, though only those in ``toxic`` are known to be.
 
-    Both tables need ``doc_id`` (long) and ``text``. Whole documents are sampled, at most as many as
-    the last arguments say and 50 MB of text a table; these bounds hold for learning only. Rows without
-    an id teach nothing, and repeated ids count once. Without toxic examples every text
-    scores the prior.
+    ``docs`` needs ``doc_id`` (long) and ``text``, ``toxic`` only ``doc_id``; other columns are ignored. Whole
+    documents are sampled, at most as many as the last arguments say and 50 MB of text for either side; these
+    bounds hold for learning only. Rows without an id teach nothing, and repeated ids count once. Without toxic
+    examples every text scores the prior.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
-    examples, others = _sample(toxic, toxic_rows), _sample(unlabelled, unlabelled_rows)
-    if len(examples[1]) < 2 or len(others[1]) < 2:
+    examples, others = _sample(docs, toxic_rows, toxic), _sample(docs, unlabelled_rows)
+    if len(examples[1]) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
     return learn(examples, others, prior)
 
@@ -162,7 +167,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = texts_of(read_table(spark, root, "documents"))
     labels = read_table(spark, root, "labels").where(training_rows() & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    unlabelled = docs.where(training_rows())
-    model = learned(unlabelled.join(labels.where("toxic = 1"), "doc_id", "left_semi"), unlabelled, prior)
+    model = learned(docs.where(training_rows()), labels.where("toxic = 1"), prior)
     scored = docs.select("doc_id", (~training_rows()).alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

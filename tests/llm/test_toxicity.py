@@ -23,7 +23,7 @@ def test_held_out_documents(spark, data_dir):
 
 
 def test_toxic_text_is_found_among_unlabelled_text(documents):
-    # Made-up texts: the word "vile" stands for abuse, and a fifth of the unlabelled ones hold it too.
+    # Made-up texts: the word "vile" stands for abuse, and a fifth of the texts that nobody confirmed hold it too.
     rng = random.Random(5)
     words = [f"word{i}" for i in range(200)]
 
@@ -32,7 +32,7 @@ def test_toxic_text_is_found_among_unlabelled_text(documents):
 
     bad = documents([(i, text(True)) for i in range(150)] + [(None, "vile"), (1, "repeated id")])
     other = documents([(1000 + i, text(i % 5 == 0)) for i in range(600)])
-    model = learned(bad, other, 0.2)
+    model = learned(bad.union(other), bad.select("doc_id"), 0.36)
     tested = documents([(1, text(True)), (2, text(False)), (3, None), (4, ""), (5, text(False) * 20_000 + " vile"), (5, text(True)), (None, "!!")])
     got = tested.withColumn("score", F.lit("own")).select("doc_id", toxicity.toxicity("text", model).alias("chance")).collect()
     assert len(got) == 7 and all(0 <= r.chance <= 1 for r in got)
@@ -42,7 +42,7 @@ def test_toxic_text_is_found_among_unlabelled_text(documents):
 
 def test_without_examples_all_texts_score_the_prior(documents):
     docs = documents([(1, "some text"), (2, None)])
-    model = learned(docs.limit(0), docs, 0.25)
+    model = learned(docs, docs.select("doc_id").limit(0), 0.25)
     assert [round(r[0], 9) for r in docs.select(toxicity.toxicity("text", model)).collect()] == [0.25, 0.25]
 
 
