@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.text import saved
+from carelake.llm.text import discard, saved_at
+from carelake.session import work_dir
 
 
 def _to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -26,7 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
     then smaller neighbours to the least one known end, after a logarithmic number, in
     stars around the least nodes.
     """
-    stars = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    spark, path = edges.sparkSession, work_dir(edges.sparkSession, "links")
+    stars = saved_at(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), path)
     state = None
     while True:
         now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -36,4 +38,6 @@ def components(edges: DataFrame) -> DataFrame:
             )
         state = now
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        stars = saved(_to_least(_to_least(both, larger_only=True), larger_only=False), "links")
+        done, path = path, work_dir(spark, "links")
+        stars = saved_at(_to_least(_to_least(both, larger_only=True), larger_only=False), path)
+        discard(spark, done)

@@ -8,6 +8,7 @@ around it, and all its words must match.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.text import read_table, rolled_hash, row_of, run_starts, text_slices, texts_of, word_hashes
+from carelake.llm.text import read_table, rolled_hash, row_of, run_starts, text_slices, texts_of, without_ids, word_hashes
 
 WINDOW = 10
 SHINGLE = 3
@@ -174,6 +175,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // BLOCK_BYTES))
+    # With several blocks, a row's results meet again by a fingerprint of the row, however often it is repeated.
+    rows = docs
+    if blocks > 1:
+        docs = rows.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
     found = []
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
@@ -182,16 +187,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             found.append(_find_block(docs, windows))
     if not found:
         none = benchmark_windows(["-"], pa.array(["-a-"]), window)
-        empty = docs.mapInArrow(_window_finder(none, np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), []), "doc_id long, n_words long, spans array<array<long>>, items array<string>")
+        empty = rows.mapInArrow(_window_finder(none, np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), []), "doc_id long, n_words long, spans array<array<long>>, items array<string>")
         return empty
-    if len(found) == 1:
+    if blocks == 1:
         return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
+    every = functools.reduce(DataFrame.unionByName, found).groupBy(F.col("doc_id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")
     )
+    return rows.select("doc_id", F.xxhash64("doc_id", "text").alias("row")).join(every, "row").drop("row")
 
 
 def covered_words(spans: str = "spans") -> F.Column:
@@ -203,8 +206,7 @@ def covered_words(spans: str = "spans") -> F.Column:
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    bad = find_passages(docs, benchmark, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, F.col("doc_id") == F.col("_id"), "left_anti")
+    return without_ids(docs, find_passages(docs, benchmark, window).where(F.size("spans") > 0).select("doc_id").distinct())
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.ranking import hash_slice, ranked, seeded_hash
-from carelake.llm.text import read_table, saved
+from carelake.llm.text import read_table, saved, unused
 
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
@@ -142,9 +142,10 @@ def mix(docs: DataFrame, seed: int = SEED, **targets) -> DataFrame:
 def mixed(docs: DataFrame, seed: int = SEED, **targets) -> DataFrame:
     """The mix itself: documents with all their columns, each as often as it is taken."""
     own = docs.columns
-    plan = mix(docs, seed, **targets).groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("_repeats")).where("_repeats > 0")
-    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*own)
+    key, times = unused(docs, "_id"), unused(docs, "_repeats")
+    plan = mix(docs, seed, **targets).groupBy(F.col("doc_id").alias(key)).agg(F.max("repeats").alias(times)).where(F.col(times) > 0)
+    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col(key)))
+    return taken.select(*own, F.explode(F.sequence(F.lit(1), F.col(times))).alias(times)).select(*own)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.ranking import hash_slice, ranked, seeded_hash
-from carelake.llm.text import read_table, saved
+from carelake.llm.text import read_table, saved, unused
 
 SHARDS = 40
 SEED = 17
@@ -48,9 +48,10 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFram
     own = [c for c in docs.columns if c not in ("shard", "slot")]
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("source"))
     plan = shard_plan(docs.select("doc_id", "source"), shards, seed)
-    plan = plan.select(F.col("doc_id").alias("_id"), copy.alias("_copy_of"), "shard", "slot")
-    numbered = docs.select(*own).withColumn("_copy", copy)
-    return numbered.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_copy_of"))).select(*own, "shard", "slot")
+    key, which, place = unused(docs, "_id"), unused(docs, "_copy_of"), unused(docs, "_copy")
+    plan = plan.select(F.col("doc_id").alias(key), copy.alias(which), "shard", "slot")
+    numbered = docs.select(*own).withColumn(place, copy)
+    return numbered.join(plan, F.col("doc_id").eqNullSafe(F.col(key)) & (F.col(place) == F.col(which))).select(*own, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.components import components
 from carelake.llm.repeats import first_of
-from carelake.llm.text import mix, read_table, rolled_hash, row_of, run_starts, saved, setting, signed, spans_hash, text_slices, texts_of, word_hashes
+from carelake.llm.text import mix, read_table, rolled_hash, row_of, run_starts, saved, setting, signed, spans_hash, text_slices, texts_of, without_ids, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -300,7 +300,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERC
         placed = clusters.join(sizes, "component").withColumn("part", part)
         one_each = own.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         members = one_each.join(placed, "node")
-        texts = docs.join(members, "doc_id")
+        # Members grow with the corpus, so they are never broadcast.
+        texts = docs.join(members.hint("merge"), "doc_id")
         others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
         blocks = texts.withColumn("other", F.explode(others)).select(
             F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node", "text"
@@ -315,9 +316,16 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERC
 
 
 def one_of_each(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents without near copies: of each component the one with the least id stays."""
-    groups = similar_documents(docs, width, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(groups, F.col("doc_id") == F.col("_id"), "left_anti")
+    """The documents without near copies: of each component the one with the least id stays.
+
+    Of several rows with one id, one stays. Rows without an id are never taken for copies. All columns are kept.
+    """
+    kept = without_ids(docs, similar_documents(docs, width, percent).where("component_id <> doc_id"))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return without_ids(kept, repeated).unionByName(once)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -52,13 +52,36 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
     Shuffle files of the steps before it are no longer needed then, so Spark may drop them.
     """
+    return saved_at(df, work_dir(df.sparkSession, name))
+
+
+def saved_at(df: DataFrame, path: str) -> DataFrame:
+    """``saved`` for a new folder that ``discard`` can remove when no step needs it any more."""
     spark = df.sparkSession
-    path = work_dir(spark, name)
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote with ``saved_at``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table doesn't have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't among ``ids``, with their columns as they are."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = x ^ (x >> _U64(30))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.llm import decontaminate
 from carelake.llm.decontaminate import benchmark_windows, covered_words, find_passages, without_passages
 from carelake.llm.gru import log_probabilities, new_network, score, step, train
 from carelake.llm.langid import document_languages, identify, labelled_sample, suffix_automaton
@@ -117,6 +118,15 @@ def test_benchmark_search_matches_brute_force(spark, documents):
     assert find_passages(documents(rows), benchmark.where("false")).where("size(spans) > 0").count() == 0
 
 
+def test_repeated_rows_stay_apart_however_many_blocks_a_benchmark_has(spark, documents, monkeypatch):
+    items = spark.createDataFrame([(str(i), f"made up item number {i} about the river") for i in range(30)], "item_id string, text string")
+    rows = [(i % 8, f"it says made up item number {i % 8} about the river and item number 9 about") for i in range(16)] + [(3, "another text"), (None, None)]
+    get = lambda: sorted((str(r.doc_id), r.n_words, r.spans, sorted(r["items"])) for r in find_passages(documents(rows), items, window=5).collect())
+    one_block = get()
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 300)
+    assert get() == one_block and len(one_block) == 18
+
+
 def test_windows_of_short_and_long_items():
     w = benchmark_windows(["a", "b", "c"], pa.array(["one two", "", "a b c d e f g h i j k"]))
     assert w.item.tolist() == [2, 2, 0] and w.length.tolist() == [10, 10, 2]

@@ -27,3 +27,15 @@ def test_languages_are_named_by_the_text(spark, documents):
     assert got == {i: "en" if i < 5 or i == 9 else "de" for i in [*range(11), *range(100, 400)]}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in known_language(spark, unlabelled, "").collect()} == {*range(11), *range(100, 400)}
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, documents, sf001):
+    # Made-up texts in columns named like those the operators use themselves.
+    rows = [(i, f"the river {i} and stone number {i} ran by the old mill {i * 7} " * 5, "en", "ab"[i % 2]) for i in range(40)]
+    extra = {name: F.concat(F.lit(name), "doc_id") for name in ("_id", "_ID_", "_repeats", "_copy", "_copy_of", "score", "lang_pred", "others", "n", "row", "node")}
+    docs = documents(rows).withColumns(extra)
+    for name, stage in STAGES:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns[: len(docs.columns)] == docs.columns, name
+        found = kept.collect()
+        assert found and all(r[c] == f"{c}{r.doc_id}" for r in found for c in extra), name

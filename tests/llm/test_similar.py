@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from carelake.llm.components import components
-from carelake.llm.similar import CELLS, bucket_keys, link_sets, similar_documents, split_sets
+from carelake.llm.similar import CELLS, bucket_keys, link_sets, one_of_each, similar_documents, split_sets
 
 
 def shingles(text, width):
@@ -101,3 +101,10 @@ def test_missing_ids_repeats_and_no_rows(documents):
     got = similar_documents(documents([(3, text), (3, text), (None, text), (2, text)])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (2, 2), (3, 2), (3, 2)]
     assert similar_documents(documents([(1, "a")]).where("false")).count() == 0
+
+
+def test_one_document_of_each_group_stays(documents):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(4, text), (2, text + " more"), (2, text + " more"), (7, "something else"), (7, "something else"), (8, None), (8, None), (None, text), (None, text)]
+    got = one_of_each(documents(rows))
+    assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 0, 2, 7, 8] and got.columns == ["doc_id", "text", "lang", "source"]
