@@ -24,8 +24,11 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     Given labels are what is learned from; a wrong one is put right unless its own document is
     in the sample. Without any labels, all documents are ``und``.
     """
-    found = identify(docs.where(F.col("text").rlike(r"\p{L}")), docs.select("doc_id", "text", "lang"))
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # All other columns travel in one, where no name of theirs can clash.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    found = identify(docs.where(F.col("text").rlike(r"\p{L}")).select("text", others), docs.select("doc_id", "text", "lang"))
+    kept = {"text": F.col("text"), "lang": F.col("lang_pred").alias("lang")}
+    return found.select(*[kept.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
