@@ -393,39 +393,6 @@ def raw_field_validation(
     )
 
 
-def lake_inventory(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Files, bytes and Parquet records per top-level dataset under ``root``, with a total.
-
-    File sizes come from a listing scan that never reads file contents; record
-    counts come from Parquet footers (no data pages are read).
-    """
-    base = root.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(base)
-        .select("path", "length")
-    )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + base.replace(".", r"\.") + "/", "")
-    dataset = F.regexp_extract(rel, r"^([^/]+)", 1)
-    per_file = files.select(F.col("path").alias("file_path"), dataset.alias("dataset"), "length")
-    records = (
-        spark.read.option("recursiveFileLookup", "true")
-        .parquet(base)
-        .select(F.col("_metadata.file_path").alias("file_path"))
-        .groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    joined = per_file.join(records, "file_path", "left")
-    per = joined.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"), F.sum("records").cast("long").alias("records")
-    )
-    total = per.agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.sum("records").alias("records")).select(
-        F.lit("TOTAL").alias("dataset"), "files", "bytes", "records"
-    )
-    return per.unionByName(total).select("dataset", F.col("files").cast("long"), "bytes", F.col("records").cast("long"))
-
-
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
 
 

@@ -10,25 +10,36 @@ per layout) are the only thing brought to the driver, to fix the output columns.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from carelake.session import materialize
+from carelake.sources.checked import check_csv_files
 
-def widest_line(spark: SparkSession, root: str, glob: str) -> int:
-    """The most fields any line may have, counted by its commas."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
-    return (lines.agg(F.max(F.length("value") - F.length(F.translate("value", ",", "")))).first()[0] or 0) + 1
+LOG = logging.getLogger(__name__)
 
 
-def read_csv_by_header(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+def read_csv_by_header(spark: SparkSession, root: str, glob: str = "*.csv*", checked: DataFrame | None = None) -> DataFrame:
     """Every CSV file under ``root`` (recursively), columns by header name, plus ``source_file``.
 
     Values stay text, as landed; a column missing from a file's header is null for
     that file's rows. ``source_file`` is the file's base name and ``line_no`` the
     1-based data line within it (header excluded), unless the files carry one.
+
+    ``checked`` is the result of ``check_csv_files``, if the caller has it. Files with a problem are
+    left out whole, and reported in the log; all others are read.
     """
-    max_columns = widest_line(spark, root, glob)
+    checked = materialize(check_csv_files(spark, root, glob)) if checked is None else checked
+    bad = checked.where("problem is not null").select(F.col("path").alias("_path"), "problem")
+    for row in bad.collect():
+        LOG.error("%s was skipped: %s", row["_path"], row["problem"])
+    headers = [r[0] for r in checked.where("problem is null").select("header").distinct().collect()]
+    if not headers:
+        return spark.createDataFrame([], "source_file string, line_no int")
+    max_columns = max(map(len, headers))
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
     raw = (
         spark.read.schema(schema)
@@ -37,6 +48,7 @@ def read_csv_by_header(spark: SparkSession, root: str, glob: str = "*.csv") -> D
         .option("pathGlobFilter", glob)
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("ignoreCorruptFiles", "true")
         .csv(root)
         .select(
             F.col("_metadata.file_path").alias("_path"),
@@ -44,9 +56,9 @@ def read_csv_by_header(spark: SparkSession, root: str, glob: str = "*.csv") -> D
             F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_v"),
         )
     )
+    raw = raw.join(F.broadcast(bad.select("_path")), "_path", "left_anti")
     w = Window.partitionBy("_path").orderBy("_rid")
     tagged = raw.withColumns({"_h": F.first("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)), "_n": F.row_number().over(w)})
-    headers = [r[0] for r in tagged.where(F.col("_n") == 1).select("_v").distinct().collect()]
     names: list[str] = []
     for h in headers:
         for name in h:
