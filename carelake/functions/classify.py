@@ -131,12 +131,12 @@ def drug_category(category: Column) -> Column:
 
 
 def keyword_match_words(c: Column, rules, default: str, whole_words: set[str]) -> Column:
-    """As ``keyword_match``, but the keywords in ``whole_words`` must stand as whole words."""
+    """As ``keyword_match``, but the keywords in ``whole_words`` must stand alone, with no letter or digit beside them."""
     expr = None
     for label, kws in rules:
         cond = None
         for w in kws:
-            hit = c.rlike(r"(^|[^a-z])" + w + r"([^a-z]|$)") if w in whole_words else c.contains(w)
+            hit = c.rlike(r"(^|[^\p{L}\p{Nd}])" + w + r"([^\p{L}\p{Nd}]|$)") if w in whole_words else c.contains(w)
             cond = hit if cond is None else (cond | hit)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["silver", "gold", "reports", "admissions", "labs", "pharmacy", "patients", "quality", "warehouse", "refresh", "dashboard"]
+PLAN_MODULES = ["silver", "gold", "reports", "admissions", "labs", "pharmacy", "patients", "quality", "warehouse", "refresh", "dashboard", "pathways"]
 
 AS_OF = "TIMESTAMP '2025-12-31 06:00:00'"
 

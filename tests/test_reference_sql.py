@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from carelake.oracle import reference_sql
-from carelake.plans import admissions, dashboard, labs, lake, patients, pharmacy, quality, refresh, reports, warehouse
+from carelake.plans import admissions, dashboard, labs, lake, pathways, patients, pharmacy, quality, refresh, reports, warehouse
 from carelake.sources import landing
 
 RAW = ["patients", "wards", "admissions", "pharmacy_stock", "pharmacy_feed", "lab_results_a", "lab_results_b"]
@@ -28,6 +28,8 @@ QUERIES = {
     "warehouse_full_reload": warehouse.warehouse_full_reload,
     "warehouse_load_rejects": warehouse.warehouse_load_rejects,
     "daily_refresh": refresh.daily_refresh,
+    "patient_timeline": pathways.patient_timeline,
+    "diagnostic_waiting_times": pathways.diagnostic_waiting_times,
     "operations_dashboard_daily": dashboard.operations_dashboard_daily,
 }
 
