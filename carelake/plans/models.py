@@ -23,11 +23,11 @@ from carelake import DEFAULT_AS_OF
 from carelake.functions.times import as_of_ts
 from carelake.plans import admissions as A
 from carelake.plans import gold as G
+from carelake.session import materialize
 
 CATEGORICAL = ["ward_type", "triage_level", "age_group", "gender"]
 HOLDOUT_BUCKETS = 5  # one fifth of stays, by hashed admission id, is held out
 FORECAST_DAYS = 14
-FORECAST_WEEKS = 8
 READMISSION_DAYS = 30
 
 
@@ -66,19 +66,18 @@ def completed_stays(features: DataFrame) -> DataFrame:
     )
 
 
-def fit_stay_model(train: DataFrame) -> PipelineModel:
-    reg = LinearRegression(featuresCol="features", labelCol="length_of_stay_days", regParam=0.01, elasticNetParam=0.0)
+def fit_stay_model(train: DataFrame, label: str = "length_of_stay_days") -> PipelineModel:
+    reg = LinearRegression(featuresCol="features", labelCol=label, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[*_encoder(), reg]).fit(train)
 
 
 def length_of_stay_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Predicted length of stay (days) and expected discharge for every active admission.
 
-    The model is trained on the training share of completed stays; the holdout
-    share is kept for evaluation (``stay_model_holdout``).
+    The model learns from all completed stays; ``length_of_stay_model_holdout`` tells how far to trust it.
     """
     feats = stay_features(spark, root, as_of)
-    model = fit_stay_model(completed_stays(feats).where(~F.col("is_holdout")))
+    model = fit_stay_model(completed_stays(feats))
     active = feats.where(F.col("is_active") & F.col("admission_time").isNotNull())
     pred = model.transform(active)
     days = F.greatest(F.col("prediction"), F.lit(0.0))
@@ -96,72 +95,88 @@ def length_of_stay_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     )
 
 
-def stay_model_holdout(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Holdout RMSE of the stay model against predicting the training mean."""
-    done = completed_stays(stay_features(spark, root, as_of))
-    train, hold = done.where(~F.col("is_holdout")), done.where(F.col("is_holdout"))
-    model = fit_stay_model(train)
-    mean = train.agg(F.avg("length_of_stay_days")).first()[0]
-    scored = model.transform(hold)
-    return scored.agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("length_of_stay_days"), 2))).alias("model_rmse"),
-        F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("length_of_stay_days"), 2))).alias("baseline_rmse"),
-        F.count(F.lit(1)).alias("holdout_rows"),
+def length_of_stay_model_holdout(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Errors in hours of the stay model and of the training mean, on a fifth of the stays that neither has seen."""
+    hours = F.col("length_of_stay_hours")
+    done = stay_features(spark, root, as_of).where("admission_time is not null and discharge_time >= admission_time")
+    done = materialize(done.select("admission_id", *CATEGORICAL, "length_of_stay_hours"))
+    held_out = F.col("admission_id") % HOLDOUT_BUCKETS == 0
+    train, unseen = done.where(~held_out), done.where(held_out)
+    n, mean = train.agg(F.count(F.lit(1)), F.avg(hours)).first()
+    if n and not unseen.isEmpty():
+        unseen = fit_stay_model(train, "length_of_stay_hours").transform(unseen)
+    else:
+        unseen = unseen.withColumn("prediction", F.lit(None).cast("double"))
+        mean = None
+
+    def error(guess: F.Column) -> F.Column:
+        return F.sqrt(F.avg(F.pow(guess - hours, 2)))
+
+    return unseen.agg(
+        F.lit(n).cast("long").alias("training_stays"),
+        F.count(F.lit(1)).alias("holdout_stays"),
+        error(F.lit(mean).cast("double")).alias("baseline_rmse"),
+        error(F.col("prediction")).alias("model_rmse"),
     )
 
 
 def daily_ward_type_admissions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    feats = stay_features(spark, root, as_of).where(F.col("admission_date").isNotNull())
-    return feats.groupBy("ward_type", "admission_date").agg(F.count(F.lit(1)).alias("admissions"))
+    """Admissions per ward type and day, for wards that exist."""
+    wards = G.gold_dim_ward(spark, root, as_of).select("ward_id", "ward_type")
+    stays = A.stays(spark, root, as_of).where("admission_date is not null").join(wards, "ward_id")
+    return materialize(stays.groupBy("ward_type", "admission_date").agg(F.count(F.lit(1)).alias("admissions")))
 
 
-def seasonal_forecast(daily: DataFrame, origin: _dt.date, days: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS) -> DataFrame:
-    """Per ward type, each of the ``days`` after ``origin``: the mean count of the same weekday
-    over the ``weeks`` weeks ending at ``origin`` (days without admissions count as 0)."""
-    start = origin - _dt.timedelta(days=7 * weeks - 1)
-    types = daily.select("ward_type").distinct()
-    history_days = types.select(
-        "ward_type", F.explode(F.sequence(F.lit(start), F.lit(origin))).alias("admission_date")
-    )
-    hist = history_days.join(
-        daily.where(F.col("admission_date").between(F.lit(start), F.lit(origin))), ["ward_type", "admission_date"], "left"
-    ).select("ward_type", F.weekday("admission_date").alias("weekday"), F.coalesce("admissions", F.lit(0)).alias("n"))
-    profile = hist.groupBy("ward_type", "weekday").agg(F.avg("n").alias("predicted_admissions"))
-    ahead = types.select(
-        "ward_type",
-        F.explode(F.sequence(F.lit(origin + _dt.timedelta(days=1)), F.lit(origin + _dt.timedelta(days=days)))).alias(
-            "forecast_date"
-        ),
-    ).withColumn("weekday", F.weekday("forecast_date"))
-    return ahead.join(profile, ["ward_type", "weekday"], "left").select(
-        "ward_type", "forecast_date", "weekday", F.coalesce("predicted_admissions", F.lit(0.0)).alias("predicted_admissions")
-    )
+def weekday_means(daily: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Per ward type and weekday, the mean admissions over all days from ``start`` to ``end``; days without any count as 0."""
+    days = G.dim_date(daily.sparkSession, start=start, end=end).groupBy(F.col("day_of_week_num").alias("weekday")).agg(F.count(F.lit(1)).alias("days"))
+    seen = daily.where(F.col("admission_date").between(F.lit(start), F.lit(end)))
+    total = seen.groupBy("ward_type", F.weekday("admission_date").alias("weekday")).agg(F.sum("admissions").alias("n"))
+    return total.join(days, "weekday").select("ward_type", "weekday", (F.col("n") / F.col("days")).alias("expected"))
+
+
+def weekday_forecast(daily: DataFrame, types: DataFrame, end: _dt.date, first: _dt.date) -> DataFrame:
+    """Expected admissions of each ward type on the 14 days from ``first``, from all days up to ``end``."""
+    start = daily.agg(F.min("admission_date")).first()[0]
+    last = first + _dt.timedelta(days=FORECAST_DAYS - 1)
+    ahead = types.select("ward_type", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("forecast_date"))
+    ahead = ahead.withColumn("weekday", F.weekday("forecast_date"))
+    if start is None or start > end:
+        return ahead.withColumn("predicted_admissions", F.lit(None).cast("double"))
+    found = ahead.join(weekday_means(daily, start, end), ["ward_type", "weekday"], "left")
+    return found.select("ward_type", "forecast_date", "weekday", F.coalesce("expected", F.lit(0.0)).alias("predicted_admissions"))
+
+
+def _ward_types(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return G.gold_dim_ward(spark, root, as_of).select("ward_type").distinct()
+
+
+def _last_whole_day(as_of: str) -> _dt.date:
+    return _dt.datetime.fromisoformat(str(as_of)).date() - _dt.timedelta(days=1)
 
 
 def bed_demand_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Daily admissions per ward type for the 14 days after the run date (same-weekday mean of 8 weeks)."""
-    origin = _dt.datetime.fromisoformat(str(as_of)).date()
-    return seasonal_forecast(daily_ward_type_admissions(spark, root, as_of), origin)
+    """Daily admissions per ward type for the 14 days after the run date, as the mean of all earlier days of that weekday."""
+    known = _last_whole_day(as_of)
+    return weekday_forecast(daily_ward_type_admissions(spark, root, as_of), _ward_types(spark, root, as_of), known, known + _dt.timedelta(days=2))
 
 
-def forecast_backtest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Mean absolute error over the last 14 days of history, forecast from the day before them,
-    against forecasting each ward type's overall daily mean."""
+def bed_demand_forecast_backtest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Mean daily error per ward type over the last 14 whole days, forecast from the days before, and that of a flat mean."""
+    first = _last_whole_day(as_of) - _dt.timedelta(days=FORECAST_DAYS - 1)
+    end = first - _dt.timedelta(days=1)
     daily = daily_ward_type_admissions(spark, root, as_of)
-    last = daily.agg(F.max("admission_date")).first()[0]
-    origin = last - _dt.timedelta(days=FORECAST_DAYS)
-    fc = seasonal_forecast(daily.where(F.col("admission_date") <= F.lit(origin)), origin)
-    actual = daily.where(F.col("admission_date") > F.lit(origin)).select(
-        "ward_type", F.col("admission_date").alias("forecast_date"), F.col("admissions").alias("actual")
-    )
-    mean = daily.where(F.col("admission_date") <= F.lit(origin)).groupBy("ward_type").agg(
-        (F.sum("admissions") / (F.datediff(F.lit(origin), F.min("admission_date")) + 1)).alias("mean_daily")
-    )
-    j = fc.join(actual, ["ward_type", "forecast_date"], "left").withColumn("actual", F.coalesce("actual", F.lit(0)))
-    j = j.join(mean, "ward_type", "left")
-    return j.agg(
-        F.avg(F.abs(F.col("predicted_admissions") - F.col("actual"))).alias("model_mae"),
-        F.avg(F.abs(F.coalesce("mean_daily", F.lit(0.0)) - F.col("actual"))).alias("baseline_mae"),
+    start = daily.agg(F.min("admission_date")).first()[0]
+    history_days = max((end - start).days + 1, 0) if start else 0
+    before = daily.where(F.col("admission_date") <= F.lit(end)).groupBy("ward_type").agg(F.sum("admissions").alias("n"))
+    days = weekday_forecast(daily, _ward_types(spark, root, as_of), end, first)
+    days = days.join(daily.withColumnRenamed("admission_date", "forecast_date"), ["ward_type", "forecast_date"], "left").join(before, "ward_type", "left")
+    actual = F.coalesce("admissions", F.lit(0))
+    flat = F.coalesce("n", F.lit(0)) / F.lit(history_days or None).cast("int")
+    return days.groupBy("ward_type").agg(
+        F.sum(actual).cast("long").alias("admissions"),
+        F.avg(F.abs(flat - actual)).alias("flat_mae"),
+        F.avg(F.abs(F.col("predicted_admissions") - actual)).alias("forecast_mae"),
     )
 
 
@@ -186,7 +201,7 @@ def fit_readmission_model(train: DataFrame) -> PipelineModel:
 def readmission_risk_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Probability of readmission within 30 days for every discharged stay."""
     rows = readmission_rows(spark, root, as_of)
-    model = fit_readmission_model(rows.where(F.col("label").isNotNull() & ~F.col("is_holdout")))
+    model = fit_readmission_model(rows.where(F.col("label").isNotNull()))
     pred = model.transform(rows)
     return pred.select(
         "admission_id",
