@@ -34,7 +34,7 @@ def apply_inputs(table: StoredTable, lines: DataFrame, source: str, rank: Callab
     last = materialize(last.withColumn("_rank", rank(F.col(source))))
     inputs = [row[0] for row in last.select(F.col(source).cast("string")).distinct().collect()]
     if not inputs:
-        return spark.createDataFrame([], lines.select(source).schema).select(source, *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in REPORT.split(", ")])
+        return spark.createDataFrame([], StructType([lines.schema[source], *StructType.fromDDL(REPORT)]))
 
     touched = [row[0] for row in last.select(table.bucket()).distinct().collect()]
     newest = last.groupBy(key).agg(
