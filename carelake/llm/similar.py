@@ -9,12 +9,16 @@ To run on many machines, documents first meet in buckets, one for each of their
 shingles. Two similar documents differ in so few shingles that their rarest ones, a fifth of
 all at 80%, cannot be disjoint, so no pair over the threshold is missed. Passages that many
 documents share come last in this order and rarely bring unlike documents together.
+Those that met in several buckets with the same others are compared once. The tree sees only
+their points, so texts are sent for the pairs that it leaves, not for all that met.
 Documents with the same shingles are one node throughout, so copies cost one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,13 @@ from carelake.llm.text import mix, read_table, rolled_hash, row_of, run_starts,
 
 SHINGLE = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 128
 BOX = 32
 BLOCK = 1000
 BATCH_ROWS = 1000
 CELLS = 1 << 20
 CELL_ROW = 256
+GROUP_BITS = np.uint64(64 - GROUPS.bit_length() + 1)
 LOW_BITS = np.uint64(44)
 SET_BITS = np.uint64(42)
 
@@ -64,6 +69,21 @@ def set_prints(prints: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return mix(sums[rows[1:]] - sums[rows[:-1]] + np.diff(rows).astype(np.uint64))
 
 
+def shingle_counts(prints: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its shingles fall into each group."""
+    return np.bincount((prints >> GROUP_BITS).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+def packed(point: np.ndarray) -> bytes:
+    """A point in one byte a group, or in four where a count needs them."""
+    return point.astype(np.uint8 if point.max() < 256 else np.int32).tobytes()
+
+
+def unpacked(point: bytes) -> np.ndarray:
+    """The point that ``packed`` wrote."""
+    return np.frombuffer(point, np.uint8 if len(point) == GROUPS else np.int32).astype(np.int32)
+
+
 def _count(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         counts = np.zeros(CELLS, np.int64)
@@ -122,12 +142,14 @@ def bucket_keys(prints: np.ndarray, rows: np.ndarray, percent: int, ranks: np.nd
 def _describe(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            sizes, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            sizes, nodes, points = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for _, _, data, offsets in text_slices(batch.column("text")):
                 prints, rows = shingle_sets(data, offsets, width)
                 sizes.append(np.diff(rows))
                 nodes.append(signed(set_prints(prints, rows)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes))], ["doc_id", "n_shingles", "node"])
+                points += [packed(shingle_counts(prints[start:end])) for start, end in zip(rows[:-1], rows[1:])]
+            columns = [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes)), pa.array(points, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "point"])
 
     return run
 
@@ -150,26 +172,40 @@ def _bucket_rows(width: int, percent: int, ranks: np.ndarray) -> Callable[[Batch
     return run
 
 
-def meetings(key: np.ndarray, node: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs that link the nodes of each bucket, by size, to the first of their run.
+def size_runs(key: np.ndarray, node: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of each bucket by size, and where runs begin among them.
 
     A run ends where the next set is too large to be similar to the one before it.
     """
     order = np.lexsort((node, size, key))
     key, node, size = key[order], node[order], size[order]
+    once = np.ones(len(key), bool)
+    once[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+    key, node, size = key[once], node[once], size[once]
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])
-    least = node[first_of(np.cumsum(new))]
-    return np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
+    return node, new
+
+
+def meetings(key: np.ndarray, node: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of nodes that met and may be similar by size, as rows of group and node.
+
+    A group is named by its members, so nodes that meet in many buckets form it once.
+    """
+    node, new = size_runs(key, node, size, percent)
+    rows = np.append(np.flatnonzero(new), len(node))
+    group = np.repeat(signed(set_prints(node.view(np.uint64), rows)), np.diff(rows))
+    several = np.repeat(np.diff(rows) > 1, np.diff(rows))
+    pairs = np.unique(np.stack([group[several], node[several]], axis=1), axis=0)
+    return pairs[:, 0], pairs[:, 1]
 
 
 def _meet(percent: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         parts = [tuple(b.column(c).to_numpy() for c in ("key", "node", "size")) for b in batches if b.num_rows]
         if parts:
-            key, node, size = (np.concatenate(p) for p in zip(*parts))
-            pairs = meetings(key, node, size, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            group, node = meetings(*(np.concatenate(p) for p in zip(*parts)), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(node)], ["met", "node"])
 
     return run
 
@@ -198,6 +234,38 @@ class CountTree:
         return at
 
 
+def join_points(counts: np.ndarray, percent: int, alike: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Pairs of points that overlap enough and are ``alike``; pairs already connected are left out."""
+    sizes = counts.sum(axis=1)
+    order = np.argsort(sizes, kind="stable")
+    counts, sizes = counts[order], sizes[order]
+    tree, label, links = CountTree(counts), np.arange(len(counts)), []
+    for i in range(len(counts) - 1):
+        # Two sets overlap enough from percent * (a + b) / (100 + percent) on; b is at least a here.
+        near = tree.search(counts[i], percent * 2 * sizes[i] / (100 + percent))
+        near = near[(near > i) & (label[near] != label[i]) & (percent * sizes[near] <= 100 * sizes[i])]
+        for j in near:
+            if label[i] != label[j] and alike(order[i], order[j]):
+                links.append((int(order[i]), int(order[j])))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _sift(percent: int) -> Callable[[Batches], Batches]:
+    """Rows arrive block by block; only the points of one block are held at a time."""
+
+    def run(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "point"))))
+        found = []
+        for _, block in groupby(rows, key=itemgetter(0)):
+            _, nodes, points = zip(*block)
+            found += [(nodes[i], nodes[j]) for i, j in join_points(np.stack([unpacked(p) for p in points]), percent, lambda i, j: True)]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return run
+
+
 def split_sets(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """Positions of the sets in groups, so that similar sets share a group.
 
@@ -212,7 +280,8 @@ def split_sets(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
         ordered = np.sort((counts[prints >> SET_BITS].astype(np.uint64) << SET_BITS) | (prints & ((np.uint64(1) << SET_BITS) - np.uint64(1))))
         keys.append(ordered[: len(prints) + percent * -len(prints) // 100 + 1].copy())
     sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(k) for k in keys])
-    pairs = meetings(np.concatenate(keys), owner, sizes[owner], percent)
+    node, new = size_runs(np.concatenate(keys), owner, sizes[owner], percent)
+    pairs = np.stack([node, node[first_of(np.cumsum(new))]], axis=1)
     label, before = np.arange(len(sets)), None
     while before is None or (label != before).any():
         before = label.copy()
@@ -232,26 +301,14 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def link_group(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """The pairs of ``link_sets`` for sets that may all be similar, found with a tree of their counts."""
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(sizes, kind="stable")
-    sets, sizes = [sets[i] for i in order], sizes[order]
-    group = [(s >> np.uint64(58)).astype(np.int64) for s in sets]
-    counts = np.stack([np.bincount(g, minlength=GROUPS) for g in group]).astype(np.int32)
-    tree, label, links = CountTree(counts), np.arange(len(sets)), []
-    for i, own in enumerate(sets):
-        # Two sets overlap enough from percent * (a + b) / (100 + percent) on; b is at least a here.
-        near = tree.search(counts[i], percent * 2 * sizes[i] / (100 + percent))
-        near = near[(near > i) & (label[near] != label[i]) & (percent * sizes[near] <= 100 * sizes[i])]
-        for j in near:
-            if label[i] == label[j]:
-                continue
-            other = sets[j]
-            at = np.minimum(np.searchsorted(other, own), len(other) - 1)
-            both = int(np.count_nonzero(other[at] == own))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                links.append((int(order[i]), int(order[j])))
-                label[label == label[j]] = label[i]
-    return links
+
+    def alike(i: int, j: int) -> bool:
+        own, other = sets[i], sets[j]
+        at = np.minimum(np.searchsorted(other, own), len(other) - 1)
+        both = int(np.count_nonzero(other[at] == own))
+        return 100 * both >= percent * (len(own) + len(other) - both)
+
+    return join_points(np.stack([shingle_counts(s) for s in sets]), percent, alike)
 
 
 def _verify(width: int, percent: int) -> Callable[[Batches], Batches]:
@@ -280,6 +337,14 @@ def _verify(width: int, percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def in_blocks(nodes: DataFrame, key: str) -> DataFrame:
+    """Deal the nodes of each ``key`` into blocks of a bounded size; any two of them share one."""
+    sizes = nodes.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    placed = nodes.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    return placed.withColumn("other", F.explode(others)).select(F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node")
+
+
 def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Each document with ``n_shingles`` and ``component_id``, the least id it is linked with.
 
@@ -290,22 +355,17 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERC
     docs = texts_of(docs)
     # Whole texts go to Python; small batches keep a worker's memory low.
     with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
-        own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets")
-        keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent, cell_ranks(docs, width)), "key long, node long, size long")
-        candidates = keyed.repartition("key").mapInArrow(_meet(percent), "a long, b long")
-        # Candidate clusters are compared in blocks of a bounded size, each pair of blocks once.
-        clusters = components(candidates)
-        sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-        part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-        placed = clusters.join(sizes, "component").withColumn("part", part)
+        own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long, point binary"), "sets")
         one_each = own.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-        members = one_each.join(placed, "node")
-        texts = docs.join(members, "doc_id")
-        others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-        blocks = texts.withColumn("other", F.explode(others)).select(
-            F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node", "text"
-        )
-        links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_verify(width, percent), "a long, b long")
+        keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent, cell_ranks(docs, width)), "key long, node long, size long")
+        met = saved(keyed.repartition("key").mapInArrow(_meet(percent), "met long, node long").distinct(), "met")
+        points = own.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("point").alias("point"))
+        blocks = in_blocks(met, "met").join(points, "node")
+        near = components(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_sift(percent), "a long, b long"))
+        # Saved, as Spark then knows its size and needn't shuffle all texts to find a few.
+        members = saved(in_blocks(near, "component").join(one_each, "node"), "near")
+        texts = docs.join(members, "doc_id").select("block", "node", "text")
+        links = texts.repartition("block").sortWithinPartitions("block").mapInArrow(_verify(width, percent), "a long, b long")
         linked = components(links)
     named = linked.join(one_each, "node").groupBy("component").agg(F.min("doc_id").alias("least"))
     names = linked.join(named, "component").select("node", "least")
