@@ -127,7 +127,7 @@ def patient_history_scd2_merge(spark: SparkSession, root: str, as_of: str = DEFA
     )
 
 
-def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def linked_ids(patients: DataFrame) -> DataFrame:
     """Clusters of ids sharing normalised first name, last name and birth date.
 
     Silver holds one row per id, so each id carries exactly one (name, birth date)
@@ -135,14 +135,13 @@ def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_
     aggregate gives every cluster, with no iterative graph search. Ids with an
     incomplete key stay alone.
     """
-    p = S.silver_patients(spark, root, as_of, report=False).where(F.col("patient_id").isNotNull())
 
     def norm(c: str) -> F.Column:
         return F.lower(F.regexp_replace(F.col(c), r"(?U)\s+", ""))
 
     fn, ln, dob = norm("first_name"), norm("last_name"), F.col("date_of_birth")
     linkable = fn.isNotNull() & (fn != "") & ln.isNotNull() & (ln != "") & dob.isNotNull()
-    keyed = p.select("patient_id", F.when(linkable, F.struct(fn.alias("f"), ln.alias("l"), dob.alias("d"))).alias("_key"))
+    keyed = patients.select("patient_id", F.when(linkable, F.struct(fn.alias("f"), ln.alias("l"), dob.alias("d"))).alias("_key"))
     clusters = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(
         F.min("patient_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
@@ -154,6 +153,11 @@ def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_
     )
 
 
+def patient_record_linkage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Patient ids that denote one person: the cluster of each id, named by its smallest, and its size."""
+    return linked_ids(S.silver_patients(spark, root, as_of, report=False).where(F.col("patient_id").isNotNull()))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
 
 PATIENT_DUPLICATE_REPORT_SQL = f"""
