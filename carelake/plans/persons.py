@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import secrets
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from carelake.session import materialize, work_dir
 from carelake.sources.raw import read_raw, spread
 
 CONTACT_DAYS = 7
+DAY = 86_400_000_000
+PAIRS_AT_ONCE = 1_000_000
 SMALLEST_GROUP = 5
 TRAITS = ["gender", "age_group", "ward_type"]
 
@@ -89,29 +93,56 @@ def by_day(intervals: DataFrame) -> DataFrame:
     return intervals.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
 
 
+def micros(time: str) -> Column:
+    """Microseconds since 1970, which hold any timestamp exactly."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
+
+
+def _contacts_of_day(place: tuple, stays: pd.DataFrame, exposed: pd.DataFrame) -> pd.DataFrame:
+    """The contacts that begin on one day in one ward: per stay their number, first start and last end."""
+    columns = ["admission_id", "tests", "first", "last"]
+    begin, end, source = (exposed[c].to_numpy() for c in ("from", "to", "source_id"))
+    found = []
+    step = max(1, PAIRS_AT_ONCE // max(1, len(exposed)))
+    for at in range(0, len(stays) if len(exposed) else 0, step):
+        part = stays.iloc[at : at + step]
+        start, stop, patient, known = (part[c].to_numpy()[:, None] for c in ("start", "end", "patient_id", "known"))
+        first, last = np.maximum(start, begin), np.minimum(stop, end)
+        meets = (first < last) & (first >= place[1]) & ~(known & (patient == source))
+        tests = meets.sum(axis=1)
+        earliest = np.where(meets, first, np.iinfo(np.int64).max).min(axis=1)
+        latest = np.where(meets, last, np.iinfo(np.int64).min).max(axis=1)
+        found.append(pd.DataFrame(dict(zip(columns, (part["admission_id"], tests, earliest, latest))))[tests > 0])
+    return pd.concat(found) if found else pd.DataFrame(columns=columns)
+
+
 def contacts(occupied: DataFrame, positive: DataFrame, days: int = CONTACT_DAYS) -> DataFrame:
     """Stays that shared a ward with another patient around that patient's positive test.
 
     ``occupied`` holds stays as intervals, ``positive`` the ``test_id``, ``patient_id`` and
-    ``sample_time`` of tests. Both meet by day, so neither a busy ward nor a placeholder
-    patient with many stays gathers in one task. A pair counts on the first day it shares.
+    ``sample_time`` of tests, a row per test. Both meet by ward and day, so neither a busy ward nor a
+    placeholder patient with many stays gathers in one task. A pair counts on the first day it
+    shares. Pairs are counted where they meet and never written, as their number grows much
+    faster than that of the stays.
     """
     occupied = materialize(by_day(occupied.where("ward_id is not null")))
     tests = positive.where("patient_id is not null").withColumn("day", F.to_date("sample_time"))
     near = F.expr(f"INTERVAL {int(days) * 24} HOURS")
-    exposed = tests.join(occupied, ["patient_id", "day"]).where("start <= sample_time and sample_time < end").select(
-        "test_id",
-        F.col("patient_id").alias("source_id"),
-        "ward_id",
-        F.greatest("start", F.col("sample_time") - near).alias("start"),
-        F.least("end", F.col("sample_time") + near).alias("end"),
+    # All stays that a test belongs to hold its sample time, so those in one ward expose it without a gap.
+    exposed = tests.join(occupied, ["patient_id", "day"]).where("start <= sample_time and sample_time < end")
+    exposed = exposed.groupBy("test_id", F.col("patient_id").alias("source_id"), "ward_id").agg(
+        F.min(F.greatest("start", F.col("sample_time") - near)).alias("start"), F.max(F.least("end", F.col("sample_time") + near)).alias("end")
     )
-    exposed = by_day(exposed.distinct()).withColumnsRenamed({"start": "from", "end": "to"})
-    shared = occupied.join(exposed, ["ward_id", "day"]).where(~F.col("patient_id").eqNullSafe(F.col("source_id")))
-    shared = shared.withColumns({"first": F.greatest("start", "from"), "last": F.least("end", "to")})
-    return shared.where("first < last and day = to_date(first)").groupBy("admission_id", "patient_id", "ward_id").agg(
-        F.count_distinct("test_id").alias("positive_tests"), F.min("first").alias("first_contact_time"), F.max("last").alias("last_contact_time")
+    midnight = F.unix_date("day").cast("long") * DAY
+    risks = by_day(exposed).select(F.col("ward_id").alias("place"), midnight.alias("date"), "source_id", micros("start").alias("from"), micros("end").alias("to"))
+    known = F.col("patient_id").isNotNull().alias("known")
+    present = occupied.select(
+        "ward_id", midnight.alias("midnight"), "admission_id", F.coalesce("patient_id", F.lit(0)).alias("patient_id"), known, micros("start").alias("start"), micros("end").alias("end")
     )
+    met = present.groupBy("ward_id", "midnight").cogroup(risks.groupBy("place", "date")).applyInPandas(_contacts_of_day, "admission_id long, tests long, first long, last long")
+    totals = met.groupBy("admission_id").agg(F.sum("tests").alias("positive_tests"), F.min("first").alias("first"), F.max("last").alias("last"))
+    time = lambda c: F.timestamp_add("MICROSECOND", F.col(c), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return totals.select("admission_id", "positive_tests", time("first").alias("first_contact_time"), time("last").alias("last_contact_time"))
 
 
 def infection_contacts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = CONTACT_DAYS) -> DataFrame:
@@ -119,7 +150,8 @@ def infection_contacts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     stays = materialize(A.stays(spark, root, as_of))
     tests = L.parsed_current_tests(spark, root).where(F.lower(strip(F.col("result"))) == "positive")
     found = contacts(A.occupancy(stays, as_of), tests.select("test_id", "patient_id", F.col("sample_ts").alias("sample_time")), days)
-    return found.join(stays.select("admission_id", F.col("discharge_time").isNull().alias("is_active")), "admission_id")
+    known = stays.select("admission_id", "patient_id", "ward_id", F.col("discharge_time").isNull().alias("is_active"))
+    return found.join(known, "admission_id").select("admission_id", "patient_id", "ward_id", *found.columns[1:], "is_active")
 
 
 # --- research --------------------------------------------------------------------------------

@@ -76,3 +76,13 @@ def test_research_data_hides_identities(spark, sf001, scratch):
         if r.patient_id is not None:
             assert by_patient.setdefault(r.patient_id, (r.pseudonym, r.s)) == (r.pseudonym, r.s)
     assert "patient_id" not in read_gold(spark, scratch, "research_lab_turnaround").columns
+
+
+def test_contacts_are_counted_without_a_list_of_pairs(spark):
+    day = T0 + dt.timedelta(days=1)
+    stays = spark.range(400).selectExpr("id AS admission_id", "id AS patient_id", "1L AS ward_id").withColumns({"start": F.lit(T0).cast("timestamp_ntz"), "end": F.lit(day).cast("timestamp_ntz")})
+    positive = stays.select(F.col("admission_id").alias("test_id"), "patient_id", F.col("start").alias("sample_time"))
+    found = persons.contacts(stays, positive)
+    assert {(r.positive_tests, r.last_contact_time) for r in found.collect()} == {(399, day)}
+    # A distinct count over stays and tests would have to shuffle and sort every pair.
+    assert "distinct test_id" not in found._jdf.queryExecution().toString()
