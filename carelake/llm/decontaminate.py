@@ -36,18 +36,21 @@ class Windows:
     start: np.ndarray
     length: np.ndarray
 
-    def shingles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Fingerprint, window and place in the window of every shingle of every window."""
+    def shingles(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Place by place: the windows that have a shingle there, and its fingerprint in each.
+
+        Neighbouring windows share most of their shingles, so all of them at once would take
+        many times the memory of the words.
+        """
         size = np.minimum(self.length, SHINGLE)
-        count = self.length - size + 1
-        window = np.repeat(np.arange(len(count)), count)
-        place = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-        keys = np.zeros(len(window), np.uint64)
-        for s in range(1, SHINGLE + 1):
-            own = size[window] == s
-            if own.any():
-                keys[own] = rolled_hash(self.words, s)[self.start[window[own]] + place[own]]
-        return keys, window, place
+        hashes = {s: rolled_hash(self.words, s) for s in np.unique(size).tolist()}
+        for place in range(int((self.length - size).max()) + 1):
+            window = np.flatnonzero(self.length - size >= place)
+            keys = np.zeros(len(window), np.uint64)
+            for s, found in hashes.items():
+                own = size[window] == s
+                keys[own] = found[self.start[window[own]] + place]
+            yield place, window, keys
 
 
 def benchmark_windows(ids: list[str], texts: pa.Array, window: int = WINDOW) -> Windows:
@@ -150,17 +153,23 @@ def _window_finder(windows: Windows, keys: np.ndarray, window: np.ndarray, place
 
 
 def _find_block(docs: DataFrame, windows: Windows) -> DataFrame:
-    keys, window, place = windows.shingles()
-    sizes = sorted(set(np.minimum(windows.length, SHINGLE).tolist()))
-    unique = np.unique(keys)
+    sizes = np.unique(np.minimum(windows.length, SHINGLE)).tolist()
+    unique = np.zeros(0, np.uint64)
+    for _, _, keys in windows.shingles():
+        unique = np.union1d(unique, keys)
     counts = docs.select("text").mapInArrow(_shingle_counter(unique, sizes), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     often = np.zeros(len(unique), np.int64)
     often[counts["key"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     # One necessary shingle per window: the rarest, ties by fingerprint.
-    order = np.lexsort((keys, often[np.searchsorted(unique, keys)], window))
-    order = order[np.flatnonzero(np.diff(window[order], prepend=-1))]
-    order = order[np.argsort(keys[order], kind="stable")]
-    find = _window_finder(windows, keys[order], window[order], place[order], sizes)
+    count = len(windows.start)
+    rarest, where, least = np.zeros(count, np.uint64), np.zeros(count, np.int64), np.full(count, np.iinfo(np.int64).max)
+    for place, window, keys in windows.shingles():
+        n = often[np.searchsorted(unique, keys)]
+        better = (n < least[window]) | ((n == least[window]) & (keys < rarest[window]))
+        window = window[better]
+        rarest[window], where[window], least[window] = keys[better], place, n[better]
+    order = np.argsort(rarest, kind="stable")
+    find = _window_finder(windows, rarest[order], order, where[order], sizes)
     return docs.mapInArrow(find, "doc_id long, n_words long, spans array<array<long>>, items array<string>")
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -190,3 +191,13 @@ def test_model_beats_word_counts_on_held_out_documents(spark, sf01):
 
 def test_checksums_are_plain_sha256(spark):
     assert spark.range(1).select(F.sha2(F.concat_ws(",", F.array(F.lit("1"), F.lit("2"))), 256)).first()[0] == hashlib.sha256(b"1,2").hexdigest()
+
+
+def test_shingles_of_overlapping_windows_take_little_memory():
+    texts = pa.array([" ".join(f"w{i * 7 % 1000}" for i in range(n, n + 400)) for n in range(250)])
+    windows = benchmark_windows([str(i) for i in range(250)], texts)
+    tracemalloc.start()
+    places = sum(len(keys) for _, _, keys in windows.shingles())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert places == 8 * len(windows.start) and peak < 12 * windows.words.nbytes
