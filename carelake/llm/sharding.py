@@ -46,12 +46,14 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFram
     A document that stands in the table several times gets a place for every copy.
     """
     own = [c for c in docs.columns if c not in ("shard", "slot")]
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("source"))
-    plan = shard_plan(docs.select("doc_id", "source"), shards, seed)
-    key, which, place = unused(docs, "_id"), unused(docs, "_copy_of"), unused(docs, "_copy")
-    plan = plan.select(F.col("doc_id").alias(key), copy.alias(which), "shard", "slot")
-    numbered = docs.select(*own).withColumn(place, copy)
-    return numbered.join(plan, F.col("doc_id").eqNullSafe(F.col(key)) & (F.col(place) == F.col(which))).select(*own, "shard", "slot")
+    key, places = unused(docs, "_key"), unused(docs, "_places")
+    # All places of an id stand in one row, so texts are shuffled once, by id. Ids whose hashes are equal share theirs.
+    plan = shard_plan(docs.select("doc_id", "source"), shards, seed).groupBy(F.xxhash64("doc_id").alias(key))
+    plan = plan.agg(F.sort_array(F.collect_list(F.struct("source", "shard", "slot"))).alias(places))
+    placed = docs.select(*own, F.xxhash64("doc_id").alias(key)).join(plan, key)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy("source"))
+    place = unused(docs, "_place")
+    return placed.withColumn(place, F.element_at(places, copy)).select(*own, F.col(place)["shard"].alias("shard"), F.col(place)["slot"].alias("slot"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

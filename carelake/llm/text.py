@@ -22,6 +22,7 @@ from carelake.session import work_dir
 
 SPACE_CHARS = " \t\n\x0b\f\r"
 SLICE_BYTES = 2_000_000
+ID_CELLS = 1 << 26
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U64 = np.uint64
 
@@ -77,9 +78,30 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def maybe_among(docs: DataFrame, ids: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: false where the ``doc_id`` surely isn't among ``ids``, true where it may be.
+
+    Ids are hashed to single bits of a table that every task gets. It takes 8 MB at most,
+    however many ids there are, so a join with them needs to move only the texts that may match.
+    """
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_CELLS))
+    part, bits = unused(docs, "_part"), unused(docs, "_bits")
+    # A bitmap of Spark's holds 2^15 bits.
+    place = cell.bitwiseAND(F.lit((1 << 15) - 1)).cast("int")
+    table = ids.where("doc_id is not null").groupBy(F.shiftright(cell, 15).alias(part)).agg(F.bitmap_construct_agg(place).alias(bits))
+    byte = F.conv(F.hex(F.substring(F.col(bits), F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, place.bitwiseAND(F.lit(7))) == 1, F.lit(False)) & F.col("doc_id").isNotNull()
+    marked = docs.withColumn(part, F.shiftright(cell, 15)).join(F.broadcast(table), part, "left")
+    return marked.select(*docs.columns, found.alias(out))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` isn't among ``ids``, with their columns as they are."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    ids, maybe = saved(ids.select("doc_id").distinct(), "ids"), unused(docs, "_maybe")
+    marked = maybe_among(docs, ids, maybe)
+    # A merge join, as few texts are left and the list of ids may be long.
+    kept = marked.where(F.col(maybe)).join(ids.hint("merge"), "doc_id", "left_anti")
+    return marked.where(~F.col(maybe)).select(*docs.columns).union(kept.select(*docs.columns))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
