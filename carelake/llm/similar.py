@@ -11,6 +11,9 @@ all at 80%, cannot be disjoint, so no pair over the threshold is missed. Passage
 documents share come last in this order and rarely bring unlike documents together.
 Those that met in several buckets with the same others are compared once. The tree sees only
 their points, so texts are sent for the pairs that it leaves, not for all that met.
+Points of long documents are all alike, so the tree is given a finer sketch too: a bit for each
+of about as many groups as a set has shingles, which tells whether their number there is odd.
+Two sets differ in at least one shingle wherever their bits do.
 Documents with the same shingles are one node throughout, so copies cost one row.
 """
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.components import components
 from carelake.llm.repeats import first_of
-from carelake.llm.text import mix, read_table, rolled_hash, row_of, run_starts, saved, setting, signed, spans_hash, text_slices, texts_of, without_ids, word_hashes
+from carelake.llm.text import maybe_among, mix, read_table, rolled_hash, row_of, run_starts, saved, setting, signed, spans_hash, text_slices, texts_of, without_ids, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -84,6 +87,39 @@ def unpacked(point: bytes) -> np.ndarray:
     return np.frombuffer(point, np.uint8 if len(point) == GROUPS else np.int32).astype(np.int32)
 
 
+def odd_groups(prints: np.ndarray) -> bytes:
+    """A bit for each group of shingles, set where the set holds an odd number of them.
+
+    There are as many groups as shingles, rounded up to a power of two, and 64 at least.
+    """
+    groups = 1 << max(6, int(len(prints) - 1).bit_length())
+    counts = np.bincount((prints & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits(counts & 1, bitorder="little").tobytes()
+
+
+class OddGroups:
+    """The ``odd_groups`` of many sets, to bound from below in how many shingles two of them differ."""
+
+    def __init__(self, bits: list[bytes]):
+        self.bits = [np.frombuffer(b, np.uint64) for b in bits]
+        self.widths = np.array([len(b) for b in self.bits])
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def table(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """All sets with at least this many words of bits, folded to that width, and each set's row."""
+        if width not in self.tables:
+            wide = np.flatnonzero(self.widths >= width)
+            rows = np.empty(len(self.bits), np.int64)
+            rows[wide] = np.arange(len(wide))
+            self.tables[width] = np.stack([np.bitwise_xor.reduce(self.bits[i].reshape(-1, width), axis=0) for i in wide]), rows
+        return self.tables[width]
+
+    def differ(self, i: int, others: np.ndarray) -> np.ndarray:
+        """In how many shingles set ``i`` and each of the others, none of them smaller, differ at least."""
+        bits, rows = self.table(int(self.widths[i]))
+        return np.bitwise_count(bits[rows[others]] ^ bits[rows[i]]).sum(axis=1, dtype=np.int64)
+
+
 def _count(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         counts = np.zeros(CELLS, np.int64)
@@ -143,13 +179,15 @@ def _describe(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             sizes, nodes, points = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            odd = []
             for _, _, data, offsets in text_slices(batch.column("text")):
                 prints, rows = shingle_sets(data, offsets, width)
                 sizes.append(np.diff(rows))
                 nodes.append(signed(set_prints(prints, rows)))
                 points += [packed(shingle_counts(prints[start:end])) for start, end in zip(rows[:-1], rows[1:])]
-            columns = [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes)), pa.array(points, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "point"])
+                odd += [odd_groups(prints[start:end]) for start, end in zip(rows[:-1], rows[1:])]
+            columns = [batch.column("doc_id"), *map(pa.array, (np.concatenate(sizes), np.concatenate(nodes))), pa.array(points, pa.binary()), pa.array(odd, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "point", "odd"])
 
     return run
 
@@ -234,8 +272,11 @@ class CountTree:
         return at
 
 
-def join_points(counts: np.ndarray, percent: int, alike: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """Pairs of points that overlap enough and are ``alike``; pairs already connected are left out."""
+def join_points(counts: np.ndarray, percent: int, alike: Callable[[int, int], bool], odd: OddGroups | None = None) -> list[tuple[int, int]]:
+    """Pairs of points that overlap enough and are ``alike``; pairs already connected are left out.
+
+    With ``odd``, pairs that differ in too many groups are left out as well.
+    """
     sizes = counts.sum(axis=1)
     order = np.argsort(sizes, kind="stable")
     counts, sizes = counts[order], sizes[order]
@@ -244,6 +285,8 @@ def join_points(counts: np.ndarray, percent: int, alike: Callable[[int, int], bo
         # Two sets overlap enough from percent * (a + b) / (100 + percent) on; b is at least a here.
         near = tree.search(counts[i], percent * 2 * sizes[i] / (100 + percent))
         near = near[(near > i) & (label[near] != label[i]) & (percent * sizes[near] <= 100 * sizes[i])]
+        if odd and len(near):
+            near = near[(100 + percent) * odd.differ(order[i], order[near]) <= (100 - percent) * (sizes[i] + sizes[near])]
         for j in near:
             if label[i] != label[j] and alike(order[i], order[j]):
                 links.append((int(order[i]), int(order[j])))
@@ -252,14 +295,15 @@ def join_points(counts: np.ndarray, percent: int, alike: Callable[[int, int], bo
 
 
 def _sift(percent: int) -> Callable[[Batches], Batches]:
-    """Rows arrive block by block; only the points of one block are held at a time."""
+    """Rows arrive block by block; only the points and bits of one block are held at a time."""
 
     def run(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "point"))))
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "point", "odd"))))
         found = []
         for _, block in groupby(rows, key=itemgetter(0)):
-            _, nodes, points = zip(*block)
-            found += [(nodes[i], nodes[j]) for i, j in join_points(np.stack([unpacked(p) for p in points]), percent, lambda i, j: True)]
+            _, nodes, points, odd = zip(*block)
+            pairs = join_points(np.stack([unpacked(p) for p in points]), percent, lambda i, j: True, OddGroups(odd))
+            found += [(nodes[i], nodes[j]) for i, j in pairs]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -355,16 +399,16 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERC
     docs = texts_of(docs)
     # Whole texts go to Python; small batches keep a worker's memory low.
     with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
-        own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long, point binary"), "sets")
+        own = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long, point binary, odd binary"), "sets")
         one_each = own.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         keyed = docs.select("text").mapInArrow(_bucket_rows(width, percent, cell_ranks(docs, width)), "key long, node long, size long")
         met = saved(keyed.repartition("key").mapInArrow(_meet(percent), "met long, node long").distinct(), "met")
-        points = own.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("point").alias("point"))
+        points = own.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("point").alias("point"), F.first("odd").alias("odd"))
         blocks = in_blocks(met, "met").join(points, "node")
         near = components(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_sift(percent), "a long, b long"))
-        # Saved, as Spark then knows its size and needn't shuffle all texts to find a few.
         members = saved(in_blocks(near, "component").join(one_each, "node"), "near")
-        texts = docs.join(members, "doc_id").select("block", "node", "text")
+        likely = maybe_among(docs, members, "likely").where("likely")
+        texts = likely.join(members.hint("merge"), "doc_id").select("block", "node", "text")
         links = texts.repartition("block").sortWithinPartitions("block").mapInArrow(_verify(width, percent), "a long, b long")
         linked = components(links)
     named = linked.join(one_each, "node").groupBy("component").agg(F.min("doc_id").alias("least"))

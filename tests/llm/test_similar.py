@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from carelake.llm.components import components
-from carelake.llm.similar import CELLS, bucket_keys, link_sets, one_of_each, similar_documents, split_sets
+from carelake.llm.similar import CELLS, OddGroups, bucket_keys, join_points, link_sets, odd_groups, one_of_each, shingle_counts, similar_documents, split_sets
 
 
 def shingles(text, width):
@@ -108,3 +108,16 @@ def test_one_document_of_each_group_stays(documents):
     rows = [(4, text), (2, text + " more"), (2, text + " more"), (7, "something else"), (7, "something else"), (8, None), (8, None), (None, text), (None, text)]
     got = one_of_each(documents(rows))
     assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 0, 2, 7, 8] and got.columns == ["doc_id", "text", "lang", "source"]
+
+
+def test_sketches_part_long_unlike_sets_and_no_others():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (5000, 5100, 4090, 4100, 70, 60)]
+    sets += [np.sort(np.concatenate([s[: len(s) * 9 // 10], rng.integers(0, 1 << 63, len(s) // 12, dtype=np.uint64)])) for s in sets]
+    counts, odd = np.stack([shingle_counts(s) for s in sets]), OddGroups([odd_groups(s) for s in sets])
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if len(b) >= len(a):
+                assert odd.differ(i, np.array([j]))[0] <= len(np.setxor1d(a, b))
+    assert len(join_points(counts[:4], 80, lambda i, j: True)) == 3 and not join_points(counts[:4], 80, lambda i, j: True, odd)
+    assert sorted(tuple(sorted(p)) for p in join_points(counts, 80, lambda i, j: True, odd)) == [(i, i + 6) for i in range(6)]
