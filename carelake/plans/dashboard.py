@@ -13,7 +13,7 @@ from carelake.plans import admissions as A
 from carelake.plans import gold as G
 from carelake.plans import labs as L
 from carelake.plans import pharmacy as P
-from carelake.sources.raw import read_raw, spread
+from carelake.sources.raw import one_per_key, read_raw, spread
 
 
 def beds_by_day(stays: DataFrame, days: DataFrame, as_of: str) -> DataFrame:
@@ -37,7 +37,7 @@ def beds_by_day(stays: DataFrame, days: DataFrame, as_of: str) -> DataFrame:
 def all_tests(spark: SparkSession, root: str) -> DataFrame:
     """Sample and completion time of every test of both layouts, repeated deliveries counted once."""
     a = L.current_tests_from(spread(read_raw(spark, root, "lab_results_a"))).select("sample_time", "completed_time")
-    b = spread(read_raw(spark, root, "lab_results_b")).dropDuplicates(["source_file", "lab_result_id"])
+    b = one_per_key(read_raw(spark, root, "lab_results_b"), ["source_file", "lab_result_id"])
     both = a.union(b.select("collected_time", "completed_time"))
     return both.select(iso_timestamp(F.col("sample_time")).alias("sampled"), iso_timestamp(F.col("completed_time")).alias("completed"))
 

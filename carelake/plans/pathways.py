@@ -13,7 +13,7 @@ from carelake.plans import admissions as A
 from carelake.plans import gold as G
 from carelake.plans import labs as L
 from carelake.session import materialize
-from carelake.sources.raw import read_raw, spread
+from carelake.sources.raw import one_per_key, read_raw, spread
 
 # One patient's events are numbered in parts of a day, since a placeholder patient may hold a large share of them.
 PART_DAYS = 1
@@ -21,7 +21,7 @@ PART_DAYS = 1
 
 def layout_b_tests(spark: SparkSession, root: str) -> DataFrame:
     """Layout-B tests with parsed times; repeated deliveries count once."""
-    rows = spread(read_raw(spark, root, "lab_results_b")).dropDuplicates(["source_file", "lab_result_id"])
+    rows = one_per_key(read_raw(spark, root, "lab_results_b"), ["source_file", "lab_result_id"])
     times = {"sample_time": iso_timestamp(F.col("collected_time")), "completed_time": iso_timestamp(F.col("completed_time"))}
     return rows.withColumns(times)
 

@@ -18,7 +18,7 @@ from carelake.plans import patients as P
 from carelake.plans import silver as S
 from carelake.plans.lake import publish_gold
 from carelake.session import materialize, work_dir
-from carelake.sources.raw import read_raw, spread
+from carelake.sources.raw import one_per_key, read_raw, spread
 
 CONTACT_DAYS = 7
 DAY = 86_400_000_000
@@ -75,7 +75,7 @@ def patient_master_index(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
     # Counted per id first, so a placeholder id with many rows joins as one row.
     stays = A.stays_from(admissions).groupBy("patient_id").agg(F.count(F.lit(1)).alias("stays"), F.max("admission_time").alias("last_time"))
-    second = spread(read_raw(spark, root, "lab_results_b")).dropDuplicates(["source_file", "lab_result_id"])
+    second = one_per_key(read_raw(spark, root, "lab_results_b"), ["source_file", "lab_result_id"])
     tests = L.current_tests_from(spread(read_raw(spark, root, "lab_results_a"))).select("patient_id").unionByName(second.select("patient_id"))
     tests = tests.groupBy("patient_id").agg(F.count(F.lit(1)).alias("tests"))
     activity = people.select("patient_id", F.col("cluster_id").alias("master_patient_id")).join(stays, "patient_id", "left").join(tests, "patient_id", "left")

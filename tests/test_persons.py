@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import admissions, gold, persons
 from carelake.plans.lake import read_gold
+from carelake.sources.raw import one_per_key
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -32,6 +33,15 @@ def test_master_index_keeps_every_row_of_the_facts(spark, sf001, scratch):
     assert read_gold(spark, scratch, "person_fact_lab_turnaround").count() == gold.gold_fact_lab_turnaround(spark, sf001).count()
 
 
+def test_larger_tables_are_deduplicated_in_more_parts(spark, scratch):
+    lines = spark.range(4000).selectExpr("concat('file', id % 7) AS source_file", "id % 1000 AS lab_result_id")
+    lines.repartition(2).write.parquet(f"{scratch}/small")
+    lines.repartition(20).write.parquet(f"{scratch}/large")
+    small, large = (one_per_key(spark.read.parquet(f"{scratch}/{n}"), ["source_file", "lab_result_id"]) for n in ("small", "large"))
+    assert small.count() == large.count() == lines.distinct().count()
+    assert large.rdd.getNumPartitions() > small.rdd.getNumPartitions()
+
+
 def test_contacts_match_all_pairs(spark):
     rng = random.Random(3)
     hour = lambda n: T0 + dt.timedelta(hours=n)
