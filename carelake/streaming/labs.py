@@ -18,9 +18,11 @@ from carelake import DEFAULT_AS_OF
 from carelake.functions import classify as C
 from carelake.plans import silver as S
 from carelake.sources.raw import RAW_SCHEMAS
-from carelake.streaming.state import current_state, run_until_caught_up, write_batch
+from carelake.streaming.state import current_state, run_until_caught_up, started, write_batch
 
 FILES_PER_BATCH = 200
+# The daily figures are a few thousand rows, however many tests they count.
+DAILY_PARTS = 16
 
 DAILY_SCHEMA = (
     "sample_date date, test_type string, tests long, completed long, avg_turnaround_hours double, "
@@ -81,14 +83,13 @@ def lab_turnaround_stream_daily(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, result_path)
 
-    q = (
+    writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(q)
+    run_until_caught_up(started(writer, spark, DAILY_PARTS))
     state = current_state(
         spark,
         result_path,
