@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?(Z|[+-]\d{2}:\d{2})?\z"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
+ZONE_SIGN = "[Z+-]"
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_DAY = 86_400_000_000.0
 _EPOCH = "1970-01-01 00:00:00"
@@ -43,7 +43,9 @@ def iso_timestamp(c: Column) -> Column:
     """
     epoch = F.lit(_EPOCH).cast("timestamp_ntz")
     zoned = F.timestamp_add("MICROSECOND", F.unix_micros(c.try_cast("timestamp")), epoch)
-    return F.when(c.rlike(ISO_TIMESTAMP), F.when(c.rlike(ZONE_SUFFIX), zoned).otherwise(c.try_cast("timestamp_ntz")))
+    # After the date, which takes ten characters, only a zone has one of these signs.
+    has_zone = F.substring(c, 11, 30).rlike(ZONE_SIGN)
+    return F.when(c.rlike(ISO_TIMESTAMP), F.when(has_zone, zoned).otherwise(c.try_cast("timestamp_ntz")))
 
 
 def first_format(c: Column, formats: Sequence[str]) -> Column:
