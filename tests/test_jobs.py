@@ -130,6 +130,21 @@ def test_lab_stream_restart_loses_and_repeats_nothing(spark, sf001, scratch):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_turnaround_stream_splits_its_state_into_few_parts(spark, sf001, scratch):
+    for layout in ("a", "b"):
+        read_raw(spark, sf001, f"lab_results_{layout}").write.parquet(f"{scratch}/{layout}")
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        stream_labs.lab_turnaround_stream_daily(spark, f"{scratch}/a", f"{scratch}/b", f"{scratch}/result", f"{scratch}/checkpoint")
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, usual)
+    parts = [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == stream_labs.DAILY_PARTS
+
+
 def test_daily_refresh_rerun_is_identical(spark, sf001, scratch):
     first = sorted(tuple(r) for r in refresh.daily_refresh(spark, sf001, lake_root=scratch).collect())
     second = sorted(tuple(r) for r in refresh.daily_refresh(spark, sf001, lake_root=scratch).collect())
