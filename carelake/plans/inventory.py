@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake import DEFAULT_AS_OF
 from carelake.plans.refresh import daily_refresh_into
-from carelake.session import work_dir
+from carelake.session import shared_listing, work_dir
 from carelake.sources.files import EXACT_CSV
 
 # How records are counted: Parquet in file footers, text by parsing it.
@@ -30,8 +30,9 @@ def inventory(spark: SparkSession, lake_root: str) -> DataFrame:
     versions they still keep. Their log entries and Spark's marker files are counted as files without records.
     """
     root = lake_root.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
-    counts = functools.reduce(DataFrame.unionByName, [records_per_file(spark, root, kind) for kind in COUNTED])
+    with shared_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
+        counts = functools.reduce(DataFrame.unionByName, [records_per_file(spark, root, kind) for kind in COUNTED])
     inside = F.split(F.substring_index("path", f"{root}/", -1), "/")
     is_log = F.col("path").rlike(r"/log/\d+\.json$")
     per_file = files.join(counts, "path", "left").select(

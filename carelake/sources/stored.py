@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.session import shared_listing
+
 BUCKET = "_bucket"
 
 
@@ -85,7 +87,8 @@ class StoredTable:
         schema = StructType.fromJson(state.schema)
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{f}" for f in folders]).select(*schema.names)
+        with shared_listing(self.spark):
+            return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{f}" for f in folders]).select(*schema.names)
 
     def replace(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Replace the whole table, with a folder for each value of ``by`` if given, and return it as written."""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from carelake import DEFAULT_AS_OF
 from carelake.plans import gold, lake, quality, refresh, silver, warehouse
+from carelake.plans.inventory import inventory
+from carelake.session import LISTING_TASKS
 from carelake.sources import landing
 from carelake.sources.stored import StoredTable
 
@@ -112,3 +114,16 @@ def test_audits_store_the_rows_they_count(spark, sf001, scratch):
     invalid = quality.raw_field_validation(spark, sf001, quarantine_path=scratch + "/quarantine").where("invalid > 0")
     stored = StoredTable(spark, scratch + "/quarantine").read().groupBy("table_name", "column_name").count()
     assert rows(stored) == rows(invalid.select("table_name", "column_name", "invalid"))
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    spark.range(80).select("id", F.col("id").alias("day")).repartition(1).write.partitionBy("day").parquet(f"{scratch}/lake/bronze/days")
+    context, before = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    context.setJobGroup("list-many-folders", "list many folders")
+    found = inventory(spark, f"{scratch}/lake")
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("list-many-folders") for s in tracker.getJobInfo(job).stageIds]
+    context.setJobGroup("other", "")
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 80
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert {(r.dataset, r.records) for r in found.collect()} == {("days", 80), ("TOTAL", 80)}
