@@ -241,7 +241,10 @@ def prepare_load(name: str, gold: DataFrame, as_of: str) -> tuple[DataFrame, Dat
 
 
 def misfits(name: str, gold: DataFrame) -> F.Column:
-    """All reasons why a gold row doesn't fit its warehouse table, as an array of (column_name, reason, text_value)."""
+    """All reasons why a gold row doesn't fit its warehouse table, as an array of (column_name, reason, text_value).
+
+    A check that the row passes leaves a null in the array.
+    """
 
     def found(column: str, reason: str, when: F.Column, text: F.Column | None = None) -> F.Column:
         text = F.lit(None).cast("string") if text is None else text
@@ -257,14 +260,15 @@ def misfits(name: str, gold: DataFrame) -> F.Column:
             checks.append(found(column, "too_long", too_long, F.col(column)))
         if column in Q.DECIMAL_COLUMNS:
             checks.append(found(column, "decimal_range", F.abs(half_even(F.col(column), 2)) >= Q.DECIMAL_LIMIT))
-    return F.array_compact(F.array(*checks))
+    return F.array(*checks)
 
 
 def write_rejects(name: str, gold: DataFrame, path: str) -> None:
     """Write each row that doesn't fit in full, once per column and reason, replacing this table's earlier rejects."""
     key = Q.TABLE_KEYS.get(name, "drug_id")
-    rows = gold.select(F.col(key).cast("long").alias("row_key"), F.to_json(F.struct("*")).alias("row"), F.explode(misfits(name, gold)).alias("why"))
-    published(rows.select("row_key", "why.*", "row"), f"{path.rstrip('/')}/{name}")
+    found = gold.select(F.struct("*").alias("gold"), F.explode(misfits(name, gold)).alias("why")).where(F.col("why").isNotNull())
+    rows = found.select(F.col(f"gold.{key}").cast("long").alias("row_key"), "why.*", F.to_json("gold").alias("row"))
+    published(rows, f"{path.rstrip('/')}/{name}")
 
 
 def read_rejects(spark: SparkSession, path: str, names: list[str]) -> DataFrame:

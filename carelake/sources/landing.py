@@ -34,6 +34,8 @@ UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE", "F
 
 RELATIONAL_TABLES = ("patients", "admissions", "wards")
 LAB_LAYOUTS = (("A", "lab_results_a"), ("B", "lab_results_b"))
+# Writing one more file takes about as long as moving some thousand lines.
+LINES_WORTH_A_FILE = 10_000
 
 
 def _skip(name: str, error: Exception) -> None:
@@ -158,6 +160,18 @@ def land_pharmacy_feed(spark: SparkSession, root: str, out_root: str | None = No
     )
 
 
+def gather_scattered(dated: DataFrame) -> DataFrame:
+    """Bring the lines of each date together where they would else be written as many small files.
+
+    Each part of a table writes a file of its own for every date it holds. Where the lines of a drop file
+    already lie together, or are many in each part, moving them would take longer than it saves.
+    """
+    pieces = dated.select("source_file", F.spark_partition_id().alias("part")).groupBy("source_file", "part").agg(F.count(F.lit(1)).alias("lines"))
+    found = pieces.agg(F.count(F.lit(1)).alias("pieces"), F.count_distinct("source_file").alias("files"), F.sum("lines").alias("lines")).first()
+    scattered = found.pieces > 2 * found.files and found.lines < LINES_WORTH_A_FILE * found.pieces
+    return dated.hint("rebalance", "file_date") if scattered else dated
+
+
 def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str, strict: bool = False) -> DataFrame | None:
     """Land each layout's files under the date in their name, plus a CSV copy per file with every value as it came.
 
@@ -174,8 +188,9 @@ def land_lab_drops_from(layouts: dict[str, DataFrame | None], out_root: str, str
         try:
             if df.isEmpty():
                 continue
-            write_dated(dated, f"{folder}/parquet", "file_date")
-            write_dated(dated, f"{folder}/original", "file_date", fmt="csv", extra_partitions=["source_file"])
+            lines = gather_scattered(dated)
+            write_dated(lines, f"{folder}/parquet", "file_date")
+            write_dated(lines, f"{folder}/original", "file_date", fmt="csv", extra_partitions=["source_file"])
         except SPARK_ERRORS as error:
             _skip(layout, error)
             skipped.append(layout)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import uuid
@@ -116,6 +117,19 @@ def test_audits_store_the_rows_they_count(spark, sf001, scratch):
     assert rows(stored) == rows(invalid.select("table_name", "column_name", "invalid"))
 
 
+def test_scattered_lab_lines_land_in_one_file_a_day(spark, scratch):
+    names = [f"lab_results_2025-01-{d:02d}_01.csv" for d in range(1, 5)]
+    lines = spark.range(0, 400, numPartitions=5).select(
+        F.col("id").alias("lab_result_id"), F.element_at(F.array(*map(F.lit, names)), (F.col("id") % 4 + 1).cast("int")).alias("source_file")
+    )
+    report = landing.land_lab_drops_from({"B": lines}, scratch)
+    assert sorted((r.source_file, r.row_count) for r in report.collect()) == [(n, 100) for n in names]
+    for kind, pattern in [("parquet", "file_date=*/*.parquet"), ("original", "file_date=*/source_file=*/*.csv")]:
+        assert len(glob.glob(f"{scratch}/bronze/lab_results/layout=B/{kind}/{pattern}")) == 4
+    landed = spark.read.parquet(f"{scratch}/bronze/lab_results/layout=B/parquet").select(*lines.columns)
+    assert landed.exceptAll(lines).isEmpty() and landed.count() == 400
+
+
 def test_many_folders_are_listed_by_few_tasks(spark, scratch):
     spark.range(80).select("id", F.col("id").alias("day")).repartition(1).write.partitionBy("day").parquet(f"{scratch}/lake/bronze/days")
     context, before = spark.sparkContext, spark.conf.get(LISTING_TASKS)
